@@ -1,6 +1,6 @@
 """DuckDB reference SQL for the jobs whose result SQL can state.
 
-Each ``.sql`` file in ``commitlake/sql`` is named after the job it checks
+Each ``.sql`` file beside the jobs in ``commitlake/plans`` is named after the job it checks
 and reads the input tables as views of the same names.  Tests run both
 sides on small tables and compare them.
 """
@@ -11,7 +11,7 @@ from importlib import resources
 
 
 def all_sql() -> dict[str, str]:
-    folder = resources.files("commitlake") / "sql"
+    folder = resources.files("commitlake") / "plans"
     out = {}
     for entry in sorted(folder.iterdir(), key=lambda p: p.name):
         if entry.name.endswith(".sql"):

@@ -1,8 +1,10 @@
 """Parsing of git's default author date, ``Www Mmm D HH:MM:SS YYYY +HHMM``.
 
-The local time and its UTC offset are validated field by field and turned
-into a zoneless UTC timestamp with plain timestamp arithmetic, so the
-result never depends on the session time zone.
+The text's shape is checked with one regular expression and its fields are
+then taken from a whitespace split, so each date line is scanned twice at
+most.  The local time and UTC offset are validated field by field and turned
+into a zoneless UTC timestamp with plain timestamp arithmetic, so the result
+never depends on the session time zone.
 """
 
 from __future__ import annotations
@@ -14,42 +16,45 @@ from pyspark.sql import functions as F
 WEEKDAYS = ["mon", "tue", "wed", "thu", "fri", "sat", "sun"]
 MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
 
-# Weekday, month, day, hour, minute, second, year, offset sign, offset hours, offset minutes.
-GIT_DATE_PATTERN = (
-    "\\A([A-Za-z]{3})\\s+([A-Za-z]{3})\\s+([0-9]{1,2})\\s+([0-9]{2}):([0-9]{2}):([0-9]{2})"
-    "\\s+([0-9]{4})\\s+([+-])([0-9]{2})([0-9]{2})\\z"
+# Weekday, month, day, time, year and offset separated by white space.
+GIT_DATE_SHAPE = (
+    "\\A[A-Za-z]{3}\\s+[A-Za-z]{3}\\s+[0-9]{1,2}\\s+[0-9]{2}:[0-9]{2}:[0-9]{2}"
+    "\\s+[0-9]{4}\\s+[+-][0-9]{4}\\z"
 )
 
 
-def _group(text: Column, n: int) -> Column:
-    return F.regexp_extract(text, GIT_DATE_PATTERN, n)
+def date_fields(text: Column) -> Column:
+    """The six white-space separated fields of a well-shaped date, else NULL."""
+    return F.when(text.rlike(GIT_DATE_SHAPE), F.split(text, "\\s+"))
 
 
-def parse_git_date(text: Column) -> Column:
-    """A struct ``(dt timestamp_ntz, offset_minutes int, ok boolean)``.
+def parse_fields(parts: Column) -> Column:
+    """A struct ``(dt timestamp_ntz, offset_minutes int, ok boolean)`` from
+    the fields of :func:`date_fields`.
 
-    ``ok`` is false when the text does not have the expected shape, names an
-    unknown weekday or month, an impossible calendar date or time, or an
-    offset of 24 hours or more; ``dt`` and ``offset_minutes`` are then NULL.
+    ``ok`` is false for a NULL input, an unknown weekday or month, an
+    impossible calendar date or time, or an offset of 24 hours or more;
+    ``dt`` and ``offset_minutes`` are then NULL.
     """
-    shaped = text.rlike(GIT_DATE_PATTERN)
-    weekday = F.lower(_group(text, 1))
-    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.lower(_group(text, 2)))
-    day = _group(text, 3).try_cast("int")
-    hour = _group(text, 4).try_cast("int")
-    minute = _group(text, 5).try_cast("int")
-    second = _group(text, 6).try_cast("int")
-    year = _group(text, 7).try_cast("int")
-    sign = F.when(_group(text, 8) == "-", F.lit(-1)).otherwise(F.lit(1))
-    off_hours = _group(text, 9).try_cast("int")
-    off_minutes = _group(text, 10).try_cast("int")
+    weekday = F.lower(parts[0])
+    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.lower(parts[1])).cast("int")
+    day = parts[2].cast("int")
+    clock = parts[3]
+    hour = F.substring(clock, 1, 2).cast("int")
+    minute = F.substring(clock, 4, 2).cast("int")
+    second = F.substring(clock, 7, 2).cast("int")
+    year = parts[4].cast("int")
+    zone = parts[5]
+    sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    off_hours = F.substring(zone, 2, 2).cast("int")
+    off_minutes = F.substring(zone, 4, 2).cast("int")
 
     local = F.try_make_timestamp_ntz(
-        years=year, months=month.cast("int"), days=day, hours=hour, mins=minute,
+        years=year, months=month, days=day, hours=hour, mins=minute,
         secs=second.cast("decimal(16,6)"))
     offset = sign * (off_hours * 60 + off_minutes)
     ok = (
-        shaped
+        parts.isNotNull()
         & weekday.isin(WEEKDAYS)
         & (month > 0)
         & (hour <= 23) & (minute <= 59) & (second <= 59)
@@ -63,3 +68,8 @@ def parse_git_date(text: Column) -> Column:
         F.when(ok, offset).cast("int").alias("offset_minutes"),
         ok.alias("ok"),
     )
+
+
+def parse_git_date(text: Column) -> Column:
+    """Parse one date text; prefer materialising :func:`date_fields` first."""
+    return parse_fields(date_fields(text))

@@ -4,6 +4,9 @@ Python treats these characters as white space (``str.isspace``): tab, LF,
 VT, FF, CR, the separators U+001C..U+001F, space, U+0085, no-break space
 U+00A0, U+1680, U+2000..U+200A, U+2028, U+2029, U+202F, U+205F and U+3000.
 The byte-order mark U+FEFF is not white space.
+
+Trimming uses Spark's character-set trims, which are plain scans rather
+than regular expressions.
 """
 
 from __future__ import annotations
@@ -11,26 +14,27 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The white-space characters listed above, as one Java regex character class.
-WHITESPACE_CLASS = (
-    "[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x85\\xA0\\u1680\\u2000-\\u200A"
-    "\\u2028\\u2029\\u202F\\u205F\\u3000]"
+# The white-space characters listed above.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
 
 
 def rstrip(col: Column) -> Column:
     """Remove trailing white space."""
-    return F.regexp_replace(col, WHITESPACE_CLASS + "+\\z", "")
+    return F.rtrim(col, F.lit(WHITESPACE_CHARS))
 
 
 def lstrip(col: Column) -> Column:
     """Remove leading white space."""
-    return F.regexp_replace(col, "\\A" + WHITESPACE_CLASS + "+", "")
+    return F.ltrim(col, F.lit(WHITESPACE_CHARS))
 
 
 def strip(col: Column) -> Column:
     """Remove leading and trailing white space."""
-    return lstrip(rstrip(col))
+    return F.btrim(col, F.lit(WHITESPACE_CHARS))
 
 
 def null_if_empty(col: Column) -> Column:

@@ -35,33 +35,39 @@ def processing_rank(prefix: str = "") -> F.Column:
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Per-line flags and extractions used to build records.
 
-    ``t`` is the line without trailing white space.  A mention is an
-    ``Author: `` line (after stripping) that is neither a ``commit `` nor a
-    ``Date: `` line; summary candidates are all other lines.
+    ``t`` is the line without trailing white space and ``s`` the line
+    stripped on both sides.  A mention is an ``Author: `` line (after
+    stripping) that is neither a ``commit `` nor a ``Date: `` line; summary
+    candidates are all other lines.  Intermediate values are materialised
+    as columns so each line is trimmed and matched only once.
     """
-    t = text.rstrip(F.col("line"))
-    df = lines.withColumn("t", t)
-    s = text.strip(F.col("t"))
+    df = lines.withColumn("t", text.rstrip(F.col("line")))
+    df = df.withColumn("s", text.lstrip(F.col("t")))
     is_start = F.col("t").startswith("commit ")
     is_date = F.col("t").startswith("Date: ")
-    author_like = s.startswith("Author: ")
+    author_like = F.col("s").startswith("Author: ")
     df = (df.withColumn("is_start", is_start)
             .withColumn("is_date", is_date)
             .withColumn("is_mention", ~is_start & ~is_date & author_like)
             .withColumn("is_candidate", ~is_start & ~is_date & ~author_like))
-    mention_text = F.substring(s, 9, 1 << 30)
-    df = df.withColumn(
-        "mention",
-        F.when(F.col("is_mention"), F.struct(
-            F.col("line_no").alias("pos_line"),
-            mention_text.alias("text"),
-            identity.split_identity(mention_text, keep_empty_email=True).alias("who"))))
+    df = df.withColumn("mention_text",
+                       F.when(F.col("is_mention"), F.substring(F.col("s"), 9, 1 << 30)))
+    df = df.withColumn("who", F.when(F.col("is_mention"), identity.split_identity(
+        F.col("mention_text"), keep_empty_email=True)))
+    df = df.withColumn("mention", F.when(F.col("is_mention"), F.struct(
+        F.col("line_no").alias("pos_line"), F.col("mention_text").alias("text"),
+        F.col("who").alias("who"))))
     date_text = text.lstrip(F.substring(F.col("t"), 6, 1 << 30))
     df = (df.withColumn("date_text", F.when(F.col("is_date"), date_text))
-            .withColumn("date", F.when(F.col("is_date"), dates.parse_git_date(F.col("date_text")))))
-    hit = F.col("is_candidate") & stats.has_summary(F.col("t"))
+            .withColumn("date_parts", F.when(F.col("is_date"),
+                                             dates.date_fields(F.col("date_text"))))
+            .withColumn("date", F.when(F.col("is_date"),
+                                       dates.parse_fields(F.col("date_parts")))))
+    # The cheap substring test skips the regular expression on most lines.
+    hit = (F.col("is_candidate") & F.col("t").contains(" changed")
+           & stats.has_summary(F.col("t")))
     df = (df.withColumn("stats_hit", hit)
-            .withColumn("stats", F.when(hit, stats.summary_counts(F.col("t")))))
+            .withColumn("stats", F.when(F.col("stats_hit"), stats.summary_counts(F.col("t")))))
     return df
 
 
@@ -78,24 +84,31 @@ def unique_lines(log_lines: DataFrame, chunk_size: int = ordering.DEFAULT_CHUNK)
 
 
 def numbered_lines(log_lines: DataFrame, chunk_size: int = ordering.DEFAULT_CHUNK) -> DataFrame:
-    """Unique, classified lines with the ``seq`` of the record they belong to."""
-    lines = classify_lines(unique_lines(log_lines, chunk_size))
+    """Unique, classified lines with the ``seq`` of the record they belong to.
+
+    The per-chunk totals are taken from the same clustered lines as the
+    in-chunk running counts, so both branches share one shuffle of the
+    lines; only the tiny per-chunk table moves again.
+    """
+    base = unique_lines(log_lines, chunk_size)
+    starts = F.col("t").startswith("commit ").cast("int")
     in_chunk = (Window.partitionBy("log_id", "_chunk").orderBy("line_no")
                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    starts = F.col("is_start").cast("int")
-    local = lines.withColumn("_local", F.sum(starts).over(in_chunk))
-    totals = (lines.groupBy("log_id", "_chunk")
-                   .agg(F.sum(starts).alias("_starts"),
-                        F.min_by("is_start", "line_no").alias("_first_is_start")))
+    local = (base.withColumn("t", text.rstrip(F.col("line")))
+                 .withColumn("_start", starts)
+                 .withColumn("_local", F.sum("_start").over(in_chunk)))
+    totals = (local.groupBy("log_id", "_chunk")
+                   .agg(F.max("_local").alias("_starts"),
+                        F.min_by("_start", "line_no").alias("_first_start")))
     first_chunk = Window.partitionBy("log_id").orderBy("_chunk")
     offsets = (ordering.chunk_offsets(totals, ["log_id"], "_starts", "_before")
-               .withColumn("_leading",
-                           (~F.first("_first_is_start").over(first_chunk)).cast("int"))
+               .withColumn("_leading", 1 - F.first("_first_start").over(first_chunk))
                .select("log_id", "_chunk", "_before", "_leading"))
     seq = F.col("_local") + F.col("_before") + F.col("_leading")
-    return (local.join(offsets, ["log_id", "_chunk"])
-                 .withColumn("seq", seq.cast("int"))
-                 .drop("_local", "_before", "_leading"))
+    numbered = (local.join(offsets, ["log_id", "_chunk"])
+                     .withColumn("seq", seq.cast("int"))
+                     .drop("_local", "_before", "_leading", "_start", "t"))
+    return classify_lines(numbered)
 
 
 def records(log_lines: DataFrame, chunk_size: int = ordering.DEFAULT_CHUNK) -> DataFrame:

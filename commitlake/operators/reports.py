@@ -47,20 +47,28 @@ def _people_with_company(wh: Warehouse) -> DataFrame:
               .join(companies, "company_id"))
 
 
-def committer_totals(wh: Warehouse) -> DataFrame:
+def committer_totals_order() -> list[Column]:
+    return [*_totals_order(), F.col("companyname").asc_nulls_first(),
+            F.col("name").asc_nulls_first(), F.col("email").asc_nulls_first()]
+
+
+def committer_totals(wh: Warehouse, ordered: bool = True) -> DataFrame:
     """Lifetime totals per company name, person name and email."""
     partial = _partial(wh.commits, ["author_id"])
-    return (partial.join(_people_with_company(wh), "author_id")
-                   .groupBy("companyname", "name", "email").agg(*_measures())
-                   .orderBy(*_totals_order(), F.col("companyname").asc_nulls_first(),
-                            F.col("name").asc_nulls_first(), F.col("email").asc_nulls_first()))
+    out = (partial.join(_people_with_company(wh), "author_id")
+                  .groupBy("companyname", "name", "email").agg(*_measures()))
+    return out.orderBy(*committer_totals_order()) if ordered else out
 
 
 def _repositories(wh: Warehouse) -> DataFrame:
     return wh.repositories.select(F.col("id").alias("repo_id"), "path")
 
 
-def company_commits(wh: Warehouse, approximate: bool = False) -> DataFrame:
+def company_commits_order() -> list[Column]:
+    return [*_totals_order(), F.col("path").asc_nulls_first(), F.col("name").asc_nulls_first()]
+
+
+def company_commits(wh: Warehouse, approximate: bool = False, ordered: bool = True) -> DataFrame:
     """Totals and distinct authors per repository path and company name."""
     partial = _partial(wh.commits, ["repo_id", "author_id"])
     joined = (partial.join(_repositories(wh), "repo_id")
@@ -69,30 +77,47 @@ def company_commits(wh: Warehouse, approximate: bool = False) -> DataFrame:
         authors = F.approx_count_distinct("author_id", 0.01).cast("double").alias("committers_est")
     else:
         authors = F.count_distinct("author_id").alias("committers")
-    return (joined.groupBy(F.col("path"), F.col("companyname").alias("name"))
-                  .agg(authors, *_measures())
-                  .orderBy(*_totals_order(), F.col("path").asc_nulls_first(),
-                           F.col("name").asc_nulls_first()))
+    out = (joined.groupBy(F.col("path"), F.col("companyname").alias("name"))
+                 .agg(authors, *_measures()))
+    return out.orderBy(*company_commits_order()) if ordered else out
 
 
-def repo_velocity(wh: Warehouse) -> DataFrame:
+def repo_velocity_order() -> list[Column]:
+    return [F.col("year").desc_nulls_first(), F.col("path").asc_nulls_first()]
+
+
+def repo_velocity(wh: Warehouse, ordered: bool = True) -> DataFrame:
     """Yearly totals per repository, commits without an author included in sums."""
     partial = _partial(wh.commits, ["repo_id", F.year("dt").alias("year")])
-    return (partial.join(_repositories(wh), "repo_id")
-                   .groupBy("year", "path").agg(*_measures())
-                   .orderBy(F.col("year").desc_nulls_first(), F.col("path").asc_nulls_first()))
+    out = (partial.join(_repositories(wh), "repo_id")
+                  .groupBy("year", "path").agg(*_measures()))
+    return out.orderBy(*repo_velocity_order()) if ordered else out
+
+
+def committer_velocity_order() -> list[Column]:
+    return [F.col("year").desc_nulls_first(), *_totals_order(), F.col("repo").asc_nulls_first(),
+            F.col("name").asc_nulls_first(), F.col("email").asc_nulls_first()]
 
 
-def committer_velocity(wh: Warehouse) -> DataFrame:
+def committer_velocity(wh: Warehouse, ordered: bool = True) -> DataFrame:
     """Yearly totals per repository and person; the company only filters."""
     partial = _partial(wh.commits, ["repo_id", "author_id", F.year("dt").alias("year")])
-    return (partial.join(_repositories(wh), "repo_id")
-                   .join(_people_with_company(wh), "author_id")
-                   .groupBy("year", F.col("path").alias("repo"), "name", "email")
-                   .agg(*_measures())
-                   .orderBy(F.col("year").desc_nulls_first(), *_totals_order(),
-                            F.col("repo").asc_nulls_first(), F.col("name").asc_nulls_first(),
-                            F.col("email").asc_nulls_first()))
+    out = (partial.join(_repositories(wh), "repo_id")
+                  .join(_people_with_company(wh), "author_id")
+                  .groupBy("year", F.col("path").alias("repo"), "name", "email")
+                  .agg(*_measures()))
+    return out.orderBy(*committer_velocity_order()) if ordered else out
+
+
+def exported_reports(wh: Warehouse) -> dict[str, tuple[DataFrame, list[Column]]]:
+    """The four exported reports, unordered, with their export order."""
+    return {
+        "committers": (committer_totals(wh, ordered=False), committer_totals_order()),
+        "company_commits": (company_commits(wh, ordered=False), company_commits_order()),
+        "repo_velocity": (repo_velocity(wh, ordered=False), repo_velocity_order()),
+        "committer_velocity": (committer_velocity(wh, ordered=False),
+                               committer_velocity_order()),
+    }
 
 
 def reviewer_totals(wh: Warehouse) -> DataFrame:

@@ -66,3 +66,16 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder below the shared checkpoint root."""
     root = checkpoint_root(spark)
     return f"{root.rstrip('/')}/commitlake/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stage_table(df, purpose: str):
+    """Write ``df`` as Parquet below the shared checkpoint root and read it back.
+
+    This cuts the lineage of expensive intermediate results (such as parsed
+    logs) so that later stages, retries and lost executors read the stored
+    copy instead of recomputing it, and it computes ``df`` exactly once.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

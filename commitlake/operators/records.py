@@ -74,13 +74,15 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 def unique_lines(log_lines: DataFrame, chunk_size: int = ordering.DEFAULT_CHUNK) -> DataFrame:
     """One row per ``(log_id, line_no)``, clustered by log and line chunk.
 
-    Repeated rows are exact copies, so any copy may be kept.
+    Repeated rows are exact copies, so any copy may be kept.  The copies are
+    dropped with a ``lag`` over the same partitioning and order that the
+    record numbering uses, so one sort serves both.
     """
     chunked = ordering.add_chunk(log_lines, ["log_id"], "line_no", chunk_size)
-    return (chunked.groupBy("log_id", "_chunk", "line_no")
-                   .agg(F.first("repo_path").alias("repo_path"),
-                        F.first("delivered_at").alias("delivered_at"),
-                        F.first("line").alias("line")))
+    in_chunk = Window.partitionBy("log_id", "_chunk").orderBy("line_no")
+    previous = F.lag("line_no").over(in_chunk)
+    return (chunked.withColumn("_repeat", F.coalesce(previous == F.col("line_no"), F.lit(False)))
+                   .filter(~F.col("_repeat")).drop("_repeat"))
 
 
 def numbered_lines(log_lines: DataFrame, chunk_size: int = ordering.DEFAULT_CHUNK) -> DataFrame:
@@ -99,10 +101,13 @@ def numbered_lines(log_lines: DataFrame, chunk_size: int = ordering.DEFAULT_CHUN
                  .withColumn("_local", F.sum("_start").over(in_chunk)))
     totals = (local.groupBy("log_id", "_chunk")
                    .agg(F.max("_local").alias("_starts"),
-                        F.min_by("_start", "line_no").alias("_first_start")))
+                        F.min(F.when(F.col("_local") == 0, F.col("line_no"))).alias("_first_plain"),
+                        F.min("line_no").alias("_first_line")))
     first_chunk = Window.partitionBy("log_id").orderBy("_chunk")
+    leading = (F.first("_first_plain").over(first_chunk)
+               == F.first("_first_line").over(first_chunk)).cast("int")
     offsets = (ordering.chunk_offsets(totals, ["log_id"], "_starts", "_before")
-               .withColumn("_leading", 1 - F.first("_first_start").over(first_chunk))
+               .withColumn("_leading", F.coalesce(leading, F.lit(0)))
                .select("log_id", "_chunk", "_before", "_leading"))
     seq = F.col("_local") + F.col("_before") + F.col("_leading")
     numbered = (local.join(offsets, ["log_id", "_chunk"])

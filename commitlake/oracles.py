@@ -1,6 +1,7 @@
 """DuckDB reference SQL for the jobs whose result SQL can state.
 
-Each ``.sql`` file beside the jobs in ``commitlake/plans`` is named after the job it checks
+Each ``.sql`` file beside the jobs in ``commitlake/plans``, and each
+constant of ``commitlake/plans/parsing_sql.py``, is named after the job it checks
 and reads the input tables as views of the same names.  Tests run both
 sides on small tables and compare them.
 """
@@ -11,8 +12,10 @@ from importlib import resources
 
 
 def all_sql() -> dict[str, str]:
+    from commitlake.plans import parsing_sql
+
     folder = resources.files("commitlake") / "plans"
-    out = {}
+    out = dict(parsing_sql.SQL)
     for entry in sorted(folder.iterdir(), key=lambda p: p.name):
         if entry.name.endswith(".sql"):
             out[entry.name[:-4]] = entry.read_text(encoding="utf-8")

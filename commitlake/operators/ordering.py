@@ -24,8 +24,16 @@ DEFAULT_CHUNK = 1 << 16
 
 def add_chunk(df: DataFrame, keys: list[str], order: str,
               chunk_size: int = DEFAULT_CHUNK) -> DataFrame:
-    """Tag rows with their chunk and cluster them by ``keys`` and chunk."""
-    return (df.withColumn("_chunk", F.floor(F.col(order) / F.lit(chunk_size)))
+    """Tag rows with their chunk and cluster them by ``keys`` and chunk.
+
+    Rows with a NULL key or order value are dropped explicitly, so every
+    branch that reads the clustered rows shares one exchange.
+    """
+    not_null = F.col(order).isNotNull()
+    for key in keys:
+        not_null = not_null & F.col(key).isNotNull()
+    return (df.filter(not_null)
+              .withColumn("_chunk", F.floor(F.col(order) / F.lit(chunk_size)))
               .repartition(*keys, "_chunk"))
 
 

@@ -85,34 +85,54 @@ def unique_lines(log_lines: DataFrame, chunk_size: int = ordering.DEFAULT_CHUNK)
                    .filter(~F.col("_repeat")).drop("_repeat"))
 
 
+def chunk_offsets(log_lines: DataFrame, chunk_size: int = ordering.DEFAULT_CHUNK) -> DataFrame:
+    """Per (log_id, chunk): record starts before the chunk, and whether the log
+    begins with a leading non-commit record.
+
+    Computed straight from the raw rows with map-side aggregation: every
+    chunk contributes one row, and only the (few) ``commit`` lines are
+    shuffled, de-duplicated by line number.  The result has one row per
+    chunk, far smaller than the lines.
+    """
+    chunk = F.floor(F.col("line_no") / F.lit(chunk_size))
+    rows = log_lines.filter(F.col("log_id").isNotNull() & F.col("line_no").isNotNull())
+    chunks = rows.groupBy("log_id", chunk.alias("_chunk")).agg(
+        F.min("line_no").alias("_first_line"))
+    # The raw prefix test is pushed to the Parquet reader; the trimmed test
+    # is the exact rule (a bare "commit   " line starts nothing).
+    starts = (rows.filter(F.col("line").startswith("commit "))
+                  .filter(text.rstrip(F.col("line")).startswith("commit "))
+                  .select("log_id", chunk.alias("_chunk"), "line_no").distinct()
+                  .groupBy("log_id", "_chunk")
+                  .agg(F.count(F.lit(1)).alias("_starts"),
+                       F.min("line_no").alias("_first_start")))
+    per_chunk = (chunks.join(starts, ["log_id", "_chunk"], "left")
+                       .withColumn("_starts", F.coalesce("_starts", F.lit(0))))
+    first_chunk = Window.partitionBy("log_id").orderBy("_chunk")
+    first_start = F.first("_first_start").over(first_chunk)
+    leading = (first_start.isNull() | (first_start > F.first("_first_line").over(first_chunk)))
+    return (ordering.chunk_offsets(per_chunk, ["log_id"], "_starts", "_before")
+            .withColumn("_leading", leading.cast("int"))
+            .select("log_id", "_chunk", "_before", "_leading"))
+
+
 def numbered_lines(log_lines: DataFrame, chunk_size: int = ordering.DEFAULT_CHUNK) -> DataFrame:
     """Unique, classified lines with the ``seq`` of the record they belong to.
 
-    The per-chunk totals are taken from the same clustered lines as the
-    in-chunk running counts, so both branches share one shuffle of the
-    lines; only the tiny per-chunk table moves again.
+    Lines are clustered by (log_id, chunk) once; within a chunk a running
+    count of record starts numbers them, and the small per-chunk offsets
+    shift the count to the position within the whole log.
     """
     base = unique_lines(log_lines, chunk_size)
     starts = F.col("t").startswith("commit ").cast("int")
     in_chunk = (Window.partitionBy("log_id", "_chunk").orderBy("line_no")
                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = (base.withColumn("t", text.rstrip(F.col("line")))
-                 .withColumn("_start", starts)
-                 .withColumn("_local", F.sum("_start").over(in_chunk)))
-    totals = (local.groupBy("log_id", "_chunk")
-                   .agg(F.max("_local").alias("_starts"),
-                        F.min(F.when(F.col("_local") == 0, F.col("line_no"))).alias("_first_plain"),
-                        F.min("line_no").alias("_first_line")))
-    first_chunk = Window.partitionBy("log_id").orderBy("_chunk")
-    leading = (F.first("_first_plain").over(first_chunk)
-               == F.first("_first_line").over(first_chunk)).cast("int")
-    offsets = (ordering.chunk_offsets(totals, ["log_id"], "_starts", "_before")
-               .withColumn("_leading", F.coalesce(leading, F.lit(0)))
-               .select("log_id", "_chunk", "_before", "_leading"))
+                 .withColumn("_local", F.sum(starts).over(in_chunk)))
     seq = F.col("_local") + F.col("_before") + F.col("_leading")
-    numbered = (local.join(offsets, ["log_id", "_chunk"])
+    numbered = (local.join(chunk_offsets(log_lines, chunk_size), ["log_id", "_chunk"])
                      .withColumn("seq", seq.cast("int"))
-                     .drop("_local", "_before", "_leading", "_start", "t"))
+                     .drop("_local", "_before", "_leading", "t"))
     return classify_lines(numbered)
 
 

@@ -94,3 +94,23 @@ def velocity_from_commits(commits: DataFrame, path_col: str = "repo_path") -> Da
                      F.sum("files").alias("total_files"),
                      F.count("author_name").alias("commits"))
                 .orderBy(*velocity_order()))
+
+
+def delivery_delays(commits: DataFrame) -> DataFrame:
+    """How long after their author date commits reach the warehouse, per repository.
+
+    Works on parsed commits (one row per good record); ``delay_days`` is the
+    whole days between the commit's UTC time and the log's delivery.
+    """
+    # Delivery is an instant; its UTC wall-clock time matches the zoneless UTC dt.
+    delivered_utc = F.convert_timezone(F.current_timezone(), F.lit("UTC"),
+                                       F.col("delivered_at").cast("timestamp_ntz"))
+    delay = F.datediff(delivered_utc, F.col("dt"))
+    dated = commits.filter(F.col("dt").isNotNull()).withColumn("delay_days", delay)
+    return (dated.groupBy("repo_path")
+                 .agg(F.count(F.lit(1)).alias("records"),
+                      F.percentile("delay_days", 0.5).alias("median_delay_days"),
+                      F.max("delay_days").alias("max_delay_days"),
+                      F.count(F.when(F.col("delay_days") > 365, 1)).alias("older_than_a_year"),
+                      F.count(F.when(F.col("delay_days") < 0, 1)).alias("dated_after_delivery"))
+                 .orderBy(F.col("max_delay_days").desc(), F.col("repo_path")))

@@ -21,6 +21,7 @@ from commitlake.sources.tables import Warehouse
 
 @dataclass(frozen=True)
 class LoadResult:
+    log_lines: DataFrame         # the raw lines loaded
     parsed: DataFrame            # every record with its quarantine reason
     roster_rows: DataFrame | None
     uses: DataFrame              # roster and log uses in use order
@@ -36,17 +37,23 @@ class LoadResult:
 
     @property
     def quarantine(self) -> DataFrame:
-        return records.log_quarantine(self.parsed)
+        """Bad records with their raw text, fetched for those records only."""
+        bad = self.parsed.filter(F.col("reason").isNotNull())
+        text = records.record_text(self.log_lines, bad.select(
+            "log_id", "seq", "first_line_no", "last_line_no"))
+        return (bad.join(text, ["log_id", "seq"], "left")
+                   .select("log_id", "seq", "repo_path", "reason", "raw"))
 
 
-PARSED_KEEP = ["log_id", "seq", "repo_path", "delivered_at", "first_line", "n_lines", "raw",
+PARSED_KEEP = ["log_id", "seq", "repo_path", "delivered_at", "first_line", "n_lines",
+               "first_line_no", "last_line_no",
                "hash", "valid", "dt", "files", "inserts", "deletes", "has_summary", "mentions",
                "author_name", "author_email", "reviewer_name", "reviewer_email", "reason"]
 
 
 def parse_logs(log_lines: DataFrame, compat: bool = False) -> DataFrame:
     """Every record parsed, checkpointed; compat loses each log's last record."""
-    parsed = records.parsed_records(log_lines, keep_empty_email=compat)
+    parsed = records.parsed_records(log_lines, keep_empty_email=compat, with_raw=False)
     if compat:
         parsed = records.drop_last_record(parsed)
     return stage_table(parsed.select(*PARSED_KEEP), "parsed")
@@ -77,7 +84,7 @@ def load(log_lines: DataFrame, roster_lines: DataFrame | None, start: Warehouse,
         repositories=repos.drop("is_new"),
         commits=commits,
     )
-    return LoadResult(parsed=parsed, roster_rows=rows, uses=uses, resolution=resolution,
+    return LoadResult(log_lines=log_lines, parsed=parsed, roster_rows=rows, uses=uses, resolution=resolution,
                       repositories=repos, facts=facts, commits=commits, warehouse=wh)
 
 

@@ -136,24 +136,29 @@ def numbered_lines(log_lines: DataFrame, chunk_size: int = ordering.DEFAULT_CHUN
     return classify_lines(numbered)
 
 
-def records(log_lines: DataFrame, chunk_size: int = ordering.DEFAULT_CHUNK) -> DataFrame:
-    """One row per record with everything later stages need.
+def _raw_text(lines: DataFrame) -> F.Column:
+    return F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("line_no", "t"))),
+                                    lambda x: x["t"]), "\n")
+
+
+def summarise(lines: DataFrame, with_raw: bool = True) -> DataFrame:
+    """Fold numbered lines into one row per record.
 
-    Columns: log_id, repo_path, delivered_at, seq, first_line, n_lines, raw,
-    date_text, date (struct dt/offset_minutes/ok), dates_ok, stats (struct
-    files/inserts/deletes), has_summary, mentions (array of structs in line
-    order), mentions_ok.
+    Columns: log_id, repo_path, delivered_at, seq, first_line, n_lines,
+    [raw,] date_text, date (struct dt/offset_minutes/ok), dates_ok, stats
+    (struct files/inserts/deletes), has_summary, mentions (array of structs
+    in line order), mentions_ok.  Without ``raw`` only small per-record
+    values cross the shuffle.
     """
-    lines = numbered_lines(log_lines, chunk_size)
-    line_text = F.struct(F.col("line_no"), F.col("t"))
     date_order = F.when(F.col("is_date"), F.col("line_no"))
     stats_order = F.when(F.col("stats_hit"), F.col("line_no"))
-    agg = lines.groupBy("log_id", "seq").agg(
+    measures = [
         F.first("repo_path").alias("repo_path"),
         F.first("delivered_at").alias("delivered_at"),
         F.min_by("t", "line_no").alias("first_line"),
         F.count(F.lit(1)).cast("int").alias("n_lines"),
-        F.collect_list(line_text).alias("_lines"),
+        F.min("line_no").alias("first_line_no"),
+        F.max("line_no").alias("last_line_no"),
         F.max_by("date_text", date_order).alias("date_text"),
         F.max_by("date", date_order).alias("date"),
         F.bool_and(F.when(F.col("is_date"), F.col("date.ok"))).alias("_dates_ok"),
@@ -161,13 +166,45 @@ def records(log_lines: DataFrame, chunk_size: int = ordering.DEFAULT_CHUNK) -> D
         F.bool_or("stats_hit").alias("has_summary"),
         F.collect_list("mention").alias("_mentions"),
         F.bool_and(F.when(F.col("is_mention"), F.col("mention.who.ok"))).alias("_mentions_ok"),
-    )
-    raw = F.array_join(F.transform(F.array_sort("_lines"), lambda x: x["t"]), "\n")
-    return (agg.withColumn("raw", raw)
-               .withColumn("dates_ok", F.coalesce("_dates_ok", F.lit(True)))
+    ]
+    if with_raw:
+        measures.append(_raw_text(lines).alias("raw"))
+    agg = lines.groupBy("log_id", "seq").agg(*measures)
+    return (agg.withColumn("dates_ok", F.coalesce("_dates_ok", F.lit(True)))
                .withColumn("mentions", F.array_sort("_mentions"))
                .withColumn("mentions_ok", F.coalesce("_mentions_ok", F.lit(True)))
-               .drop("_lines", "_dates_ok", "_mentions", "_mentions_ok"))
+               .drop("_dates_ok", "_mentions", "_mentions_ok"))
+
+
+def records(log_lines: DataFrame, chunk_size: int = ordering.DEFAULT_CHUNK) -> DataFrame:
+    """One row per record with its raw text (see :func:`summarise`)."""
+    return summarise(numbered_lines(log_lines, chunk_size), with_raw=True)
+
+
+def record_text(log_lines: DataFrame, spans: DataFrame,
+                chunk_size: int = ordering.DEFAULT_CHUNK) -> DataFrame:
+    """Raw text of selected records, read back from the raw lines.
+
+    ``spans`` holds log_id, seq, first_line_no and last_line_no of the
+    records wanted (typically the few quarantined ones).  Each span is
+    expanded to the line chunks it covers and equi-joined to the lines on
+    (log_id, chunk), so only the selected records' lines are shuffled and a
+    line is only compared with the spans of its own chunk.
+    """
+    chunk = F.floor(F.col("line_no") / F.lit(chunk_size))
+    wanted = spans.select(
+        "log_id", "seq", "first_line_no", "last_line_no",
+        F.explode(F.sequence(F.floor(F.col("first_line_no") / F.lit(chunk_size)),
+                             F.floor(F.col("last_line_no") / F.lit(chunk_size)))).alias("_chunk"))
+    lines = (log_lines.filter(F.col("log_id").isNotNull() & F.col("line_no").isNotNull())
+                      .select("log_id", "line_no", "line", chunk.alias("_chunk")))
+    hits = (lines.join(wanted, ["log_id", "_chunk"])
+                 .filter(F.col("line_no").between(F.col("first_line_no"), F.col("last_line_no")))
+                 .select("log_id", "seq", "line_no", text.rstrip(F.col("line")).alias("t")))
+    # Repeated rows are exact copies, so distinct (line_no, t) pairs drop them.
+    return hits.groupBy("log_id", "seq").agg(F.array_join(F.transform(
+        F.array_sort(F.array_distinct(F.collect_list(F.struct("line_no", "t")))),
+        lambda x: x["t"]), "\n").alias("raw"))
 
 
 def log_records(recs: DataFrame) -> DataFrame:
@@ -218,11 +255,8 @@ def with_quarantine_reason(recs: DataFrame) -> DataFrame:
     return recs.withColumn("reason", reason)
 
 
-def parsed_records(log_lines: DataFrame, keep_empty_email: bool = False,
-                   chunk_size: int = ordering.DEFAULT_CHUNK) -> DataFrame:
-    """All records with hash, roles, date, change counts and quarantine reason."""
-    recs = with_quarantine_reason(with_roles(with_hash(records(log_lines, chunk_size)),
-                                             keep_empty_email))
+def _derive(recs: DataFrame, keep_empty_email: bool) -> DataFrame:
+    recs = with_quarantine_reason(with_roles(with_hash(recs), keep_empty_email))
     ok = F.col("dates_ok")
     return (recs.withColumn("dt", F.when(ok, F.col("date.dt")))
                 .withColumn("offset_minutes", F.when(ok, F.col("date.offset_minutes")))
@@ -232,6 +266,19 @@ def parsed_records(log_lines: DataFrame, keep_empty_email: bool = False,
                 .withColumn("has_summary", F.coalesce("has_summary", F.lit(False))))
 
 
+def parsed_records(log_lines: DataFrame, keep_empty_email: bool = False,
+                   chunk_size: int = ordering.DEFAULT_CHUNK, with_raw: bool = True) -> DataFrame:
+    """All records with hash, roles, date, change counts and quarantine reason.
+
+    Without ``with_raw`` the text of records never crosses a shuffle; use
+    :func:`record_text` to fetch it for the few records that need it.
+    """
+    recs = summarise(numbered_lines(log_lines, chunk_size), with_raw=with_raw)
+    if not with_raw:
+        recs = recs.withColumn("raw", F.lit(None).cast("string"))
+    return _derive(recs, keep_empty_email)
+
+
 PARSED_COLUMNS = ["log_id", "seq", "repo_path", "delivered_at", "hash", "author_name",
                   "author_email", "reviewer_name", "reviewer_email", "dt", "files",
                   "inserts", "deletes"]

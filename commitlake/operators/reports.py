@@ -164,3 +164,15 @@ def shared_hashes(wh: Warehouse) -> DataFrame:
                           F.array_sort(F.collect_set("path")).alias("paths"),
                           F.sum("n").cast("bigint").alias("rows"))
                      .filter(F.col("repos") >= 2))
+
+
+def company_velocity(wh: Warehouse) -> DataFrame:
+    """Yearly totals and distinct authors per company across all repositories."""
+    partial = _partial(wh.commits.join(wh.repositories.select(F.col("id").alias("repo_id"))
+                                       .distinct(), "repo_id", "left_semi"),
+                       ["author_id", F.year("dt").alias("year")])
+    return (partial.join(_people_with_company(wh), "author_id")
+                   .groupBy("year", F.col("companyname").alias("company"))
+                   .agg(F.count_distinct("author_id").alias("committers"), *_measures())
+                   .orderBy(F.col("year").desc_nulls_first(), *_totals_order(),
+                            F.col("company").asc_nulls_first()))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commitlake.operators import load, reports
-from commitlake.plans.loading import write_version
+from commitlake.plans.loading import persist_load
 from commitlake.session import new_work_dir
 from commitlake.sources import exports, tables
 
@@ -26,8 +26,7 @@ def build(spark: SparkSession, base_dir: str, compat: bool = False) -> tables.Wa
     result = load.load(tables.read_log_lines(spark, base_dir),
                        tables.read_roster_lines(spark, base_dir),
                        tables.empty_warehouse(spark), compat=compat)
-    store, _, folder = write_version(spark, result.warehouse,
-                                     "compat-build" if compat else "fresh-build")
+    store, _, folder = persist_load(spark, result, "compat-build" if compat else "fresh-build")
     return store.read(folder)
 
 

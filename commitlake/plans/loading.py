@@ -38,6 +38,21 @@ def write_version(spark: SparkSession, result_wh: tables.Warehouse, purpose: str
     return store, label, folder
 
 
+def persist_load(spark: SparkSession, result: load.LoadResult, purpose: str):
+    """Write the quarantined log records and roster rows, then the new version.
+
+    The quarantine tables sit beside the version folder, named after it.
+    """
+    store = WarehouseStore(spark, new_work_dir(spark, purpose), new=True)
+    label = store.next_label()
+    result.quarantine.write.parquet(f"{store.root}/quarantine/{label}/log_records")
+    if result.roster_rows is not None:
+        roster.roster_quarantine(result.roster_rows).write.parquet(
+            f"{store.root}/quarantine/{label}/roster_rows")
+    _, folder = store.write(result.warehouse, label)
+    return store, label, folder
+
+
 def _parsed(spark: SparkSession, base_dir: str) -> DataFrame:
     return load.parse_logs(tables.read_log_lines(spark, base_dir))
 
@@ -62,7 +77,7 @@ def identity_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
 def committer_dim(spark: SparkSession, base_dir: str) -> DataFrame:
     """People after a refresh: stored ones plus those the load creates."""
     result = refresh(spark, base_dir)
-    write_version(spark, result.warehouse, "committer-dim")
+    persist_load(spark, result, "committer-dim")
     return result.resolution.people
 
 
@@ -101,7 +116,7 @@ def commit_fact(spark: SparkSession, base_dir: str) -> DataFrame:
 def commit_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored commits merged with the new facts, written as a new version."""
     result = refresh(spark, base_dir)
-    store, _, folder = write_version(spark, result.warehouse, "commit-upsert")
+    store, _, folder = persist_load(spark, result, "commit-upsert")
     return store.read(folder).commits
 
 
@@ -137,7 +152,7 @@ def alias_resolutions(spark: SparkSession, base_dir: str) -> DataFrame:
 def warehouse_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Roster and all delivered logs loaded onto the stored warehouse."""
     result = refresh(spark, base_dir)
-    store, _, folder = write_version(spark, result.warehouse, "refresh")
+    store, _, folder = persist_load(spark, result, "refresh")
     wh = store.read(folder)
     return commits_with_path(wh)
 
@@ -164,7 +179,7 @@ def repo_log_load(spark: SparkSession, base_dir: str, path: str | None = None) -
     """
     path = path if path is not None else busiest_path(spark, base_dir)
     result = refresh(spark, base_dir, with_roster=False, path=path)
-    store, _, folder = write_version(spark, result.warehouse, "repo-load")
+    store, _, folder = persist_load(spark, result, "repo-load")
     wh = store.read(folder)
     ids = wh.repositories.filter(F.col("path") == F.lit(path)).select(F.col("id").alias("repo_id"))
     return (wh.commits.join(ids.distinct(), "repo_id", "left_semi")

@@ -72,3 +72,8 @@ def repo_velocity_from_logs_compat(spark: SparkSession, base_dir: str) -> DataFr
     """As :func:`repo_velocity_from_logs`, losing each log's last record."""
     parsed = records.drop_last_record(_parsed(spark, base_dir))
     return extract.velocity_from_commits(records.parse_commits(parsed))
+
+
+def late_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per repository, how long commits wait between authoring and delivery."""
+    return extract.delivery_delays(records.parse_commits(_parsed(spark, base_dir)))

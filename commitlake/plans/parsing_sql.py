@@ -186,6 +186,19 @@ REPO_VELOCITY_FROM_LOGS_SQL = _with(_VELOCITY.format(extra=""))
 REPO_VELOCITY_FROM_LOGS_COMPAT_SQL = _with(_VELOCITY.format(
     extra="AND seq < (SELECT max(seq) FROM rec r2 WHERE r2.log_id = parsed.log_id)"))
 
+LATE_DELIVERIES_SQL = _with("""
+SELECT repo_path, CAST(count(*) AS BIGINT) AS records,
+       quantile_cont(delay_days, 0.5) AS median_delay_days,
+       max(delay_days) AS max_delay_days,
+       CAST(count(*) FILTER (WHERE delay_days > 365) AS BIGINT) AS older_than_a_year,
+       CAST(count(*) FILTER (WHERE delay_days < 0) AS BIGINT) AS dated_after_delivery
+FROM (SELECT repo_path,
+             CAST(date_diff('day', CAST(dt AS DATE), CAST(CAST(delivered_at AS TIMESTAMP) AS DATE))
+                  AS INTEGER) AS delay_days
+      FROM parsed WHERE reason IS NULL AND dt IS NOT NULL)
+GROUP BY repo_path
+ORDER BY max_delay_days DESC, repo_path""")
+
 SQL = {
     "log_records": LOG_RECORDS_SQL,
     "commit_hash": COMMIT_HASH_SQL,
@@ -199,4 +212,5 @@ SQL = {
     "log_file_audit": LOG_FILE_AUDIT_SQL,
     "repo_velocity_from_logs": REPO_VELOCITY_FROM_LOGS_SQL,
     "repo_velocity_from_logs_compat": REPO_VELOCITY_FROM_LOGS_COMPAT_SQL,
+    "late_deliveries": LATE_DELIVERIES_SQL,
 }

@@ -75,3 +75,8 @@ def people_without_commits(spark: SparkSession, base_dir: str) -> DataFrame:
 def duplicate_people(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored people sharing a name or an email, as merge candidates."""
     return quality.duplicate_people(_stored(spark, base_dir).committers)
+
+
+def company_velocity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Yearly totals and distinct authors per company across repositories."""
+    return reports.company_velocity(_stored(spark, base_dir))

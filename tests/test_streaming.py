@@ -54,3 +54,11 @@ def test_batches_and_replays(spark):
     _same(got.commits, want.commits)
     _same(got.committers, want.committers)
     assert job.quarantine.read_all().count() == 0
+
+
+def test_stream_report_equals_report_over_refresh(spark):
+    from commitlake.operators import reports
+
+    base = data_dir("sf0.001")
+    refreshed = loading.refresh(spark, base).warehouse
+    _same(streams.stream_committer_totals(spark, base), reports.committer_totals(refreshed))

@@ -40,14 +40,29 @@ def matchable(email: Column) -> Column:
     return email.isNotNull() & (email != "")
 
 
-def use_rank(source: int, delivered_at: Column, repo_path: Column, log_id: Column,
-             seq: Column, role: Column) -> Column:
-    """Sortable position of a use: roster rows first, then logs in processing order."""
-    return F.struct(F.lit(source).alias("src"), delivered_at.alias("delivered_at"),
-                    repo_path.alias("repo_path"), log_id.cast("bigint").alias("log_id"),
+def use_rank(source: int, log_pos: Column, seq: Column, role: Column) -> Column:
+    """Sortable position of a use: roster rows first, then logs in processing order.
+
+    ``log_pos`` is the log's position in processing order (see
+    :func:`log_positions`), so a rank is four numbers rather than the
+    delivery time and path of its log.
+    """
+    return F.struct(F.lit(source).alias("src"), log_pos.cast("bigint").alias("log_pos"),
                     seq.cast("bigint").alias("seq"), role.cast("int").alias("role"))
 
 
+def log_positions(log_lines: DataFrame) -> DataFrame:
+    """Each log's 1-based position in processing order: log_id, log_pos.
+
+    One row per log (map-side aggregated from the raw lines), numbered with
+    range-partitioned sequential ids.
+    """
+    logs = log_lines.groupBy("log_id").agg(F.first("delivered_at").alias("delivered_at"),
+                                        F.first("repo_path").alias("repo_path"))
+    return ordering.sequential_ids(logs, ["delivered_at", "repo_path", "log_id"], 1,
+                                   "log_pos").select("log_id", "log_pos")
+
+
 # ---------------------------------------------------------------- naming per log
 
 def good_mentions(parsed: DataFrame, keep_empty_email: bool = False) -> DataFrame:
@@ -92,17 +107,20 @@ def first_seen_name(mentions: DataFrame, compat: bool = False) -> DataFrame:
 # ---------------------------------------------------------------- uses
 
 def log_uses(parsed: DataFrame, canon: DataFrame, compat: bool = False) -> DataFrame:
-    """Author then reviewer of each good record, with names made canonical."""
+    """Author then reviewer of each good record, with names made canonical.
+
+    ``parsed`` must carry ``log_pos``.  Log uses have no company; people
+    they create get ``Other``.
+    """
     good = parsed.filter(F.col("reason").isNull())
 
     def role(prefix: str, code: int) -> DataFrame:
         return good.filter(F.col(f"{prefix}_name").isNotNull()).select(
             F.lit("log").alias("source"), "log_id", F.col("seq").cast("bigint").alias("seq"),
             F.lit(code).alias("role"),
-            use_rank(LOG, F.col("delivered_at"), F.col("repo_path"), F.col("log_id"),
-                     F.col("seq"), F.lit(code)).alias("rank"),
+            use_rank(LOG, F.col("log_pos"), F.col("seq"), F.lit(code)).alias("rank"),
             F.col(f"{prefix}_name").alias("raw_name"), F.col(f"{prefix}_email").alias("email"),
-            F.lit("Other").alias("company"))
+            F.lit(None).cast("string").alias("company"))
 
     uses = role("author", AUTHOR).unionByName(role("reviewer", REVIEWER))
     on = [uses.log_id == canon.log_id, uses.email.eqNullSafe(canon.email)]
@@ -119,8 +137,7 @@ def roster_uses(good_rows: DataFrame) -> DataFrame:
     return good_rows.select(
         F.lit("roster").alias("source"), F.lit(None).cast("bigint").alias("log_id"),
         F.col("row_no").cast("bigint").alias("seq"), F.lit(AUTHOR).alias("role"),
-        use_rank(ROSTER, F.lit(None).cast("timestamp"), F.lit(None).cast("string"),
-                 F.lit(None).cast("bigint"), F.col("row_no"), F.lit(AUTHOR)).alias("rank"),
+        use_rank(ROSTER, F.lit(0), F.col("row_no"), F.lit(AUTHOR)).alias("rank"),
         "name", "email", "company")
 
 
@@ -205,7 +222,8 @@ def resolve(uses: DataFrame, committers: DataFrame, companies: DataFrame,
                                               "first")
     created = ordering.sequential_ids(created, ["rank"], _max_id(committers) + 1, "person_id")
     created = _checkpoint(created.select(
-        "person_id", "name", "email", F.col("first.company").alias("company"),
+        "person_id", "name", "email",
+        F.coalesce(F.col("first.company"), F.lit("Other")).alias("company"),
         F.col("first.source").alias("source"), "rank"))
 
     # Companies: an exact name match reuses the smallest stored id; other

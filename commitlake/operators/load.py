@@ -52,11 +52,13 @@ PARSED_KEEP = ["log_id", "seq", "repo_path", "delivered_at", "first_line", "n_li
 
 
 def parse_logs(log_lines: DataFrame, compat: bool = False) -> DataFrame:
-    """Every record parsed, checkpointed; compat loses each log's last record."""
+    """Every record parsed and staged as Parquet, with its log's position in
+    processing order; compat loses each log's last record."""
     parsed = records.parsed_records(log_lines, keep_empty_email=compat, with_raw=False)
     if compat:
         parsed = records.drop_last_record(parsed)
-    return stage_table(parsed.select(*PARSED_KEEP), "parsed")
+    positions = identity.log_positions(log_lines)
+    return stage_table(parsed.select(*PARSED_KEEP).join(positions, "log_id"), "parsed")
 
 
 def load(log_lines: DataFrame, roster_lines: DataFrame | None, start: Warehouse,
@@ -69,14 +71,14 @@ def load(log_lines: DataFrame, roster_lines: DataFrame | None, start: Warehouse,
     uses = identity.log_uses(parsed, identity.canonical_names(
         identity.good_mentions(parsed, keep_empty_email=compat), compat), compat)
     if roster_lines is not None:
-        rows = roster.roster_rows(roster_lines).checkpoint(eager=True)
+        rows = stage_table(roster.roster_rows(roster_lines), "roster")
         uses = identity.roster_uses(roster.good_roster_rows(rows, keep_empty_email=compat)) \
                        .unionByName(uses)
-    uses = uses.checkpoint(eager=True)
+    uses = stage_table(uses, "uses")
 
     resolution = identity.resolve(uses, start.committers, start.companies)
     repos = merge.repository_dim(good, start.repositories).checkpoint(eager=True)
-    facts = merge.commit_fact(good, repos, resolution.lookup).checkpoint(eager=True)
+    facts = stage_table(merge.commit_fact(good, repos, resolution.lookup), "facts")
     commits = merge.commit_upsert(start.commits, facts)
     wh = Warehouse(
         committers=resolution.people.drop("is_new"),
@@ -90,9 +92,9 @@ def load(log_lines: DataFrame, roster_lines: DataFrame | None, start: Warehouse,
 
 def roster_only(roster_lines: DataFrame, start: Warehouse, compat: bool = False):
     """Load just the roster: returns (rows, resolution)."""
-    rows = roster.roster_rows(roster_lines).checkpoint(eager=True)
-    uses = identity.roster_uses(roster.good_roster_rows(rows, keep_empty_email=compat))
-    uses = uses.checkpoint(eager=True)
+    rows = stage_table(roster.roster_rows(roster_lines), "roster")
+    uses = stage_table(identity.roster_uses(roster.good_roster_rows(rows, keep_empty_email=compat)),
+                       "uses")
     return rows, uses, identity.resolve(uses, start.committers, start.companies)
 
 

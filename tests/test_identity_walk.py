@@ -56,10 +56,10 @@ def test_walk_over_real_uses(spark, folder):
 
 
 def _uses_frame(spark, pairs):
-    rows = [("log", 1, i, 0, (1, None, "r", 1, i, 0), name, email, "Other")
+    rows = [("log", 1, i, 0, (1, 1, i, 0), name, email, None)
             for i, (name, email) in enumerate(pairs)]
-    schema = ("source string, log_id bigint, seq bigint, role int, rank struct<src:int,"
-              "delivered_at:timestamp,repo_path:string,log_id:bigint,seq:bigint,role:int>, "
+    schema = ("source string, log_id bigint, seq bigint, role int, "
+              "rank struct<src:int,log_pos:bigint,seq:bigint,role:int>, "
               "name string, email string, company string")
     return spark.createDataFrame(rows, schema)
 

@@ -176,3 +176,40 @@ def company_velocity(wh: Warehouse) -> DataFrame:
                    .agg(F.count_distinct("author_id").alias("committers"), *_measures())
                    .orderBy(F.col("year").desc_nulls_first(), *_totals_order(),
                             F.col("company").asc_nulls_first()))
+
+
+def contributor_years(wh: Warehouse) -> DataFrame:
+    """Per person id and year: first and last commit, repositories, commits,
+    insertions and reviews.  A year counts when the person authored or
+    reviewed at least one commit dated in it (NULL year for undated ones).
+    """
+    year = F.year("dt").alias("year")
+    authored = (wh.commits.filter(F.col("author_id").isNotNull())
+                  .groupBy(F.col("author_id").alias("person_id"), year, "repo_id")
+                  .agg(F.min("dt").alias("first_dt"), F.max("dt").alias("last_dt"),
+                       F.count(F.lit(1)).alias("n"), F.sum("inserts").alias("ins"))
+                  .groupBy("person_id", "year")
+                  .agg(F.min("first_dt").alias("first_commit"), F.max("last_dt").alias("last_commit"),
+                       F.count("repo_id").alias("repos"),
+                       F.sum("n").cast("bigint").alias("commits"),
+                       F.sum("ins").alias("total_inserts")))
+    reviewed = (wh.commits.filter(F.col("reviewer_id").isNotNull())
+                  .groupBy(F.col("reviewer_id").alias("person_id"), year)
+                  .agg(F.count(F.lit(1)).alias("reviewed")))
+    people = (wh.committers.groupBy(F.col("id").alias("person_id"))
+                .agg(F.min_by(F.struct("name", "email"),
+                              F.struct(F.col("email").isNotNull(), "email")).alias("p")))
+    reviewed = reviewed.withColumnRenamed("person_id", "r_person").withColumnRenamed("year", "r_year")
+    on = [authored.person_id == reviewed.r_person, authored.year.eqNullSafe(reviewed.r_year)]
+    activity = (authored.join(reviewed, on, "full_outer")
+                        .withColumn("person_id", F.coalesce("person_id", "r_person"))
+                        # An authored row always has commits; otherwise the year is the review's.
+                        .withColumn("year", F.when(F.col("commits").isNotNull(), F.col("year"))
+                                    .otherwise(F.col("r_year"))))
+    return (activity.join(people, "person_id")
+                    .select("person_id", F.col("p.name").alias("name"),
+                            F.col("p.email").alias("email"), "year", "first_commit",
+                            "last_commit", F.coalesce("repos", F.lit(0)).alias("repos"),
+                            F.coalesce("commits", F.lit(0)).cast("bigint").alias("commits"),
+                            "total_inserts",
+                            F.coalesce("reviewed", F.lit(0)).alias("reviewed")))

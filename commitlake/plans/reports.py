@@ -80,3 +80,8 @@ def duplicate_people(spark: SparkSession, base_dir: str) -> DataFrame:
 def company_velocity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Yearly totals and distinct authors per company across repositories."""
     return reports.company_velocity(_stored(spark, base_dir))
+
+
+def contributor_years(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per person and year: activity span, repositories, commits and reviews."""
+    return reports.contributor_years(_stored(spark, base_dir))

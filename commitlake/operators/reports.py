@@ -11,7 +11,7 @@ once per copy.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from commitlake.sources.tables import Warehouse
@@ -213,3 +213,29 @@ def contributor_years(wh: Warehouse) -> DataFrame:
                             F.coalesce("commits", F.lit(0)).cast("bigint").alias("commits"),
                             "total_inserts",
                             F.coalesce("reviewed", F.lit(0)).alias("reviewed")))
+
+
+def repo_bus_factor(wh: Warehouse) -> DataFrame:
+    """Per repository path: the fewest authors who together wrote half of its insertions.
+
+    Authors are ranked by their insertions (ties by id); the window runs over
+    one repository's distinct authors, never over its commits.
+    """
+    per_author = (wh.commits.filter(F.col("author_id").isNotNull())
+                    .join(_repositories(wh), "repo_id")
+                    .groupBy("path", "author_id")
+                    .agg(F.coalesce(F.sum("inserts"), F.lit(0)).alias("ins")))
+    ranked = Window.partitionBy("path").orderBy(F.col("ins").desc(), F.col("author_id"))
+    whole = Window.partitionBy("path")
+    running = (per_author.withColumn("_upto", F.sum("ins").over(
+                              ranked.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+                         .withColumn("_total", F.sum("ins").over(whole))
+                         .withColumn("_k", F.row_number().over(ranked)))
+    return (running.groupBy("path")
+                   .agg(F.count(F.lit(1)).alias("authors"),
+                        F.first("_total").cast("bigint").alias("total_inserts"),
+                        F.min(F.when((F.col("_total") > 0) & (F.col("_upto") * 2 >= F.col("_total")),
+                                     F.col("_k"))).cast("bigint").alias("bus_factor"),
+                        (F.max("ins") / F.when(F.first("_total") > 0, F.first("_total")))
+                         .alias("top_author_share"))
+                   .orderBy(F.col("bus_factor").asc_nulls_last(), F.col("path")))

@@ -85,3 +85,8 @@ def company_velocity(spark: SparkSession, base_dir: str) -> DataFrame:
 def contributor_years(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per person and year: activity span, repositories, commits and reviews."""
     return reports.contributor_years(_stored(spark, base_dir))
+
+
+def repo_bus_factor(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per repository, the fewest authors covering half of its insertions."""
+    return reports.repo_bus_factor(_stored(spark, base_dir))

@@ -10,7 +10,8 @@ from tests.conftest import data_dir
 CHECKED = ["committer_totals", "company_commits", "repo_velocity", "committer_velocity",
            "reviewer_totals", "report_reconciliation", "shared_hashes", "key_violations",
            "orphan_references", "unattributed_commits", "people_without_commits",
-           "duplicate_people", "company_velocity", "contributor_years"]
+           "duplicate_people", "company_velocity", "contributor_years",
+           "repo_bus_factor"]
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])

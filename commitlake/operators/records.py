@@ -5,13 +5,14 @@ arrive unordered and sometimes repeated, so the lines are first made unique
 per ``(log_id, line_no)``.  A record starts at every line beginning with
 ``commit ``; lines before a log's first such line form one leading record.
 
-The record number of a line is a running count of record starts, computed
-chunk by chunk (see :mod:`commitlake.operators.ordering`) so that a huge log
-is spread over many tasks.  Everything the parser needs is classified per
-line and then folded into one row per record by a single aggregation, whose
-map-side partial aggregation keeps the shuffle small.  The raw record text
-is only assembled when a caller selects it; column pruning drops it
-otherwise.
+The lines cross one shuffle, clustered by (log_id, chunk of line numbers),
+so a huge log is spread over many tasks.  Within a chunk a window drops
+repeated rows and counts record starts; a small per-chunk offset table,
+built from map-side aggregates of the raw rows, turns the count into the
+record's position in the whole log.  Everything the parser needs is then
+classified per line and folded into one row per record by a single
+aggregation.  The raw record text is only assembled where it is part of the
+result: loads fetch it for quarantined records alone (:func:`record_text`).
 """
 
 from __future__ import annotations

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commitlake.operators import ordering
+from commitlake.session import stage_table
 
 # Upper bound on greedy rounds.  Each round removes at least the lowest
 # remaining pair, and alias chains in real histories are short; hitting the
@@ -151,7 +152,8 @@ def identity_pairs(uses: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- greedy rounds
 
 def _checkpoint(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
+    """Cut lineage by writing to the shared checkpoint folder (one pass)."""
+    return stage_table(df, "identity")
 
 
 def accept_greedily(pairs: DataFrame, stored: DataFrame,

@@ -77,7 +77,7 @@ def load(log_lines: DataFrame, roster_lines: DataFrame | None, start: Warehouse,
     uses = stage_table(uses, "uses")
 
     resolution = identity.resolve(uses, start.committers, start.companies)
-    repos = merge.repository_dim(good, start.repositories).checkpoint(eager=True)
+    repos = stage_table(merge.repository_dim(good, start.repositories), "repositories")
     facts = stage_table(merge.commit_fact(good, repos, resolution.lookup), "facts")
     commits = merge.commit_upsert(start.commits, facts)
     wh = Warehouse(

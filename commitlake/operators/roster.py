@@ -26,13 +26,14 @@ def _unquote(field):
     return F.when(quoted, inner).otherwise(field)
 
 
-def roster_records(roster_lines: DataFrame) -> DataFrame:
+def roster_records(roster_lines: DataFrame,
+                   chunk_size: int = ordering.DEFAULT_CHUNK) -> DataFrame:
     """One row per CSV record: row_no, line_no of its first line, text."""
     quotes = F.length("line") - F.length(F.regexp_replace("line", '"', ""))
-    counted = ordering.running_sum(roster_lines, [], "line_no", quotes, "_quotes")
+    counted = ordering.running_sum(roster_lines, [], "line_no", quotes, "_quotes", chunk_size)
     ends = (F.col("_quotes") % 2 == 0).cast("int")
     numbered = ordering.running_sum(counted.withColumn("_end", ends), [], "line_no", "_end",
-                                    "_ends")
+                                    "_ends", chunk_size)
     record = F.col("_ends") - F.col("_end") + 1
     return (numbered.groupBy(record.alias("row_no"))
                     .agg(F.min("line_no").alias("line_no"),
@@ -41,12 +42,12 @@ def roster_records(roster_lines: DataFrame) -> DataFrame:
                           .alias("text")))
 
 
-def roster_rows(roster_lines: DataFrame) -> DataFrame:
+def roster_rows(roster_lines: DataFrame, chunk_size: int = ordering.DEFAULT_CHUNK) -> DataFrame:
     """Company, name and email of every record, NULL when missing.
 
     An empty field, quoted or not, is ``''``; a blank line has no fields.
     """
-    recs = roster_records(roster_lines)
+    recs = roster_records(roster_lines, chunk_size)
     fields = F.when(F.col("text") == "", F.array().cast("array<string>")).otherwise(
         F.transform(F.regexp_extract_all(F.concat(F.lit(","), F.col("text")),
                                          F.lit(FIELD_PATTERN), 1), _unquote))

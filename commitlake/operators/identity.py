@@ -25,7 +25,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commitlake.operators import ordering
-from commitlake.session import stage_table
 
 # Upper bound on greedy rounds.  Each round removes at least the lowest
 # remaining pair, and alias chains in real histories are short; hitting the
@@ -152,8 +151,9 @@ def identity_pairs(uses: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- greedy rounds
 
 def _checkpoint(df: DataFrame) -> DataFrame:
-    """Cut lineage by writing to the shared checkpoint folder (one pass)."""
-    return stage_table(df, "identity")
+    """Cut the lineage of a small per-round table with a reliable checkpoint
+    into the shared checkpoint folder."""
+    return df.checkpoint(eager=True)
 
 
 def accept_greedily(pairs: DataFrame, stored: DataFrame,
@@ -182,7 +182,6 @@ def accept_greedily(pairs: DataFrame, stored: DataFrame,
                             .filter(~matchable(F.col("email"))
                                     | (F.col("rank") == F.col("_email_min")))
                             .select("name", "email", "rank"))
-        winners = _checkpoint(winners)
         accepted = winners if accepted is None else accepted.unionByName(winners)
         remaining = (remaining.join(winners.select("name"), "name", "left_anti")
                               .join(winners.filter(matchable(F.col("email"))).select("email"),

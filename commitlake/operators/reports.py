@@ -239,3 +239,22 @@ def repo_bus_factor(wh: Warehouse) -> DataFrame:
                         (F.max("ins") / F.when(F.first("_total") > 0, F.first("_total")))
                          .alias("top_author_share"))
                    .orderBy(F.col("bus_factor").asc_nulls_last(), F.col("path")))
+
+
+def reviewer_pairs(wh: Warehouse) -> DataFrame:
+    """Per reviewer and author: commits one reviewed for the other, and in how
+    many repositories.  Self-reviews are included (reviewer equals author)."""
+    pairs = (wh.commits.filter(F.col("reviewer_id").isNotNull() & F.col("author_id").isNotNull())
+               .groupBy("reviewer_id", "author_id")
+               .agg(F.count(F.lit(1)).alias("reviewed"),
+                    F.count_distinct("repo_id").alias("repos")))
+    people = (wh.committers.groupBy("id")
+                .agg(F.min_by(F.struct("name", "email"),
+                              F.struct(F.col("email").isNotNull(), "email")).alias("p")))
+    reviewer = people.select(F.col("id").alias("reviewer_id"),
+                             F.col("p.name").alias("reviewer_name"))
+    author = people.select(F.col("id").alias("author_id"), F.col("p.name").alias("author_name"))
+    return (pairs.join(reviewer, "reviewer_id").join(author, "author_id")
+                 .select("reviewer_id", "reviewer_name", "author_id", "author_name", "reviewed",
+                         "repos")
+                 .orderBy(F.col("reviewed").desc(), "reviewer_id", "author_id"))

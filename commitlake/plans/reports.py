@@ -90,3 +90,8 @@ def contributor_years(spark: SparkSession, base_dir: str) -> DataFrame:
 def repo_bus_factor(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per repository, the fewest authors covering half of its insertions."""
     return reports.repo_bus_factor(_stored(spark, base_dir))
+
+
+def reviewer_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Who reviews whom: commits per reviewer and author person."""
+    return reports.reviewer_pairs(_stored(spark, base_dir))

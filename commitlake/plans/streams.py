@@ -31,7 +31,8 @@ def _start(spark: SparkSession, base_dir: str) -> tables.Warehouse:
 
 def _ingest(spark: SparkSession, base_dir: str, with_reports: bool = False) -> ingest.StreamIngest:
     root = new_work_dir(spark, "stream-ingest")
-    job = ingest.StreamIngest(spark, root, _start(spark, base_dir), with_reports=with_reports)
+    job = ingest.StreamIngest(spark, root, _start(spark, base_dir), with_reports=with_reports,
+                              new=True)
     ingest.run_until_drained(_stream(spark, base_dir), job.handle, f"{root}/checkpoint")
     return job
 
@@ -52,7 +53,7 @@ def stream_committer_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_repo_velocity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Yearly change totals per repository maintained from the log stream."""
     root = new_work_dir(spark, "stream-velocity")
-    job = ingest.StreamVelocity(spark, f"{root}/state")
+    job = ingest.StreamVelocity(spark, f"{root}/state", new=True)
     ingest.run_until_drained(_stream(spark, base_dir), job.handle, f"{root}/checkpoint")
     return job.result()
 
@@ -60,7 +61,7 @@ def stream_repo_velocity(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_ingest_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running per-repository counts of logs, good and quarantined records."""
     root = new_work_dir(spark, "stream-counts")
-    job = ingest.StreamCounts(spark, f"{root}/counts")
+    job = ingest.StreamCounts(spark, f"{root}/counts", new=True)
     ingest.run_until_drained(_stream(spark, base_dir), job.handle, f"{root}/checkpoint")
     return job.result()
 
@@ -68,6 +69,6 @@ def stream_ingest_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bad log records set aside as their logs arrive."""
     root = new_work_dir(spark, "stream-quarantine")
-    job = ingest.StreamQuarantine(spark, f"{root}/quarantine")
+    job = ingest.StreamQuarantine(spark, f"{root}/quarantine", new=True)
     ingest.run_until_drained(_stream(spark, base_dir), job.handle, f"{root}/checkpoint")
     return job.result()

@@ -79,11 +79,15 @@ class WarehouseStore:
         for name, df in wh.tables().items():
             df.select(*[c.split()[0] for c in schemas.WAREHOUSE_TABLES[name].split(", ")]) \
               .write.mode("errorifexists").parquet(f"{self.root}/{folder}/{name}")
+        self.mark_complete(label, folder)
+        return label, folder
+
+    def mark_complete(self, label: str, folder: str) -> None:
+        """Record ``folder`` as the complete version ``label`` (written last)."""
         marker = self.spark.createDataFrame([(label, folder)], "label string, folder string")
         marker.coalesce(1).write.mode("append").json(f"{self.root}/{MARKERS}")
         if self._written is not None:
             self._written.append((label, folder))
-        return label, folder
 
 
 def write_counts(store: WarehouseStore, folder: str, label: str) -> DataFrame:

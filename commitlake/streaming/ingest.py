@@ -46,8 +46,8 @@ class BatchTable:
     nothing, so no row is ever emitted twice.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: str):
-        self.store = WarehouseStore(spark, root)
+    def __init__(self, spark: SparkSession, root: str, schema: str, new: bool = False):
+        self.store = WarehouseStore(spark, root, new=new)
         self.spark = spark
         self.schema = schema
 
@@ -59,8 +59,7 @@ class BatchTable:
             return
         folder = f"{label}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(f"{self.store.root}/{folder}")
-        marker = self.spark.createDataFrame([(label, folder)], "label string, folder string")
-        marker.coalesce(1).write.mode("append").json(f"{self.store.root}/_complete")
+        self.store.mark_complete(label, folder)
 
     def read_all(self) -> DataFrame:
         folders = [f for _, f in self.store.versions()]
@@ -83,14 +82,15 @@ class StreamIngest:
     QUARANTINE = "log_id bigint, seq int, repo_path string, reason string, raw string"
 
     def __init__(self, spark: SparkSession, root: str, start: Warehouse | None = None,
-                 with_reports: bool = False):
+                 with_reports: bool = False, new: bool = False):
+        """``new`` marks a root this run just named; an existing root resumes."""
         self.spark = spark
         self.root = root.rstrip("/")
-        self.store = WarehouseStore(spark, f"{self.root}/warehouse")
-        self.quarantine = BatchTable(spark, f"{self.root}/quarantine", self.QUARANTINE)
+        self.store = WarehouseStore(spark, f"{self.root}/warehouse", new=new)
+        self.quarantine = BatchTable(spark, f"{self.root}/quarantine", self.QUARANTINE, new=new)
         self.reports = BatchTable(spark, f"{self.root}/committer_totals",
                                   "companyname string, name string, email string, " +
-                                  schemas.MEASURES) if with_reports else None
+                                  schemas.MEASURES, new=new) if with_reports else None
         if start is not None and self.store.find(BASE_LABEL) is None:
             self.store.write(start, BASE_LABEL)
 
@@ -126,9 +126,9 @@ class StreamVelocity:
     STATE = ("repo_path string, hash string, delivered_at timestamp, log_id bigint, seq int, "
              "dt timestamp_ntz, files int, inserts int, deletes int, author_name string")
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, new: bool = False):
         self.spark = spark
-        self.store = WarehouseStore(spark, root)
+        self.store = WarehouseStore(spark, root, new=new)
         self.root = root.rstrip("/")
 
     def _state(self, label: str | None = None) -> DataFrame:
@@ -148,8 +148,7 @@ class StreamVelocity:
                                         [c for c in cols if c not in ("repo_path", "hash")])
         folder = f"{label}-{uuid.uuid4().hex[:8]}"
         latest.select(*cols).write.mode("errorifexists").parquet(f"{self.root}/{folder}/state")
-        marker = self.spark.createDataFrame([(label, folder)], "label string, folder string")
-        marker.coalesce(1).write.mode("append").json(f"{self.root}/_complete")
+        self.store.mark_complete(label, folder)
 
     def result(self) -> DataFrame:
         return extract.velocity_from_commits(self._state())
@@ -162,8 +161,8 @@ class StreamCounts:
 
     SCHEMA = "log_id bigint, repo_path string, records bigint, quarantined bigint"
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.table = BatchTable(spark, root, self.SCHEMA)
+    def __init__(self, spark: SparkSession, root: str, new: bool = False):
+        self.table = BatchTable(spark, root, self.SCHEMA, new=new)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         label = batch_label(batch_id)
@@ -186,8 +185,8 @@ class StreamCounts:
 class StreamQuarantine:
     """Bad records appended once per batch."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.table = BatchTable(spark, root, StreamIngest.QUARANTINE)
+    def __init__(self, spark: SparkSession, root: str, new: bool = False):
+        self.table = BatchTable(spark, root, StreamIngest.QUARANTINE, new=new)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         label = batch_label(batch_id)

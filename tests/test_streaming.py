@@ -41,11 +41,15 @@ def test_batches_and_replays(spark):
     _, _, res = load.roster_only(roster_lines, empty)
     start = tables.Warehouse(res.people.drop("is_new"), res.companies.drop("is_new"),
                              empty.repositories, empty.commits)
-    job = ingest.StreamIngest(spark, new_work_dir(spark, "test-stream"), start)
+    root = new_work_dir(spark, "test-stream")
+    job = ingest.StreamIngest(spark, root, start, new=True)
     batch1 = spark.createDataFrame(first, schemas.LOG_LINES)
     batch2 = spark.createDataFrame(second, schemas.LOG_LINES)
     job.handle(batch1, 0)
     job.handle(batch1, 0)
+    # A restarted job finds the versions on disk and replays change nothing.
+    job = ingest.StreamIngest(spark, root, start)
+    job.handle(batch1, 0)
     job.handle(batch2, 1)
     job.handle(batch2, 1)
     log_lines, _ = golden.frames(spark, logs=first + second)

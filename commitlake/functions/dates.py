@@ -68,8 +68,3 @@ def parse_fields(parts: Column) -> Column:
         F.when(ok, offset).cast("int").alias("offset_minutes"),
         ok.alias("ok"),
     )
-
-
-def parse_git_date(text: Column) -> Column:
-    """Parse one date text; prefer materialising :func:`date_fields` first."""
-    return parse_fields(date_fields(text))

@@ -35,7 +35,3 @@ def lstrip(col: Column) -> Column:
 def strip(col: Column) -> Column:
     """Remove leading and trailing white space."""
     return F.btrim(col, F.lit(WHITESPACE_CHARS))
-
-
-def null_if_empty(col: Column) -> Column:
-    return F.when(col != "", col)

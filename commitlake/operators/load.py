@@ -1,10 +1,11 @@
 """One warehouse load: roster, then every log, onto a starting warehouse.
 
 The load parses and quarantines records, resolves people and companies in
-use order, adds repositories and merges the commit facts.  Parsed records
-and the uses are checkpointed into the shared checkpoint folder, so the
-identity rounds and the later joins read them back instead of re-parsing
-the raw text, and a lost executor only costs the current stage.
+use order, adds repositories and merges the commit facts.  Parsed records,
+uses, repositories and facts are written as Parquet below the shared
+checkpoint folder, so the identity rounds and later joins read them back
+instead of re-parsing the raw text, and a lost executor only costs the
+current stage.
 """
 
 from __future__ import annotations

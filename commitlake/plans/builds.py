@@ -52,26 +52,32 @@ def compat_warehouse_build(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fresh_committer_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-person lifetime totals over a fresh build."""
     return reports.committer_totals(build(spark, base_dir))
 
 
 def fresh_company_commits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-repository, per-company totals over a fresh build."""
     return reports.company_commits(build(spark, base_dir))
 
 
 def fresh_repo_velocity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Yearly per-repository totals over a fresh build."""
     return reports.repo_velocity(build(spark, base_dir))
 
 
 def fresh_committer_velocity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Yearly per-repository, per-person totals over a fresh build."""
     return reports.committer_velocity(build(spark, base_dir))
 
 
 def compat_committer_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-person totals over the compat build, defects included."""
     return reports.committer_totals(build(spark, base_dir, compat=True))
 
 
 def compat_repo_velocity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Yearly per-repository totals over the compat build."""
     return reports.repo_velocity(build(spark, base_dir, compat=True))
 
 

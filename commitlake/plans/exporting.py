@@ -25,10 +25,19 @@ def report_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
     return out
 
 
+EPOCH_SETTING = "commitlake.snapshot.epoch"
+
+
 def snapshot_export(spark: SparkSession, base_dir: str, epoch: int | None = None) -> DataFrame:
-    """A gzip-compressed copy of every stored table under ``dump_<epoch>``."""
+    """A gzip-compressed copy of every stored table under ``dump_<epoch>``.
+
+    The epoch is the argument, else the session setting
+    ``commitlake.snapshot.epoch``, else the current time in seconds.
+    """
     wh = tables.read_stored_warehouse(spark, base_dir)
-    epoch = int(time.time()) if epoch is None else epoch
+    if epoch is None:
+        setting = spark.conf.get(EPOCH_SETTING, None)
+        epoch = int(setting) if setting else int(time.time())
     return exports.snapshot(wh, new_work_dir(spark, "snapshot"), epoch)
 
 

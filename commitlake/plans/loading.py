@@ -172,12 +172,17 @@ def busiest_path(spark: SparkSession, base_dir: str) -> str | None:
     return row.repo_path if row else None
 
 
+PATH_SETTING = "commitlake.repo_log_load.path"
+
+
 def repo_log_load(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
     """Load the logs of one repository path, without a roster.
 
-    Without ``path`` the busiest repository is loaded.
+    The path is the argument, else the session setting
+    ``commitlake.repo_log_load.path``, else the busiest repository.
     """
-    path = path if path is not None else busiest_path(spark, base_dir)
+    if path is None:
+        path = spark.conf.get(PATH_SETTING, None) or busiest_path(spark, base_dir)
     result = refresh(spark, base_dir, with_roster=False, path=path)
     store, _, folder = persist_load(spark, result, "repo-load")
     wh = store.read(folder)

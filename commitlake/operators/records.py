@@ -297,7 +297,7 @@ def log_quarantine(parsed: DataFrame) -> DataFrame:
 
 
 def drop_last_record(parsed: DataFrame) -> DataFrame:
-    """Drops each log's highest-seq record, as the original loader lost it.
+    """Drops each log's highest-seq record, as the replaced single-machine loader lost it.
 
     The maximum is an aggregate per log joined back, not a window, so a
     very large log is not gathered into one task.

@@ -1,11 +1,11 @@
 """Whole builds from roster and logs into an empty warehouse, and their reports.
 
-The fresh build is the original tool's complete run: roster first, then
-every log, into an empty warehouse, then report exports and a snapshot.
-The compat build reproduces three defects of the original loader (each
-log's last record is lost, authors without a mail collapse within a log,
-and empty mails stay ``''``) so its published numbers can be matched and
-explained side by side.
+The fresh build is the classic complete run: roster first, then every log,
+into an empty warehouse, then report exports and a snapshot.  The compat
+build reproduces three defects of the single-machine loader this library
+replaces (each log's last record is lost, authors without a mail collapse
+within a log, and empty mails stay ``''``) so its published numbers can be
+matched and explained side by side.
 """
 
 from __future__ import annotations
@@ -47,7 +47,7 @@ def fresh_warehouse_build(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def compat_warehouse_build(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The fresh build with the original loader's three defects reproduced."""
+    """The fresh build with the replaced loader's three defects reproduced."""
     return load.named_commits(build(spark, base_dir, compat=True))
 
 

@@ -71,7 +71,7 @@ def test_reports_in_order(default_build):
         "2019,/repos/alpha,Ada Stone,ada@acme.test,100,1,4,2"]
 
 
-def test_compat_reproduces_the_original_defects(compat_build):
+def test_compat_reproduces_the_three_defects(compat_build):
     wh = compat_build.warehouse
     assert _csv(wh, "committers") == [
         '"Globex, Inc.",Bo Chen,bo@globex.test,,,,1',

@@ -258,3 +258,20 @@ def reviewer_pairs(wh: Warehouse) -> DataFrame:
                  .select("reviewer_id", "reviewer_name", "author_id", "author_name", "reviewed",
                          "repos")
                  .orderBy(F.col("reviewed").desc(), "reviewer_id", "author_id"))
+
+
+def company_retention(wh: Warehouse) -> DataFrame:
+    """Per company and year: authors active, those also active for the company the
+    year before, and new ones.  Undated commits do not count toward any year."""
+    active = (wh.commits.filter(F.col("author_id").isNotNull() & F.col("dt").isNotNull())
+                .select("author_id", F.year("dt").alias("year")).distinct()
+                .join(_people_with_company(wh).select("author_id", "companyname"), "author_id")
+                .select(F.col("companyname").alias("company"), "year", "author_id").distinct())
+    before = active.select("company", (F.col("year") + 1).alias("year"), "author_id",
+                           F.lit(1).alias("_was"))
+    return (active.join(before, ["company", "year", "author_id"], "left")
+                  .groupBy("company", "year")
+                  .agg(F.count(F.lit(1)).alias("authors"),
+                       F.count("_was").alias("retained"))
+                  .withColumn("new_authors", F.col("authors") - F.col("retained"))
+                  .orderBy("company", "year"))

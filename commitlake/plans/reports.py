@@ -95,3 +95,8 @@ def repo_bus_factor(spark: SparkSession, base_dir: str) -> DataFrame:
 def reviewer_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Who reviews whom: commits per reviewer and author person."""
     return reports.reviewer_pairs(_stored(spark, base_dir))
+
+
+def company_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per company and year: active, retained and new authors."""
+    return reports.company_retention(_stored(spark, base_dir))

@@ -11,7 +11,7 @@ CHECKED = ["committer_totals", "company_commits", "repo_velocity", "committer_ve
            "reviewer_totals", "report_reconciliation", "shared_hashes", "key_violations",
            "orphan_references", "unattributed_commits", "people_without_commits",
            "duplicate_people", "company_velocity", "contributor_years",
-           "repo_bus_factor", "reviewer_pairs"]
+           "repo_bus_factor", "reviewer_pairs", "company_retention"]
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])

@@ -335,7 +335,7 @@ class BytePairCodec:
         if len(self._known) + len(needed) > REMEMBERED:
             # What is in use again is worth keeping; most of the rest never returns.
             self._known = self._specials() | {k: v for k in needed if (v := self._known.get(k))}
-        new = needed - self._known.keys()
+        new = [k for k in needed if k not in self._known]
         if new:
             spaced, first = [k for k in new if isinstance(k, str)], [k for k in new if isinstance(k, tuple)]
             self._known.update(zip(spaced + first, self._learn([" " + k for k in spaced], [k for k, in first]),

@@ -70,10 +70,10 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, total: float = TOTA
 
     ``docs`` has ``doc_id``, ``source``, ``size`` (words), ``quality`` (a weight above 0)
     and ``content`` (a hash of the text).  Returns all its rows with ``source_size``,
-    ``target`` and ``taken``.  ``taken`` is a multiple of ``size``: whole passes over the
-    source, and one more copy while the source's target has room for it.  Keys depend on
-    the seed, the id and the content alone, so reruns agree; rows that repeat share a key
-    and are told apart by a random place that depends on the same.
+    ``target``, ``copies`` and ``taken`` (``copies`` times ``size``): whole passes over the source,
+    and one more copy while the source's target has room for it.  Keys depend on
+    the seed, the id and the content alone, so reruns agree; rows that
+    repeat share a key and are taken one after the other.
     """
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "content"), 11) + 0.5) / float(1 << 53)
     # 1 - exp(-key) spreads the keys of a source over 0 to 1.
@@ -94,14 +94,26 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, total: float = TOTA
     return (placed.withColumn("_end", F.col("_before") + F.sum("size").over(
                       in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
                   .withColumn("_passes", passes)
-                  .withColumn("taken", (F.col("size") * (
-                      F.col("_passes") + F.when(F.col("_end") <= room, 1).otherwise(0))).cast("bigint"))
-                  .select(*docs.columns, "source_size", "target", "taken"))
+                  .withColumn("copies", (F.col("_passes") + F.when(F.col("_end") <= room, 1).otherwise(0)).cast("int"))
+                  .withColumn("taken", F.col("size") * F.col("copies"))
+                  .select(*docs.columns, "source_size", "target", "copies", "taken"))
+
+
+def repeat_by_mix(docs: DataFrame, **options) -> DataFrame:
+    """``docs`` with each row as often as the mix takes it; ``options`` as for :func:`mix`."""
+    numbered = stage_table(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    copies = mix(stage_table(measured(numbered, "_row"), "mix"), **options).filter("copies > 0").select("_row", "copies")
+    return (numbered.join(copies.withColumnRenamed("copies", "_copies"), "_row")
+                    .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns))
+
+
+def measured(docs: DataFrame, *more: str) -> DataFrame:
+    """What :func:`mix` needs to know of documents, without their texts."""
+    return docs.select(*more, "doc_id", "source", n_words().alias("size"), word_quality().alias("quality"),
+                       F.xxhash64("text").alias("content"))
 
 
 def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words that a training mix takes of every document."""
-    docs = tables.read(spark, base_dir, "documents").select(
-        "doc_id", "source", n_words().alias("size"), word_quality().alias("quality"),
-        F.xxhash64("text").alias("content"))
+    docs = measured(tables.read(spark, base_dir, "documents"))
     return mix(stage_table(docs, "mix")).select("doc_id", "size", "source_size", "target", "taken")

@@ -22,11 +22,12 @@ from commitlake.llm.components import components
 from commitlake.session import stage_table
 
 WORDS, PERCENT = 5, 80
-# 32 bands of 4 buckets miss a pair of similarity 0.8 once in 20 million times.
-BANDS, WIDTH = 32, 4
+# 45 bands of 6 buckets miss a pair of similarity 0.8 about once in a million times,
+# and bring together few pairs whose similarity is 0.5 or less.
+BANDS, WIDTH = 45, 6
 BUCKETS = BANDS * WIDTH
 MANTISSA_BITS = 10
-# Sketches may understate a similarity by so much, over five standard deviations.
+# Sketches may understate a similarity by so much, over eight standard deviations.
 SLACK = 0.2
 REMEMBERED = 300_000
 MULTIPLIERS = np.random.default_rng(7).integers(1 << 62, 1 << 63, BUCKETS, np.uint64) * 2 + 1
@@ -69,6 +70,15 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     return ((np.clip(64 - exponent, 0, 63) << MANTISSA_BITS) + mantissa).astype("<u2")
 
 
+def bands(found: np.ndarray) -> np.ndarray:
+    """One hash for the buckets of each band."""
+    keys = np.zeros(BANDS, np.uint64)
+    for column in found.reshape(BANDS, WIDTH).T.astype(np.uint64):
+        keys = (keys ^ column) * np.uint64(0x9E3779B97F4A7C15)
+        keys ^= keys >> np.uint64(31)
+    return keys.view(np.int64)
+
+
 def similarity(agreeing: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Jaccard similarity from agreeing buckets, less what sets of these sizes agree in by chance."""
     chance = np.log(2) / (1 << MANTISSA_BITS) * left * right / (left + right) ** 2
@@ -87,7 +97,7 @@ def sketches(numbered: DataFrame, words: int) -> DataFrame:
                 batch["row"], pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
                 pa.array([x.tobytes() for x in found], pa.binary()),
-                pa.array([x.view("<i8").tolist() for x in found], pa.list_(pa.int64()))],
+                pa.array([bands(x).tolist() for x in found], pa.list_(pa.int64()))],
                 ["row", "n_shingles", "digest", "sketch", "bands"])
 
     return numbered.select("row", F.col("text").cast("binary").alias("_text")).mapInArrow(
@@ -125,10 +135,7 @@ def linked(pairs: DataFrame, known: DataFrame, numbered: DataFrame, words: int,
                 keep.append(100 * common >= percent * (len(left) + len(right) - common))
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    # The sizes alone rule out many pairs.
-    low, high = F.least("n_shingles_a", "n_shingles_b"), F.greatest("n_shingles_a", "n_shingles_b")
-    candidates = beside(pairs, known, "sketch", "n_shingles").filter(low * 100 >= high * percent).mapInArrow(
-        close, "a bigint, b bigint")
+    candidates = beside(pairs, known, "sketch", "n_shingles").mapInArrow(close, "a bigint, b bigint")
     texts = numbered.select("row", F.coalesce("text", F.lit("")).cast("binary").alias("_text"))
     return beside(stage_table(candidates, "candidates"), texts, "_text").mapInArrow(similar, "a bigint, b bigint")
 
@@ -150,7 +157,7 @@ def near_copies(numbered: DataFrame, words: int = WORDS, percent: int = PERCENT)
     sets = known.filter("n_shingles > 0")
     classes = stage_table(sets.groupBy("digest").agg(F.min("row").alias("_first")), "classes")
     firsts = sets.join(classes.select(F.col("_first").alias("row")), "row", "left_semi")
-    places = firsts.select("row", F.posexplode("bands").alias("band", "key"))
+    places = firsts.select("row", "n_shingles", F.posexplode("bands").alias("band", "key"))
     shared = places.groupBy("band", "key").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").drop("_n")
     members = stage_table(places.join(shared, ["band", "key"]).withColumn("component", F.col("row")), "members")
 
@@ -165,15 +172,21 @@ def near_copies(numbered: DataFrame, words: int = WORDS, percent: int = PERCENT)
         if not left:
             break
         open_pairs = left
-        last = turn > 0 and (left <= 4 * members.count() or left > before * 0.9)
-        ours = members.select("band", "key", F.col("row").alias("a"), F.col("component").alias("_of_a"))
+        last = turn > 0 and (left <= members.count() or left > before * 0.9)
+        ours = members.select("band", "key", F.col("row").alias("a"), F.col("component").alias("_of_a"),
+                              F.col("n_shingles").alias("_size_a"))
         if not last:
             order = F.xxhash64("a", F.lit(turn)) if turn else F.col("a")
-            ours = ours.groupBy("band", "key").agg(F.min_by(F.struct("a", "_of_a"), order).alias("_hub")).select(
+            ours = ours.groupBy("band", "key").agg(F.min_by(F.struct("a", "_of_a", "_size_a"), order).alias("_hub")).select(
                 "band", "key", "_hub.*")
+        # The sizes alone rule out most pairs of unrelated texts.
         pairs = ours.join(members, ["band", "key"]).filter(
-            F.col("_of_a") < F.col("component") if last else F.col("_of_a") != F.col("component")).select(
-            F.least("a", "row").alias("a"), F.greatest("a", "row").alias("b")).distinct()
+            (F.col("_of_a") < F.col("component") if last else F.col("_of_a") != F.col("component"))
+            & (F.least("_size_a", "n_shingles") * 100 >= F.greatest("_size_a", "n_shingles") * percent))
+        if not last:  # two of its hubs are enough for a member in each turn
+            pairs = pairs.groupBy("row").agg(F.array(F.min("a"), F.max("a")).alias("_hubs")).select(
+                "row", F.explode("_hubs").alias("a"))
+        pairs = pairs.select(F.least("a", "row").alias("a"), F.greatest("a", "row").alias("b")).distinct()
         found = stage_table(linked(pairs, known, numbered, words, percent), "near-links")
         links = found if links is None else links.union(found)
         if last:

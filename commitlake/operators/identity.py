@@ -25,11 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commitlake.operators import ordering
-
-# Upper bound on greedy rounds.  Each round removes at least the lowest
-# remaining pair, and alias chains in real histories are short; hitting the
-# bound raises rather than returning a partial result.
-MAX_ROUNDS = 500
+from commitlake.session import new_work_dir
 
 ROSTER, LOG = 0, 1
 AUTHOR, REVIEWER = 0, 1
@@ -156,23 +152,23 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def accept_greedily(pairs: DataFrame, stored: DataFrame,
-                    max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def accept_greedily(pairs: DataFrame, stored: DataFrame) -> DataFrame:
     """Pairs that create a person, as the sequential first-come walk would.
 
     ``pairs`` has name, email and a unique sortable rank; ``stored`` holds
-    the people known before the walk.
+    the people known before the walk.  Each round settles at least the lowest
+    remaining pair, so the rounds end by themselves.  Winners are stored round by
+    round and read together, so the plan does not grow with the rounds.
     """
+    spark = pairs.sparkSession
     stored_names = stored.filter(F.col("name").isNotNull()).select("name").distinct()
     stored_emails = stored.filter(matchable(F.col("email"))).select("email").distinct()
     remaining = (pairs.select("name", "email", "rank")
                       .join(stored_names, "name", "left_anti")
                       .join(stored_emails, "email", "left_anti"))
-    accepted = None
-    for _ in range(max_rounds):
-        remaining = _checkpoint(remaining)
-        if remaining.isEmpty():
-            break
+    folder = new_work_dir(spark, "accepted-pairs")
+    turn = 0
+    while not (remaining := _checkpoint(remaining)).isEmpty():
         by_name = remaining.groupBy("name").agg(F.min("rank").alias("_name_min"))
         by_email = (remaining.filter(matchable(F.col("email")))
                     .groupBy("email").agg(F.min("rank").alias("_email_min")))
@@ -182,15 +178,15 @@ def accept_greedily(pairs: DataFrame, stored: DataFrame,
                             .filter(~matchable(F.col("email"))
                                     | (F.col("rank") == F.col("_email_min")))
                             .select("name", "email", "rank"))
-        accepted = winners if accepted is None else accepted.unionByName(winners)
+        winners.write.parquet(f"{folder}/turn={turn}")
+        winners = spark.read.schema(winners.schema).parquet(f"{folder}/turn={turn}")
+        turn += 1
         remaining = (remaining.join(winners.select("name"), "name", "left_anti")
                               .join(winners.filter(matchable(F.col("email"))).select("email"),
                                     "email", "left_anti"))
-    else:
-        raise RuntimeError(f"identity resolution did not settle within {max_rounds} rounds")
-    if accepted is None:
-        accepted = remaining.limit(0)
-    return accepted
+    if not turn:
+        return remaining
+    return spark.read.schema(winners.schema).parquet(*[f"{folder}/turn={i}" for i in range(turn)])
 
 
 # ---------------------------------------------------------------- result
@@ -211,11 +207,10 @@ def _max_id(df: DataFrame) -> int:
     return int(value) if value is not None else 0
 
 
-def resolve(uses: DataFrame, committers: DataFrame, companies: DataFrame,
-            max_rounds: int = MAX_ROUNDS) -> Resolution:
+def resolve(uses: DataFrame, committers: DataFrame, companies: DataFrame) -> Resolution:
     """Run the whole walk: create people and companies, resolve every use."""
     pairs = _checkpoint(identity_pairs(uses))
-    accepted = accept_greedily(pairs, committers, max_rounds)
+    accepted = accept_greedily(pairs, committers)
     first = pairs.select("name", "email", "rank", "first")
     on = [accepted.name == first.name, accepted.email.eqNullSafe(first.email),
           accepted.rank == first.rank]

@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from commitlake.session import stage_table
+
 # Lines per chunk.  Large enough that chunk tables stay tiny, small enough
 # that one chunk always fits a task.
 DEFAULT_CHUNK = 1 << 16
@@ -73,8 +75,10 @@ def sequential_ids(df: DataFrame, order: list[Column | str], start: Column | int
     """
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = (df.repartitionByRange(n, *order_cols)
-                .withColumn("_part", F.spark_partition_id()))
+    # Range limits are sampled anew for every shuffle, so the rows are stored with
+    # their partition once, and both numbering and counting read that copy.
+    ranged = stage_table(df.repartitionByRange(n, *order_cols)
+                           .withColumn("_part", F.spark_partition_id()), "ordered-rows")
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order_cols)))
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))

@@ -31,7 +31,7 @@ def csv_lines(report: DataFrame, order: list[Column], name: str) -> DataFrame:
 
 def write_csv(lines: DataFrame, path: str) -> None:
     """Write ordered lines as one headerless CSV file (a single part file)."""
-    (lines.orderBy("line_no").select("line").coalesce(1)
+    (lines.repartition(1).sortWithinPartitions("line_no").select("line")
           .write.mode("errorifexists").text(path))
 
 

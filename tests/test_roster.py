@@ -55,3 +55,12 @@ def test_quoting_and_odd_rows(spark):
     assert good[6] == ("Two", "Fields", None)
     assert good[8] == ('Q"uote', "Di", None)
     assert good[3] == ("Multi\nline Co", "Cy", "cy@x.test")
+
+
+def test_stray_quotes_inside_a_field(spark):
+    """Made-up rows: a quote within an unquoted field opens nothing."""
+    lines = ['5" Pipe Co,Ann,ann@x.test', "Acme,Bob,bob@x.test", 'Acme,"Cy ""C"" D"x,cy@x.test',
+             '"two', 'lines",Dee,dee@x.test', 'Ac"me,"E', 'F",ef@x.test', "Last,Gus,"]
+    frame = spark.createDataFrame(list(enumerate(lines, 1)), "line_no bigint, line string")
+    found = [(r.company, r.name, r.email) for r in roster.roster_rows(frame, chunk_size=2).orderBy("row_no").collect()]
+    assert found == [tuple(row[:3]) for row in csv.reader(io.StringIO("\n".join(lines)))]

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,9 @@ from commitlake.session import stage_table
 
 # The most frequent training words are known to every task; counts of others are joined.
 COMMON = 100_000
-REMEMBERED = 200_000
+REMEMBERED = 400_000
+# Bytes of new words that go through the recursion together.
+AT_ONCE = 1 << 18
 # Share of probability that goes to common words as single pieces.
 WHOLE_WORDS = 0.7
 LN10 = math.log(10)
@@ -34,34 +37,104 @@ def words_of(text: bytes) -> list[bytes]:
     return text.lower().split()
 
 
-class Lattice:
-    """Marginal log10 probabilities of words under unigram pieces."""
+def portions(texts: list[bytes], limit: int = 1 << 22) -> Iterator[list[bytes]]:
+    """All texts in turn, in lists that end once they have ``limit`` bytes."""
+    some, size = [], 0
+    for text in texts:
+        some.append(text)
+        size += len(text)
+        if size >= limit:
+            yield some
+            some, size = [], 0
+    if some:
+        yield some
+
+
+class Lattice(dict):
+    """Marginal log10 probabilities of words under unigram pieces, kept once they are known.
+
+    Many words go through the recursion together, one place at a time.  Pieces are found by
+    64-bit hashes, after a look into a small table that rules out most strings.
+    """
 
     def __init__(self, pieces: dict[bytes, float]):
-        self.pieces = pieces
-        self._longest: dict[bytes, int] = {}
-        for piece in pieces:
-            self._longest[piece[:1]] = max(self._longest.get(piece[:1], 1), len(piece))
-        self._known: dict[bytes, float] = {}
-
-    def word(self, word: bytes) -> float:
-        if word not in self._known:
-            if len(self._known) > REMEMBERED:
-                self._known = {}
-            self._known[word] = self._forward(b" " + word)
-        return self._known[word]
-
-    def _forward(self, text: bytes) -> float:
+        super().__init__()
+        names = list(pieces)
+        found = np.zeros(len(names), np.uint64)
+        sizes = np.array([len(name) for name in names])
+        for size in np.unique(sizes):
+            same = np.flatnonzero(sizes == size)
+            letters = np.frombuffer(b"".join([names[i] for i in same]), np.uint8).reshape(-1, size)
+            for column in letters.T:
+                found[same] = longer(found[same], column)
+        order = np.argsort(found)
+        self._hashes, self._scores = found[order], np.array(list(pieces.values()), float)[order]
+        self._longest = sizes.max()
+        self._able = np.zeros(1 << 22, bool)
+        self._able[found >> np.uint64(42)] = True
+
+    def __missing__(self, word: bytes) -> float:
+        self.learn([word])
+        return self[word]
+
+    def learn(self, words: Iterable[bytes]) -> None:
+        """Make sure that all ``words`` are known; others may be forgotten."""
+        words = set(words)
+        if len(self) > REMEMBERED:
+            self.clear()
+        new, size = [], 0
+        for word in words.difference(self):
+            new.append(word)
+            size += len(word) + 1
+            if size > AT_ONCE:
+                self.update(zip(new, self._forward(new), strict=True))
+                new, size = [], 0
+        if new:
+            self.update(zip(new, self._forward(new), strict=True))
+
+    def _spellings(self, data: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, size and score of each piece in ``data``; ``room`` is what its word has left."""
+        at, found, hits = np.arange(len(data)), np.zeros(len(data), np.uint64), []
+        for size in range(1, self._longest + 1):
+            fits = room[at] >= size
+            at, found = at[fits], found[fits]
+            if not len(at):
+                break
+            found = longer(found, data[at + size - 1])
+            able = np.flatnonzero(self._able[found >> np.uint64(42)])
+            place = np.minimum(np.searchsorted(self._hashes, found[able]), len(self._hashes) - 1)
+            same = self._hashes[place] == found[able]
+            hits.append((at[able[same]], np.full(same.sum(), size), self._scores[place[same]]))
+        return tuple(np.concatenate(x) for x in zip(*hits, strict=True))
+
+    def _forward(self, words: list[bytes]) -> list[float]:
         """Every single byte is a piece, so each place can be reached."""
-        total = [0.0] + [-math.inf] * len(text)
-        for start in range(len(text)):
-            here = total[start]
-            for end in range(start + 1, min(len(text), start + self._longest.get(text[start:start + 1], 1)) + 1):
-                score = self.pieces.get(text[start:end])
-                if score is not None:
-                    low, high = sorted((here + score, total[end]))
-                    total[end] = high + math.log1p(math.exp(low - high))
-        return total[-1] / LN10
+        data = np.frombuffer(b" " + b" ".join(words), np.uint8)
+        sizes = np.array([len(word) + 1 for word in words])
+        ends = np.cumsum(sizes)
+        start, size, score = self._spellings(data, np.repeat(ends, sizes) - np.arange(len(data)))
+        # A word of n bytes has n + 1 places.
+        which = np.repeat(np.arange(len(words)), sizes)[start]
+        start = start + which
+        stop = start + size
+        depth = stop - (ends - sizes + np.arange(len(words)))[which]
+        order = np.lexsort((stop, depth))
+        start, stop, score, depth = start[order], stop[order], score[order], depth[order]
+        total = np.zeros(len(data) + len(words))
+        borders = np.flatnonzero(np.diff(depth, prepend=0, append=depth[-1] + 1))
+        for low, high in zip(borders[:-1], borders[1:], strict=True):
+            ways = total[start[low:high]] + score[low:high]
+            first = np.flatnonzero(np.diff(stop[low:high], prepend=-1))
+            best = np.maximum.reduceat(ways, first)
+            shares = np.exp(ways - np.repeat(best, np.diff(first, append=len(ways))))
+            total[stop[low:high][first]] = best + np.log(np.add.reduceat(shares, first))
+        return (total[ends + np.arange(len(words))] / LN10).tolist()
+
+
+def longer(found: np.ndarray, byte: np.ndarray) -> np.ndarray:
+    """Hashes of strings that go on with one more byte."""
+    found = (found ^ (byte.astype(np.uint64) + np.uint64(1))) * np.uint64(0x9E3779B97F4A7C15)
+    return found ^ (found >> np.uint64(29))
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -138,12 +211,13 @@ def score_documents(docs: DataFrame, is_training: str, vocabulary: str, text: st
         lattice, known = Lattice(shared.value[0]), {w: math.log10(n + 1) for w, n in shared.value[1].items()}
         for batch in batches:
             found = []
-            for whole in batch["_text"].to_pylist():
-                words = words_of(whole)
-                scores = list(map(known.get, words))
-                rare = [w for w, s in zip(words, scores, strict=True) if s is None]
-                found.append((len(words) + 1, len(words) - len(rare), sum(s for s in scores if s is not None),
-                              sum(map(lattice.word, words)) + end_score / LN10, rare))
+            for texts in portions(batch["_text"].to_pylist()):
+                split = [words_of(text) for text in texts]
+                lattice.learn(chain.from_iterable(split))
+                for words in split:
+                    rare = [w for w in words if w not in known]
+                    found.append((len(words) + 1, len(words) - len(rare), sum(map(known.get, words, repeat(0.0))),
+                                  sum(map(lattice.__getitem__, words)) + end_score / LN10, rare))
             columns = [*zip(*found, strict=True)] or [()] * 5
             kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary())]
             yield pa.RecordBatch.from_arrays(

@@ -162,7 +162,7 @@ def test_largest_products(spark):
 def test_lattice_sums_all_segmentations():
     pieces = {b" ": 0.1, b"a": 0.2, b"b": 0.1, b"ab": 0.2, b" a": 0.3, b" ab": 0.1}
     expected = 0.1 * (0.2 * 0.1 + 0.2) + 0.3 * 0.1 + 0.1
-    found = lattice_model.Lattice({k: math.log(v) for k, v in pieces.items()}).word(b"ab")
+    found = lattice_model.Lattice({k: math.log(v) for k, v in pieces.items()})[b"ab"]
     assert math.isclose(10 ** found, expected)
 
 

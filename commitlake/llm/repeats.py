@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from commitlake.llm import tables
 from commitlake.session import stage_table
 
-LENGTH, INNER = 100, 50
+LENGTH, INNER = 100, 32
 SPANS = "array<struct<start:bigint,stop:bigint>>"
 
 
@@ -49,7 +49,7 @@ def anchors(inner: np.ndarray) -> np.ndarray:
 
 
 def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stretches of strings with one anchor; ``stop`` is the place after the last.
+    """Stretches of strings with one anchor; ``size`` is the number of strings.
 
     ``twice`` tells that the text may have a run's anchor at more than one place.
     """
@@ -62,9 +62,32 @@ def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 twice = ordered[1:][ordered[1:] == ordered[:-1]]
                 start = np.append(0, np.flatnonzero(found[1:] != found[:-1]) + 1)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(np.full(len(start), row)), pa.array(start), pa.array(np.append(start[1:], len(found))),
+                    pa.array(np.full(len(start), row)), pa.array(start.astype(np.int32)),
+                    pa.array(np.diff(start, append=len(found)).astype(np.int32)),
                     pa.array(found[start].view(np.int64)), pa.array(np.isin(found[start], twice))],
-                    ["row", "start", "stop", "anchor", "twice"])
+                    ["row", "start", "size", "anchor", "twice"])
+
+
+def met_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs, sorted by anchor, whose anchor occurs more than once.
+
+    Only the last run waits for the next batch, however many share an anchor.
+    """
+    waiting, last = None, None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        if waiting is not None:
+            batch = pa.Table.from_batches([waiting, batch]).combine_chunks().to_batches()[0]
+        anchor = batch["anchor"].to_numpy()
+        same = anchor[1:] == anchor[:-1]
+        again = np.append(anchor[0] == last, same) | np.append(same, False) | batch["twice"].to_numpy(zero_copy_only=False)
+        if len(anchor) > 1:
+            last = anchor[-2]
+        yield batch.slice(0, len(anchor) - 1).filter(pa.array(again[:-1])).select(["row", "start", "size", "anchor"])
+        waiting = batch.slice(len(anchor) - 1)
+    if waiting is not None and (waiting["anchor"][0].as_py() == last or waiting["twice"][0].as_py()):
+        yield waiting.select(["row", "start", "size", "anchor"])
 
 
 def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,7 +97,7 @@ def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([
                 pa.array([s["anchor"] for s in spans], pa.int64()), pa.array([key] * len(spans), pa.int64()),
                 pa.array([row] * len(spans), pa.int64()), pa.array([s["start"] for s in spans], pa.int64()),
-                pa.array([text[s["start"]:s["stop"] + LENGTH - 1] for s in spans], pa.binary())],
+                pa.array([text[s["start"]:s["start"] + s["size"] + LENGTH - 1] for s in spans], pa.binary())],
                 ["anchor", "key", "row", "start", "bytes"])
 
 
@@ -137,11 +160,11 @@ def drop_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     numbered = stage_table(docs.select(
         F.monotonically_increasing_id().alias("row"), F.col(key).cast("bigint").alias("key"),
         tables.whole_text(text).cast("binary").alias("text")), "repeat-texts")
-    found = stage_table(numbered.select("row", "text").mapInArrow(
-        runs, "row bigint, start bigint, stop bigint, anchor bigint, twice boolean"), "repeat-runs")
-    again = found.groupBy("anchor").agg(F.sum(F.when(F.col("twice"), 2).otherwise(1)).alias("_n")).filter("_n > 1")
-    open_runs = found.join(again, "anchor", "left_semi").groupBy("row").agg(
-        F.collect_list(F.struct("start", "stop", "anchor")).alias("runs"))
+    found = numbered.select("row", "text").mapInArrow(
+        runs, "row bigint, start int, size int, anchor bigint, twice boolean")
+    open_runs = (found.repartition("anchor").sortWithinPartitions("anchor")
+                 .mapInArrow(met_again, "row bigint, start int, size int, anchor bigint")
+                 .groupBy("row").agg(F.collect_list(F.struct("start", "size", "anchor")).alias("runs")))
     spans = (numbered.join(open_runs, "row")
              .mapInArrow(cut_out, "anchor bigint, key bigint, row bigint, start bigint, bytes binary")
              .repartition("anchor").sortWithinPartitions("anchor", "key", "row", "start")

@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -198,3 +199,13 @@ def test_classifier_on_unseen_rows(spark, docs):
     odd = quality.score(docs, model).collect()
     assert len(odd) == len(ROWS) and all(0 <= r.score <= 1 for r in odd)
     assert quality.score(docs, quality.fit(frame, labels.limit(0))).first().score == 0.5
+
+
+def test_runs_that_meet_again_across_batches():
+    rows = [(i, anchor, i == 9) for i, anchor in enumerate([1, 2, 2, 2, 3, 4, 4, 5, 6, 7])]
+    for size in (1, 2, 3, 10):
+        batches = [pa.RecordBatch.from_pylist([
+            {"row": i, "start": 0, "size": 1, "anchor": a, "twice": t} for i, a, t in rows[at:at + size]])
+            for at in range(0, len(rows), size)]
+        found = [i for batch in repeats.met_again(iter(batches)) for i in batch["row"].to_pylist()]
+        assert found == [1, 2, 3, 5, 6, 9]

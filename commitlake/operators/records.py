@@ -117,14 +117,26 @@ def chunk_offsets(log_lines: DataFrame, chunk_size: int = ordering.DEFAULT_CHUNK
             .select("log_id", "_chunk", "_before", "_leading"))
 
 
-def numbered_lines(log_lines: DataFrame, chunk_size: int = ordering.DEFAULT_CHUNK) -> DataFrame:
+def telling_lines(log_lines: DataFrame) -> DataFrame:
+    """The lines that hash, date, mentions and change counts can come from.
+
+    The tests on the raw line let some others through, which do no harm.
+    """
+    line = F.col("line")
+    return log_lines.filter(line.startswith("commit ") | line.startswith("Date: ")
+                            | line.contains("Author: ") | line.contains(" changed"))
+
+
+def numbered_lines(log_lines: DataFrame, chunk_size: int = ordering.DEFAULT_CHUNK,
+                   telling_only: bool = False) -> DataFrame:
     """Unique, classified lines with the ``seq`` of the record they belong to.
 
     Lines are clustered by (log_id, chunk) once; within a chunk a running
     count of record starts numbers them, and the small per-chunk offsets
-    shift the count to the position within the whole log.
+    shift the count to the position within the whole log.  With
+    ``telling_only``, message text and file lines stay out of the shuffle.
     """
-    base = unique_lines(log_lines, chunk_size)
+    base = unique_lines(telling_lines(log_lines) if telling_only else log_lines, chunk_size)
     starts = F.col("t").startswith("commit ").cast("int")
     in_chunk = (Window.partitionBy("log_id", "_chunk").orderBy("line_no")
                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -187,21 +199,28 @@ def record_text(log_lines: DataFrame, spans: DataFrame,
     """Raw text of selected records, read back from the raw lines.
 
     ``spans`` holds log_id, seq, first_line_no and last_line_no of the
-    records wanted (typically the few quarantined ones).  Each span is
-    expanded to the line chunks it covers and equi-joined to the lines on
-    (log_id, chunk), so only the selected records' lines are shuffled and a
-    line is only compared with the spans of its own chunk.
+    records wanted (typically the few quarantined ones).  Only chunks that
+    hold such records are shuffled.  There, each line takes the last span
+    that begins at or before it, so lines and spans are never paired.
     """
     chunk = F.floor(F.col("line_no") / F.lit(chunk_size))
-    wanted = spans.select(
-        "log_id", "seq", "first_line_no", "last_line_no",
-        F.explode(F.sequence(F.floor(F.col("first_line_no") / F.lit(chunk_size)),
-                             F.floor(F.col("last_line_no") / F.lit(chunk_size)))).alias("_chunk"))
+    starts = spans.withColumn("_chunk", F.explode(F.sequence(
+        F.floor(F.col("first_line_no") / F.lit(chunk_size)),
+        F.floor(F.col("last_line_no") / F.lit(chunk_size))))).select(
+            "log_id", "_chunk",
+            F.greatest(F.col("first_line_no"), F.col("_chunk") * chunk_size).alias("line_no"),
+            F.struct("seq", "last_line_no").alias("_span"))
     lines = (log_lines.filter(F.col("log_id").isNotNull() & F.col("line_no").isNotNull())
-                      .select("log_id", "line_no", "line", chunk.alias("_chunk")))
-    hits = (lines.join(wanted, ["log_id", "_chunk"])
-                 .filter(F.col("line_no").between(F.col("first_line_no"), F.col("last_line_no")))
-                 .select("log_id", "seq", "line_no", text.rstrip(F.col("line")).alias("t")))
+                      .select("log_id", "line_no", "line", chunk.alias("_chunk"),
+                              F.lit(True).alias("_is_line"))
+                      .join(starts.select("log_id", "_chunk").distinct(), ["log_id", "_chunk"],
+                            "left_semi"))
+    so_far = (Window.partitionBy("log_id", "_chunk").orderBy("line_no", F.col("_span").isNull())
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    hits = (lines.unionByName(starts, allowMissingColumns=True)
+                 .withColumn("_span", F.last("_span", ignorenulls=True).over(so_far))
+                 .filter(F.col("_is_line") & (F.col("line_no") <= F.col("_span.last_line_no")))
+                 .select("log_id", "_span.seq", "line_no", text.rstrip(F.col("line")).alias("t")))
     # Repeated rows are exact copies, so distinct (line_no, t) pairs drop them.
     return hits.groupBy("log_id", "seq").agg(F.array_join(F.transform(
         F.array_sort(F.array_distinct(F.collect_list(F.struct("line_no", "t")))),
@@ -290,6 +309,15 @@ def parse_commits(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("reason").isNull()).select(*PARSED_COLUMNS)
 
 
+def good_commits(log_lines: DataFrame, lose_last: bool = False) -> DataFrame:
+    """Good records as commit rows, from the lines that matter for them alone.
+
+    ``lose_last`` leaves out each log's last record.
+    """
+    parsed = _derive(summarise(numbered_lines(log_lines, telling_only=True), with_raw=False), False)
+    return parse_commits(drop_last_record(parsed) if lose_last else parsed)
+
+
 def log_quarantine(parsed: DataFrame) -> DataFrame:
     """Bad records with their raw text and one reason each."""
     return (parsed.filter(F.col("reason").isNotNull())

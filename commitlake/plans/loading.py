@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from commitlake.operators import identity, load, merge, roster
-from commitlake.session import new_work_dir
+from commitlake.session import new_work_dir, stage_table
 from commitlake.sources import tables
 from commitlake.sources.warehouse import WarehouseStore
 
@@ -224,8 +224,8 @@ def roster_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def roster_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Roster rows the loader cannot take, with a reason."""
-    return roster.roster_quarantine(_roster_rows(spark, base_dir))
+    """Roster rows the loader cannot take, with a reason, written to a table."""
+    return stage_table(roster.roster_quarantine(_roster_rows(spark, base_dir)), "roster-quarantine")
 
 
 def _roster_load(spark: SparkSession, base_dir: str):
@@ -240,11 +240,12 @@ def _company_names(companies: DataFrame) -> DataFrame:
 
 def roster_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """People after loading the roster onto the stored people."""
-    stored, _, _, res = _roster_load(spark, base_dir)
+    stored, rows, _, res = _roster_load(spark, base_dir)
     wh = tables.Warehouse(committers=res.people.drop("is_new"),
                           companies=res.companies.drop("is_new"),
                           repositories=stored.repositories, commits=stored.commits)
-    write_version(spark, wh, "roster-load")
+    store, label, _ = write_version(spark, wh, "roster-load")
+    roster.roster_quarantine(rows).write.parquet(f"{store.root}/quarantine/{label}/roster_rows")
     return (res.people.join(_company_names(res.companies), "company_id", "left")
                       .select("id", "name", "email", "company", "is_new"))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from commitlake.operators import extract, records
+from commitlake.session import stage_table
 from commitlake.sources import tables
 
 
@@ -49,12 +50,12 @@ def change_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def parse_commits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Good records as typed commit rows."""
-    return records.parse_commits(_parsed(spark, base_dir))
+    return records.good_commits(tables.read_log_lines(spark, base_dir))
 
 
 def log_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Records the loader cannot take, with raw text and a reason."""
-    return records.log_quarantine(_parsed(spark, base_dir))
+    """Records the loader cannot take, with raw text and a reason, written to a table."""
+    return stage_table(records.log_quarantine(_parsed(spark, base_dir)), "log-quarantine")
 
 
 def log_file_audit(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -65,15 +66,15 @@ def log_file_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def repo_velocity_from_logs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Yearly change totals per repository straight from the raw logs."""
-    return extract.velocity_from_commits(records.parse_commits(_parsed(spark, base_dir)))
+    return extract.velocity_from_commits(records.good_commits(tables.read_log_lines(spark, base_dir)))
 
 
 def repo_velocity_from_logs_compat(spark: SparkSession, base_dir: str) -> DataFrame:
     """As :func:`repo_velocity_from_logs`, losing each log's last record."""
-    parsed = records.drop_last_record(_parsed(spark, base_dir))
-    return extract.velocity_from_commits(records.parse_commits(parsed))
+    return extract.velocity_from_commits(records.good_commits(
+        tables.read_log_lines(spark, base_dir), lose_last=True))
 
 
 def late_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per repository, how long commits wait between authoring and delivery."""
-    return extract.delivery_delays(records.parse_commits(_parsed(spark, base_dir)))
+    return extract.delivery_delays(records.good_commits(tables.read_log_lines(spark, base_dir)))

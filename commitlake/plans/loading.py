@@ -103,7 +103,8 @@ def company_dim(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def repository_dim(spark: SparkSession, base_dir: str) -> DataFrame:
     """Repositories after a refresh."""
-    return refresh(spark, base_dir, with_roster=False).repositories
+    good = _parsed(spark, base_dir).filter(F.col("reason").isNull())
+    return merge.repository_dim(good, tables.read_table(spark, base_dir, "repositories"))
 
 
 def commit_fact(spark: SparkSession, base_dir: str) -> DataFrame:

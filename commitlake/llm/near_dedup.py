@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from commitlake.llm import tables
@@ -27,8 +27,9 @@ WORDS, PERCENT = 5, 80
 BANDS, WIDTH = 45, 6
 BUCKETS = BANDS * WIDTH
 MANTISSA_BITS = 10
-# Sketches may understate a similarity by so much, over eight standard deviations.
-SLACK = 0.2
+# Sketches may understate a similarity by so much, over five standard deviations.  That
+# loses a pair less often than the bands do.
+SLACK = 0.13
 REMEMBERED = 300_000
 MULTIPLIERS = np.random.default_rng(7).integers(1 << 62, 1 << 63, BUCKETS, np.uint64) * 2 + 1
 
@@ -148,19 +149,23 @@ def near_copies(numbered: DataFrame, words: int = WORDS, percent: int = PERCENT)
     Texts without words, missing ones included, are linked with nothing.
 
     Equal sets shrink to one row first.  In each bucket of a band, every member is then
-    compared with one hub, and links join members into components.  That is repeated with
-    other hubs while it leaves many pairs open; in the end all pairs of members that are
-    still in different components are compared, so no link is lost and large groups of
-    copies never expand into all pairs.
+    compared with one hub, at first the member that shares its buckets with most others,
+    and links join members into components.  That is repeated with other hubs while it
+    closes many of the open pairs.  In the end all pairs of members that are still in
+    different components are compared, so no pair in a bucket is left out, and a linked
+    group does not expand into all pairs.
     """
     known = stage_table(sketches(numbered, words), "sketches")
     sets = known.filter("n_shingles > 0")
     classes = stage_table(sets.groupBy("digest").agg(F.min("row").alias("_first")), "classes")
     firsts = sets.join(classes.select(F.col("_first").alias("row")), "row", "left_semi")
     places = firsts.select("row", "n_shingles", F.posexplode("bands").alias("band", "key"))
-    shared = places.groupBy("band", "key").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").drop("_n")
-    members = stage_table(places.join(shared, ["band", "key"]).withColumn("component", F.col("row")), "members")
+    shared = places.groupBy("band", "key").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
+    members = stage_table(places.join(shared, ["band", "key"]).select(
+        "band", "key", "row", "n_shingles", F.sum("_n").over(Window.partitionBy("row")).alias("company"),
+        F.col("row").alias("component")), "members")
 
+    n_members = members.count()
     links = None
     open_pairs = None
     turn = 0
@@ -172,20 +177,20 @@ def near_copies(numbered: DataFrame, words: int = WORDS, percent: int = PERCENT)
         if not left:
             break
         open_pairs = left
-        last = turn > 0 and (left <= members.count() or left > before * 0.9)
+        last = turn > 0 and (left <= n_members or turn > 1 and left > before * 0.9)
         ours = members.select("band", "key", F.col("row").alias("a"), F.col("component").alias("_of_a"),
-                              F.col("n_shingles").alias("_size_a"))
+                              F.col("n_shingles").alias("_size_a"), F.struct("company", "row").alias("_rank"))
         if not last:
-            order = F.xxhash64("a", F.lit(turn)) if turn else F.col("a")
-            ours = ours.groupBy("band", "key").agg(F.min_by(F.struct("a", "_of_a", "_size_a"), order).alias("_hub")).select(
-                "band", "key", "_hub.*")
+            order = F.xxhash64("a", F.lit(turn)) if turn else F.col("_rank")
+            hub = F.max_by(F.struct("a", "_of_a", "_size_a", "_rank"), order).alias("_hub")
+            ours = ours.groupBy("band", "key").agg(hub).select("band", "key", "_hub.*")
         # The sizes alone rule out most pairs of unrelated texts.
         pairs = ours.join(members, ["band", "key"]).filter(
             (F.col("_of_a") < F.col("component") if last else F.col("_of_a") != F.col("component"))
             & (F.least("_size_a", "n_shingles") * 100 >= F.greatest("_size_a", "n_shingles") * percent))
-        if not last:  # two of its hubs are enough for a member in each turn
-            pairs = pairs.groupBy("row").agg(F.array(F.min("a"), F.max("a")).alias("_hubs")).select(
-                "row", F.explode("_hubs").alias("a"))
+        if not turn:  # two of its hubs are enough for a member while all are apart
+            pairs = pairs.groupBy("row").agg(F.array(F.min("_rank"), F.max("_rank")).alias("_hubs")).select(
+                "row", F.explode("_hubs.row").alias("a"))
         pairs = pairs.select(F.least("a", "row").alias("a"), F.greatest("a", "row").alias("b")).distinct()
         found = stage_table(linked(pairs, known, numbered, words, percent), "near-links")
         links = found if links is None else links.union(found)

@@ -1,9 +1,10 @@
 """Document likelihood over all segmentations into subwords.
 
 The pieces are those of an existing vocabulary.  Their unigram probabilities come from
-the words of the training texts.  A word's probability is the sum over all ways to spell
-it with these pieces and with common words, computed by a forward recursion in log space; a document's is the
-product over its words and a final end token.
+the words of the training texts.  A word's probability mixes its share of the training
+words with the sum over all ways to spell it with these pieces, computed by a forward
+recursion in log space; a document's is the product over its words and a final end token.
+Every distinct word is scored once, and documents look their words up.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import chain, repeat
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +23,12 @@ from commitlake.llm import tables
 from commitlake.llm.encoding import codec, vocabulary_file
 from commitlake.session import stage_table
 
-# The most frequent training words are known to every task; counts of others are joined.
+# The most frequent words are known to every task; others are joined.  Results do not depend on it.
 COMMON = 100_000
 REMEMBERED = 400_000
 # Bytes of new words that go through the recursion together.
 AT_ONCE = 1 << 18
-# Share of probability that goes to common words as single pieces.
+# Share of probability that goes to training words as a whole.
 WHOLE_WORDS = 0.7
 LN10 = math.log(10)
 
@@ -37,19 +38,6 @@ def words_of(text: bytes) -> list[bytes]:
     return text.lower().split()
 
 
-def portions(texts: list[bytes], limit: int = 1 << 22) -> Iterator[list[bytes]]:
-    """All texts in turn, in lists that end once they have ``limit`` bytes."""
-    some, size = [], 0
-    for text in texts:
-        some.append(text)
-        size += len(text)
-        if size >= limit:
-            yield some
-            some, size = [], 0
-    if some:
-        yield some
-
-
 class Lattice(dict):
     """Marginal log10 probabilities of words under unigram pieces, kept once they are known.
 
@@ -138,17 +126,21 @@ def longer(found: np.ndarray, byte: np.ndarray) -> np.ndarray:
 
 
 def count_words(texts: DataFrame) -> DataFrame:
-    """``word`` and ``n`` over all texts."""
+    """Each ``word`` of the texts, how often it is ``seen``, and ``n``, how often in training texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: Counter[bytes] = Counter()
-            for text in batch["_text"].to_pylist():
-                found.update(words_of(text))
-            yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.binary()), pa.array(
-                list(found.values()), pa.int64())], ["word", "n"])
+            found: tuple[Counter[bytes], Counter[bytes]] = Counter(), Counter()
+            for text, trains in zip(batch["_text"].to_pylist(), batch["_trains"].to_pylist(), strict=True):
+                found[trains].update(words_of(text))
+            for trains, words in enumerate(found):
+                n = pa.array(list(words.values()), pa.int64())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(list(words), pa.binary()), n, n if trains else pa.array([0] * len(n), pa.int64())],
+                    ["word", "seen", "n"])
 
-    return texts.select("_text").mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    return (texts.select("_text", "_trains").mapInArrow(count, "word binary, seen bigint, n bigint")
+                 .groupBy("word").agg(F.sum("seen").alias("seen"), F.sum("n").alias("n")))
 
 
 def piece_scores(counts: DataFrame, vocabulary: str, ends: int) -> tuple[dict[bytes, float], float]:
@@ -184,6 +176,25 @@ def piece_scores(counts: DataFrame, vocabulary: str, ends: int) -> tuple[dict[by
     return pieces, math.log((ends + 1) / (total.sum() + ends + 1))
 
 
+def score_words(counts: DataFrame, pieces: dict[bytes, float], total: int) -> DataFrame:
+    """Add ``score``, the log10 probability of each word, to ``counts``; ``total`` is that of all training tokens."""
+    shared = counts.sparkSession.sparkContext.broadcast(pieces)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lattice = Lattice(shared.value)
+        for batch in batches:
+            words = batch["word"].to_pylist()
+            lattice.learn(words)
+            spelled = np.array([lattice[word] for word in words], float) * LN10 + math.log(1 - WHOLE_WORDS)
+            whole = np.full(len(words), -np.inf)
+            n = batch["n"].to_numpy()
+            whole[n > 0] = np.log(WHOLE_WORDS * n[n > 0] / total)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(np.logaddexp(whole, spelled) / LN10)], [*batch.schema.names, "score"])
+
+    return counts.mapInArrow(score, "word binary, seen bigint, n bigint, score double")
+
+
 def score_documents(docs: DataFrame, is_training: str, vocabulary: str, text: str = "text") -> DataFrame:
     """Add ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score`` to each row.
 
@@ -192,51 +203,53 @@ def score_documents(docs: DataFrame, is_training: str, vocabulary: str, text: st
     ``score`` is that under the lattice.  A missing text is an empty one and has its end only.
     """
     spark = docs.sparkSession
-    rows = docs.withColumn("_text", tables.whole_text(text).cast("binary"))
-    training = rows.filter(is_training)
-    counts = stage_table(count_words(training), "word-counts")
-    ends = training.count()
-    total, distinct = counts.agg(F.sum("n"), F.count("n")).first()
+    rows = docs.withColumn("_text", tables.whole_text(text).cast("binary")).withColumn(
+        "_trains", F.coalesce(F.expr(is_training), F.lit(False)))
+    counts = stage_table(count_words(rows), "word-counts")
+    training = counts.filter("n > 0")
+    ends = rows.filter("_trains").count()
+    total, distinct = training.agg(F.sum("n"), F.count("n")).first()
     total, distinct = (total or 0) + ends, distinct + (ends > 0)
-    pieces, end_score = piece_scores(counts, vocabulary, ends)
-    pieces = {piece: score + math.log(1 - WHOLE_WORDS) for piece, score in pieces.items()}
-    common = {bytes(r[0]): r[1] for r in counts.orderBy(F.desc("n"), "word").limit(COMMON).collect()}
-    for word, n in common.items():  # whole words are pieces, too
-        pieces[b" " + word] = math.log(WHOLE_WORDS * n / total + math.exp(pieces.get(b" " + word, -math.inf)))
-    shared = spark.sparkContext.broadcast((pieces, common))
+    pieces, end_score = piece_scores(training, vocabulary, ends)
+    scored = stage_table(score_words(counts, pieces, total), "word-scores")
+    shared = spark.sparkContext.broadcast([
+        (bytes(r.word), r.n, r.score) for r in scored.orderBy(F.desc("seen"), "word").limit(COMMON).collect()])
     scale = math.log10(total + distinct + 1)
     kept = [c for c in docs.columns if c != text]
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice, known = Lattice(shared.value[0]), {w: math.log10(n + 1) for w, n in shared.value[1].items()}
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place = {word: i for i, (word, _, _) in enumerate(shared.value)}
+        # The last row stands for words that are not here.
+        n, scores = (np.array([*(r[i] for r in shared.value), 0], float) for i in (1, 2))
+        known, base = n > 0, np.log10(n + 1)
         for batch in batches:
             found = []
-            for texts in portions(batch["_text"].to_pylist()):
-                split = [words_of(text) for text in texts]
-                lattice.learn(chain.from_iterable(split))
-                for words in split:
-                    rare = [w for w in words if w not in known]
-                    found.append((len(words) + 1, len(words) - len(rare), sum(map(known.get, words, repeat(0.0))),
-                                  sum(map(lattice.__getitem__, words)) + end_score / LN10, rare))
+            for content in batch["_text"].to_pylist():
+                words = words_of(content)
+                at = np.fromiter(map(place.get, words, repeat(-1)), np.int64, len(words))
+                found.append((len(words) + 1, int(known[at].sum()), float(base[at].sum()), float(scores[at].sum()),
+                              [words[i] for i in np.flatnonzero(at < 0)]))
             columns = [*zip(*found, strict=True)] or [()] * 5
             kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary())]
             yield pa.RecordBatch.from_arrays(
                 [*[batch[c] for c in kept], *[pa.array(c, k) for c, k in zip(columns, kinds, strict=True)]],
-                [*kept, "n_tokens", "_common", "_base", "score", "_rare"])
+                [*kept, "n_tokens", "_common", "_base", "_score", "_rare"])
 
     schema = docs.select(*kept, F.lit(0).cast("bigint").alias("n_tokens"), F.lit(0).cast("bigint").alias("_common"),
-                         F.lit(0.0).alias("_base"), F.lit(0.0).alias("score"),
+                         F.lit(0.0).alias("_base"), F.lit(0.0).alias("_score"),
                          F.lit(None).cast("array<binary>").alias("_rare")).schema
-    first = stage_table(rows.select(*kept, "_text").mapInArrow(score, schema).withColumn(
+    first = stage_table(rows.select(*kept, "_text").mapInArrow(look_up, schema).withColumn(
         "_row", F.monotonically_increasing_id()), "lattice-scores")
-    rare = (first.select("_row", F.explode("_rare").alias("word")).join(counts, "word")
-                 .groupBy("_row").agg(F.count("n").alias("_more"), F.sum(F.log10(F.col("n") + 1)).alias("_more_base")))
+    rare = (first.select("_row", F.explode("_rare").alias("word")).join(scored, "word")
+                 .groupBy("_row").agg(F.count_if(F.col("n") > 0).alias("_more"), F.sum("score").alias("_more_score"),
+                                      F.sum(F.log10(F.col("n") + 1)).alias("_more_base")))
     end_known = int(ends > 0)
     return first.join(rare, "_row", "left").select(
         *kept, "n_tokens", (F.col("_common") + F.coalesce("_more", F.lit(0)) + end_known).alias("n_known"),
         F.lit(total).cast("bigint").alias("train_tokens"),
         (F.col("_base") + F.coalesce("_more_base", F.lit(0.0)) + math.log10(ends + 1)
-         - F.col("n_tokens") * scale).alias("base_score"), "score")
+         - F.col("n_tokens") * scale).alias("base_score"),
+        (F.col("_score") + F.coalesce("_more_score", F.lit(0.0)) + end_score / LN10).alias("score"))
 
 
 def document_likelihood(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -174,6 +174,16 @@ def test_likelihood_of_odd_rows(docs, empty):
     assert lattice_model.score_documents(empty, "true", encoding.vocabulary_file()).count() == 0
 
 
+def test_likelihood_uses_every_training_word(docs, monkeypatch):
+    """However few words are looked up without a join."""
+    found = []
+    for common in (100_000, 3):
+        monkeypatch.setattr(lattice_model, "COMMON", common)
+        rows = lattice_model.score_documents(docs, "coalesce(doc_id, 0) % 2 = 0", encoding.vocabulary_file()).collect()
+        found.append(sorted((r.doc_id or -1, r.n_tokens, r.n_known, r.base_score, r.score) for r in rows))
+    assert np.allclose(*found)
+
+
 def test_repeated_passages(docs, empty):
     rows = [r for r in ROWS if r[0] is not None][:-1]
     found = {r.doc_id: r for r in repeats.drop_repeats(docs.filter("doc_id is not null").dropDuplicates(["doc_id"])).collect()}

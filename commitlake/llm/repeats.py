@@ -4,12 +4,14 @@ Every string of ``LENGTH`` bytes has an anchor: the smallest hash of the shorter
 inside it.  Equal strings have equal anchors, and neighbouring strings mostly share
 theirs, so a text is a short list of runs.  Only runs whose anchor occurs again are
 looked at closely: they meet by anchor, in the order of the corpus, and a string that
-was seen before is marked.
+was seen before is marked.  Where an anchor has very many strings, each string is
+compared with its first place in the corpus instead, so that no task keeps them all.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,8 @@ from commitlake.llm import tables
 from commitlake.session import stage_table
 
 LENGTH, INNER = 100, 32
+# Strings that one anchor may have for one task to keep them in memory.
+OFTEN = 1 << 18
 SPANS = "array<struct<start:bigint,stop:bigint>>"
 
 
@@ -68,26 +72,32 @@ def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     ["row", "start", "size", "anchor", "twice"])
 
 
-def met_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def met_again(batches: Iterator[pa.RecordBatch], most: int = OFTEN) -> Iterator[pa.RecordBatch]:
     """Runs, sorted by anchor, whose anchor occurs more than once.
 
-    Only the last run waits for the next batch, however many share an anchor.
+    ``often`` tells that the anchor has more than ``most`` strings.  Only the last anchor's
+    runs wait for the next batch, and only until they have so many.
     """
-    waiting, last = None, None
+    names = ["row", "start", "size", "anchor"]
+    waiting, frequent = None, None
     for batch in batches:
         if not batch.num_rows:
             continue
         if waiting is not None:
             batch = pa.Table.from_batches([waiting, batch]).combine_chunks().to_batches()[0]
         anchor = batch["anchor"].to_numpy()
-        same = anchor[1:] == anchor[:-1]
-        again = np.append(anchor[0] == last, same) | np.append(same, False) | batch["twice"].to_numpy(zero_copy_only=False)
-        if len(anchor) > 1:
-            last = anchor[-2]
-        yield batch.slice(0, len(anchor) - 1).filter(pa.array(again[:-1])).select(["row", "start", "size", "anchor"])
-        waiting = batch.slice(len(anchor) - 1)
-    if waiting is not None and (waiting["anchor"][0].as_py() == last or waiting["twice"][0].as_py()):
-        yield waiting.select(["row", "start", "size", "anchor"])
+        first = np.append(0, np.flatnonzero(anchor[1:] != anchor[:-1]) + 1)
+        n = np.diff(first, append=len(anchor))
+        often = np.add.reduceat(batch["size"].to_numpy().astype(np.int64), first) > most
+        often[0] |= anchor[0] == frequent
+        again = often | (n > 1) | np.logical_or.reduceat(batch["twice"].to_numpy(zero_copy_only=False), first)
+        frequent = anchor[-1] if often[-1] else None
+        end = len(anchor) if often[-1] else first[-1]
+        waiting = None if often[-1] else batch.slice(end)
+        yield (batch.select(names).append_column("often", pa.array(np.repeat(often, n)))
+               .slice(0, end).filter(pa.array(np.repeat(again, n)[:end])))
+    if waiting is not None and (waiting.num_rows > 1 or waiting["twice"][0].as_py()):
+        yield waiting.select(names).append_column("often", pa.array([False] * waiting.num_rows))
 
 
 def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,10 +105,11 @@ def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for key, row, text, spans in zip(*(batch[c].to_pylist() for c in ("key", "row", "text", "runs")), strict=True):
             yield pa.RecordBatch.from_arrays([
-                pa.array([s["anchor"] for s in spans], pa.int64()), pa.array([key] * len(spans), pa.int64()),
+                pa.array([s["anchor"] for s in spans], pa.int64()), pa.array([s["often"] for s in spans], pa.bool_()),
+                pa.array([key] * len(spans), pa.int64()),
                 pa.array([row] * len(spans), pa.int64()), pa.array([s["start"] for s in spans], pa.int64()),
                 pa.array([text[s["start"]:s["start"] + s["size"] + LENGTH - 1] for s in spans], pa.binary())],
-                ["anchor", "key", "row", "start", "bytes"])
+                ["anchor", "often", "key", "row", "start", "bytes"])
 
 
 def seen_before(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,6 +139,41 @@ def seen_before(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["row", "start", "stop"])
 
 
+def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hash and first place of each different string of a run."""
+    for batch in batches:
+        for anchor, key, row, start, piece in zip(
+                *(batch[c].to_pylist() for c in ("anchor", "key", "row", "start", "bytes")), strict=True):
+            found, at = np.unique(string_hashes(np.frombuffer(piece, np.uint8), LENGTH), return_index=True)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.full(len(at), anchor)), pa.array(found.view(np.int64)), pa.array([key] * len(at), pa.int64()),
+                pa.array(np.full(len(at), row)), pa.array(start + at)], ["anchor", "string", "key", "row", "start"])
+
+
+def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Spans of overlapping or adjacent strings, sorted by row and start."""
+    for batch in batches:
+        if batch.num_rows:
+            row, start = batch["row"].to_numpy(), batch["start"].to_numpy()
+            border = np.flatnonzero((np.diff(row) != 0) | (np.diff(start) > LENGTH))
+            first, last = np.append(0, border + 1), np.append(border, len(row) - 1)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(row[first]), pa.array(start[first]), pa.array(start[last] + LENGTH)], ["row", "start", "stop"])
+
+
+def repeats_of_frequent(pieces: DataFrame) -> DataFrame:
+    """Spans of ``pieces`` that occur earlier, found without bringing an anchor's runs together."""
+    spans = "row bigint, start bigint, stop bigint"
+    # Within a run, its own beginning is enough; the join splits strings that stand in many texts.
+    own = pieces.withColumn("anchor", F.monotonically_increasing_id()).mapInArrow(seen_before, spans)
+    found = pieces.mapInArrow(strings, "anchor bigint, string bigint, key bigint, row bigint, start bigint")
+    first = stage_table(found.groupBy("anchor", "string").agg(
+        F.min(F.struct("key", "row", "start")).alias("first"), F.count("row").alias("n")).filter("n > 1")
+        .select("anchor", "string", F.col("first.row").alias("_row"), F.col("first.start").alias("_start")), "repeat-strings")
+    later = found.join(first, ["anchor", "string"]).filter("row != _row or start != _start").select("row", "start")
+    return own.union(later.repartition("row").sortWithinPartitions("row", "start").mapInArrow(joined, spans))
+
+
 def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join overlapping or adjacent spans and leave their bytes out."""
     for batch in batches:
@@ -163,12 +209,13 @@ def drop_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     found = numbered.select("row", "text").mapInArrow(
         runs, "row bigint, start int, size int, anchor bigint, twice boolean")
     open_runs = (found.repartition("anchor").sortWithinPartitions("anchor")
-                 .mapInArrow(met_again, "row bigint, start int, size int, anchor bigint")
-                 .groupBy("row").agg(F.collect_list(F.struct("start", "size", "anchor")).alias("runs")))
-    spans = (numbered.join(open_runs, "row")
-             .mapInArrow(cut_out, "anchor bigint, key bigint, row bigint, start bigint, bytes binary")
-             .repartition("anchor").sortWithinPartitions("anchor", "key", "row", "start")
+                 .mapInArrow(partial(met_again, most=OFTEN), "row bigint, start int, size int, anchor bigint, often boolean")
+                 .groupBy("row").agg(F.collect_list(F.struct("start", "size", "anchor", "often")).alias("runs")))
+    pieces = stage_table(numbered.join(open_runs, "row").mapInArrow(
+        cut_out, "anchor bigint, often boolean, key bigint, row bigint, start bigint, bytes binary"), "repeat-pieces")
+    spans = (pieces.filter("not often").repartition("anchor").sortWithinPartitions("anchor", "key", "row", "start")
              .mapInArrow(seen_before, "row bigint, start bigint, stop bigint")
+             .union(repeats_of_frequent(pieces.filter("often")))
              .groupBy("row").agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
     return numbered.join(stage_table(spans, "repeat-spans"), "row", "left").select("key", "text", "spans").mapInArrow(
         remove, f"key bigint, n_bytes bigint, spans {SPANS}, kept binary").withColumnRenamed("key", key)

@@ -199,6 +199,12 @@ def test_repeated_passages(docs, empty):
     assert repeats.drop_repeats(empty).count() == 0
 
 
+def test_repeats_do_not_depend_on_how_often_an_anchor_occurs(docs, monkeypatch):
+    expected = sorted(repeats.drop_repeats(docs).collect(), key=str)
+    monkeypatch.setattr(repeats, "OFTEN", 1)
+    assert sorted(repeats.drop_repeats(docs).collect(), key=str) == expected
+
+
 def test_classifier_on_unseen_rows(spark, docs):
     rows = [(i, text_of(i, 50) if i % 3 else " | ".join(text_of(i, 50).split())) for i in range(600)]
     frame = spark.createDataFrame(rows, "doc_id bigint, text string")
@@ -219,3 +225,6 @@ def test_runs_that_meet_again_across_batches():
             for at in range(0, len(rows), size)]
         found = [i for batch in repeats.met_again(iter(batches)) for i in batch["row"].to_pylist()]
         assert found == [1, 2, 3, 5, 6, 9]
+        found = {i: o for batch in repeats.met_again(iter(batches), 2)
+                 for i, o in zip(batch["row"].to_pylist(), batch["often"].to_pylist(), strict=True)}
+        assert found == {1: True, 2: True, 3: True, 5: False, 6: False, 9: False}

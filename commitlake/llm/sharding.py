@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from commitlake.llm import tables
-from commitlake.session import stage_table
+from commitlake.session import new_work_dir, stage_table
 
 SHARD_BYTES = 64 << 20
 BITS = 62
 
 
-def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key``, ``n_bytes`` and the ``shard`` of every row of ``docs``.
+def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES, key: str = "doc_id", text: str = "text",
+                  more: tuple[str, ...] = ()) -> DataFrame:
+    """``key``, ``n_bytes``, the ``shard`` and the columns ``more`` of every row of ``docs``.
 
     A shard is named by its hash prefix as ``depth-prefix-part`` and holds at most
     ``limit`` bytes.  A longer text has a shard of its own.  Rows of one key, or rows
@@ -28,7 +29,7 @@ def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES, key: str = "doc_id"
     """
     rows = stage_table(docs.select(
         F.col(key).alias("_key"), F.octet_length(tables.whole_text(text)).cast("bigint").alias("n_bytes"),
-        F.shiftrightunsigned(F.xxhash64(key), 64 - BITS).alias("_cell")), "shard-rows")
+        F.shiftrightunsigned(F.xxhash64(key), 64 - BITS).alias("_cell"), *more), "shard-rows")
     cells = stage_table(rows.groupBy("_cell").agg(
         F.sum("n_bytes").alias("_bytes"), F.max("n_bytes").alias("_largest")), "shard-cells")
     crowded = F.col("_bytes") > limit
@@ -53,9 +54,25 @@ def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES, key: str = "doc_id"
         F.col("_largest") * 2 > limit, F.row_number().over(in_cell) - 1).otherwise(F.floor(before / step)).cast("int"))
     whole = placed.filter(~crowded).withColumn("_part", F.lit(0))
     return whole.unionByName(parts.drop("limit")).select(
-        F.col("_key").alias(key), "n_bytes", F.concat_ws("-", "_depth", "_prefix", "_part").alias("shard"))
+        F.col("_key").alias(key), "n_bytes", F.concat_ws("-", "_depth", "_prefix", "_part").alias("shard"), *more)
+
+
+def write_shards(docs: DataFrame, limit: int = SHARD_BYTES, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Write whole rows to one file for each shard, and return them as read from there, with their ``shard``.
+
+    The files lie in folders ``shard=<name>`` of a new folder below the shared one.
+    """
+    spark, kept = docs.sparkSession, [c for c in docs.columns if c != "shard"]
+    numbered = stage_table(docs.select(*kept, F.monotonically_increasing_id().alias("_row")), "numbered-documents")
+    shards = assign_shards(numbered, limit, key, text, ("_row",)).select("_row", "shard")
+    rows = numbered.join(shards, "_row").select(*kept, "shard")
+    path = new_work_dir(spark, "shards")
+    (rows.repartition("shard").write.option("compression", "zstd").option("maxRecordsPerFile", 0)
+         .partitionBy("shard").parquet(path))
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The shard of every document."""
-    return assign_shards(tables.documents(spark, base_dir))
+    """The shard in which every document was written."""
+    written = write_shards(tables.read(spark, base_dir, "documents"))
+    return written.select("doc_id", F.octet_length(tables.whole_text("text")).cast("bigint").alias("n_bytes"), "shard")

@@ -143,6 +143,16 @@ def test_shards_keep_their_limit(docs, empty):
     assert sharding.assign_shards(empty).count() == 0
 
 
+def test_shards_hold_whole_rows_in_one_file_each(docs, empty):
+    written = sharding.write_shards(docs, 2000)
+    assert sorted(written.select(docs.columns).collect(), key=str) == sorted(docs.collect(), key=str)
+    files = written.select("shard", F.input_file_name().alias("file")).distinct().collect()
+    assert len(files) == len({r.shard for r in files}) == len({r.file for r in files}) > 1
+    expected = sharding.assign_shards(docs, 2000).groupBy("shard").count().collect()
+    assert len(expected) == len(files)
+    assert sharding.write_shards(empty).count() == 0
+
+
 def test_largest_products(spark):
     rng = np.random.default_rng(3)
     vectors = np.floor(rng.normal(0, 60, (400, 12)))

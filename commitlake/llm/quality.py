@@ -27,6 +27,8 @@ TRAINING_ROWS = 8000
 # Most frequent terms with a learned vector; others have their index vector.
 TERMS = 20_000
 REMEMBERED = 200_000
+# Longer words count as several, so that text without spaces is seen whole.
+LONGEST = 60
 THRESHOLD = 0.3
 AGAIN, EDGE = "<again>", "<edge>"
 RUNS = re.compile(r"([^\W\d_])[^\W\d_]+|(\d)\d+|([^\w\s])\3{3,}")
@@ -38,7 +40,7 @@ def term(word: str) -> str:
         return word
     letters = "".join(c for c in word if c.isalpha())
     case = "A" if letters.isupper() else "Aa" if letters[:1].isupper() else "a"
-    return RUNS.sub(lambda m: case if m[1] else "9" if m[2] else m[3] * 3, word[:60])
+    return RUNS.sub(lambda m: case if m[1] else "9" if m[2] else m[3] * 3, word)
 
 
 def index_vector(name: str) -> np.ndarray:
@@ -68,6 +70,8 @@ class WordVectors:
     def places(self, text: str) -> np.ndarray:
         """Rows of the terms of a text; a word that repeats the one before is a term of its own."""
         words = text.split()
+        if max(map(len, words), default=0) > LONGEST:
+            words = [word[at:at + LONGEST] for word in words for at in range(0, len(word), LONGEST)]
         if len(self.words) > REMEMBERED:
             self.words, self.rows = {}, {}
         again, known = self.row(AGAIN), self.words

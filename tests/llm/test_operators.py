@@ -227,6 +227,13 @@ def test_classifier_on_unseen_rows(spark, docs):
     assert quality.score(docs, quality.fit(frame, labels.limit(0))).first().score == 0.5
 
 
+def test_classifier_sees_all_of_a_long_word():
+    words = quality.WordVectors({})
+    pieces = ["abc1" * 15, "漢字?!" * 15, "X-9" * 20, "end"]
+    assert np.allclose(words.document("".join(pieces)), words.document(" ".join(pieces)))
+    assert not np.allclose(words.document("".join(pieces)), words.document(pieces[0]))
+
+
 def test_runs_that_meet_again_across_batches():
     rows = [(i, anchor, i == 9) for i, anchor in enumerate([1, 2, 2, 2, 3, 4, 4, 5, 6, 7])]
     for size in (1, 2, 3, 10):

@@ -71,7 +71,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, total: float = TOTA
     ``docs`` has ``doc_id``, ``source``, ``size`` (words), ``quality`` (a weight above 0)
     and ``content`` (a hash of the text).  Returns all its rows with ``source_size``,
     ``target``, ``copies`` and ``taken`` (``copies`` times ``size``): whole passes over the source,
-    and one more copy while the source's target has room for it.  Keys depend on
+    and one more copy while the source's target has room for it, or for more than half of it.  Keys depend on
     the seed, the id and the content alone, so reruns agree; rows that
     repeat share a key and are taken one after the other.
     """
@@ -91,10 +91,12 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, total: float = TOTA
     in_slice = Window.partitionBy("source", "_slice").orderBy("_key", "doc_id", "content")
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     room = F.col("target") - F.col("_passes") * F.col("source_size")
+    # The document that crosses the target is taken if that brings the total closer to it.
+    fits = (F.col("_end") <= room) | (2 * F.col("_end") - F.col("size") < 2 * room)
     return (placed.withColumn("_end", F.col("_before") + F.sum("size").over(
                       in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
                   .withColumn("_passes", passes)
-                  .withColumn("copies", (F.col("_passes") + F.when(F.col("_end") <= room, 1).otherwise(0)).cast("int"))
+                  .withColumn("copies", (F.col("_passes") + F.when(fits, 1).otherwise(0)).cast("int"))
                   .withColumn("taken", F.col("size") * F.col("copies"))
                   .select(*docs.columns, "source_size", "target", "copies", "taken"))
 

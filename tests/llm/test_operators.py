@@ -133,6 +133,13 @@ def test_mix_meets_targets(spark, empty):
     assert mixing.mix(mixing.measured(empty)).count() == 0
 
 
+def test_mix_takes_a_long_document_if_that_is_closer(spark):
+    rows = [(i, f"s{i % 12}", 1000, 1.0, i) for i in range(360)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, source string, size bigint, quality double, content bigint")
+    totals = mixing.mix(docs).groupBy("source", "target").agg(F.sum("taken").alias("taken")).collect()
+    assert len(totals) == 12 and all(abs(r.taken - r.target) <= 500 for r in totals)
+
+
 def test_shards_keep_their_limit(docs, empty):
     found = sharding.assign_shards(docs, 2000).collect()
     assert len(found) == len(ROWS)

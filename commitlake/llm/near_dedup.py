@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from commitlake.llm import tables
 from commitlake.llm.components import components
+from commitlake.llm.shingles import PARITY, Shingles, beside, may_match, parity, similar
 from commitlake.session import stage_table
 
 WORDS, PERCENT = 5, 80
@@ -30,37 +31,9 @@ MANTISSA_BITS = 10
 # Sketches may understate a similarity by so much, over five standard deviations.  That
 # loses a pair less often than the bands do.
 SLACK = 0.13
-REMEMBERED = 300_000
 MULTIPLIERS = np.random.default_rng(7).integers(1 << 62, 1 << 63, BUCKETS, np.uint64) * 2 + 1
 
 
-class Shingles:
-    """Sets of word shingles as sorted 64-bit hashes; ASCII capitals are lowered."""
-
-    def __init__(self, words: int):
-        self.words = words
-        self._known: dict[bytes, int] = {}
-
-    def of(self, text: bytes) -> np.ndarray:
-        """A text with fewer words is one shingle; without words the set is empty."""
-        words = text.lower().split()
-        if len(self._known) > REMEMBERED:
-            self._known = {}
-        known = self._known
-        for word in words:
-            if word not in known:
-                known[word] = xxhash.xxh3_64_intdigest(word)
-        hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
-        size = min(self.words, len(words))
-        if not size:
-            return hashes
-        total = np.zeros(len(words) - size + 1, np.uint64)
-        for i in range(size):
-            total = (total ^ hashes[i:len(words) - size + 1 + i]) * np.uint64(0x9E3779B97F4A7C15)
-            total ^= total >> np.uint64(29)
-        return np.unique(total)
-
-
 def sketch(shingles: np.ndarray) -> np.ndarray:
     """Leading zeros and mantissa bits of the smallest hash in each bucket."""
     lowest = np.full(BUCKETS, np.iinfo(np.uint64).max)
@@ -98,19 +71,13 @@ def sketches(numbered: DataFrame, words: int) -> DataFrame:
                 batch["row"], pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
                 pa.array([x.tobytes() for x in found], pa.binary()),
-                pa.array([bands(x).tolist() for x in found], pa.list_(pa.int64()))],
-                ["row", "n_shingles", "digest", "sketch", "bands"])
+                pa.array([bands(x).tolist() for x in found], pa.list_(pa.int64())),
+                *map(pa.array, np.array([parity(s) for s in sets]).reshape(-1, len(PARITY)).T)],
+                ["row", "n_shingles", "digest", "sketch", "bands", *PARITY])
 
     return numbered.select("row", F.col("text").cast("binary").alias("_text")).mapInArrow(
-        convert, "row bigint, n_shingles bigint, digest binary, sketch binary, bands array<bigint>")
-
-
-def beside(pairs: DataFrame, rows: DataFrame, *columns: str) -> DataFrame:
-    """Pairs ``a``, ``b`` with columns of both rows, suffixed ``_a`` and ``_b``."""
-    for side in "ab":
-        pairs = pairs.join(rows.select(F.col("row").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns]),
-                           side)
-    return pairs
+        convert, "row bigint, n_shingles bigint, digest binary, sketch binary, bands array<bigint>, "
+        + ", ".join(f"{p} bigint" for p in PARITY))
 
 
 def linked(pairs: DataFrame, known: DataFrame, numbered: DataFrame, words: int, percent: int) -> DataFrame:
@@ -124,21 +91,8 @@ def linked(pairs: DataFrame, known: DataFrame, numbered: DataFrame, words: int,
             near = similarity((left == right).sum(1), *sizes) >= percent / 100 - SLACK
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(near))
 
-    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles = Shingles(words)
-        for batch in batches:
-            keep, last, left = [], None, None
-            for a, text_a, text_b in zip(*(batch[c].to_pylist() for c in ("a", "_text_a", "_text_b")), strict=True):
-                if a != last:
-                    last, left = a, shingles.of(text_a)
-                right = shingles.of(text_b)
-                common = len(np.intersect1d(left, right, assume_unique=True))
-                keep.append(100 * common >= percent * (len(left) + len(right) - common))
-            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
     candidates = beside(pairs, known, "sketch", "n_shingles").mapInArrow(close, "a bigint, b bigint")
-    texts = numbered.select("row", F.coalesce("text", F.lit("")).cast("binary").alias("_text"))
-    return beside(stage_table(candidates, "candidates"), texts, "_text").mapInArrow(similar, "a bigint, b bigint")
+    return similar(stage_table(candidates, "candidates"), numbered, words, percent)
 
 
 def near_copies(numbered: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -179,15 +133,23 @@ def near_copies(numbered: DataFrame, words: int = WORDS, percent: int = PERCENT)
         open_pairs = left
         last = turn > 0 and (left <= n_members or turn > 1 and left > before * 0.9)
         ours = members.select("band", "key", F.col("row").alias("a"), F.col("component").alias("_of_a"),
-                              F.col("n_shingles").alias("_size_a"), F.struct("company", "row").alias("_rank"))
-        if not last:
+                              F.col("n_shingles").alias("_size"), F.struct("company", "row").alias("_rank"))
+        theirs = members.withColumnRenamed("n_shingles", "size")
+        if last:
+            # The parities of two sets rule out nearly all pairs just below the threshold.
+            crowded = buckets.filter("_open > 0").select("band", "key")
+            marks = known.select("row", *PARITY)
+            theirs = stage_table(theirs.join(crowded, ["band", "key"], "left_semi").join(marks, "row"), "open-members")
+            ours = theirs.select("band", "key", F.col("row").alias("a"), F.col("component").alias("_of_a"),
+                                 *[F.col(c).alias(f"_{c}") for c in ("size", *PARITY)])
+        else:
             order = F.xxhash64("a", F.lit(turn)) if turn else F.col("_rank")
-            hub = F.max_by(F.struct("a", "_of_a", "_size_a", "_rank"), order).alias("_hub")
+            hub = F.max_by(F.struct("a", "_of_a", "_size", "_rank"), order).alias("_hub")
             ours = ours.groupBy("band", "key").agg(hub).select("band", "key", "_hub.*")
         # The sizes alone rule out most pairs of unrelated texts.
-        pairs = ours.join(members, ["band", "key"]).filter(
-            (F.col("_of_a") < F.col("component") if last else F.col("_of_a") != F.col("component"))
-            & (F.least("_size_a", "n_shingles") * 100 >= F.greatest("_size_a", "n_shingles") * percent))
+        pairs = ours.join(theirs, ["band", "key"]).filter(
+            ((F.col("_of_a") < F.col("component")) & may_match(percent) if last else F.col("_of_a") != F.col("component"))
+            & (F.least("_size", "size") * 100 >= F.greatest("_size", "size") * percent))
         if not turn:  # two of its hubs are enough for a member while all are apart
             pairs = pairs.groupBy("row").agg(F.array(F.min("_rank"), F.max("_rank")).alias("_hubs")).select(
                 "row", F.explode("_hubs.row").alias("a"))

@@ -24,17 +24,19 @@ from pyspark.sql import functions as F
 
 from commitlake.llm import tables
 from commitlake.llm.components import components
-from commitlake.llm.shingles import PARITY, REMEMBERED, Shingles, may_match, parity, similar
+from commitlake.llm.shingles import MIX, PARITY, Shingles, may_match, parity, similar
 from commitlake.session import stage_table
 
 WORDS, PERCENT = 5, 80
 # Sets that share a shingle from which on it counts as frequent.
 FREQUENT = 100
+# Shingles looked at to rule out sets, as a multiple of those that similar sets may lack.
+SHARE = 1.5
 # Sizes in one part of the index differ by this factor at most.
 SIZE_STEP = 1.06
 # Shingles of a set for each group of frequent ones.
 GROUP_SHARE = 32
-MIX = np.uint64(0x9E3779B97F4A7C15)
+REMEMBERED = 300_000
 
 
 def set_name(shingles: np.ndarray) -> int:
@@ -58,8 +60,12 @@ def named_sets(texts: DataFrame, words: int) -> DataFrame:
         convert, "row bigint, n_shingles bigint, name bigint, " + ", ".join(f"{p} bigint" for p in PARITY))
 
 
-def shingle_places(texts: DataFrame, words: int) -> DataFrame:
-    """``shingle``, ``name`` and ``size`` for each member of each set; a task skips sets it has just seen."""
+def shingle_places(texts: DataFrame, words: int, share: float = 1) -> DataFrame:
+    """``shingle``, ``name`` and ``size`` for each member of each set; a task skips sets it has just seen.
+
+    With a ``share``, only shingles with hashes in that part of the range are returned.
+    """
+    limit = np.uint64(min(int(share * (1 << 64)), (1 << 64) - 1))
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles, seen = Shingles(words), set()
@@ -83,9 +89,11 @@ def shingle_places(texts: DataFrame, words: int) -> DataFrame:
 
     def places(sets: list[np.ndarray], names: list[int]) -> pa.RecordBatch:
         sizes = np.array([len(s) for s in sets], np.int32)
+        sets = [s[:np.searchsorted(s, limit, "right")] for s in sets]
+        taken = [len(s) for s in sets]
         return pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate(sets).view(np.int64)), pa.array(np.repeat(np.array(names, np.int64), sizes)),
-             pa.array(np.repeat(sizes, sizes))], ["shingle", "name", "size"])
+            [pa.array(np.concatenate(sets).view(np.int64)), pa.array(np.repeat(np.array(names, np.int64), taken)),
+             pa.array(np.repeat(sizes, taken))], ["shingle", "name", "size"])
 
     return texts.select(F.col("text").cast("binary").alias("_text")).mapInArrow(
         convert, "shingle bigint, name bigint, size int")
@@ -131,13 +139,28 @@ def entries(shared: np.ndarray, frequent: np.ndarray, size: int, limits: np.ndar
             yield ((members[left] ^ seed) * MIX ^ members[right]) * MIX
 
 
+def in_several_sets(places: DataFrame) -> DataFrame:
+    """``places`` with ``sets``, how many sets have the shingle, and whether it is ``common`` to several."""
+    same = Window.partitionBy("shingle")
+    return places.withColumns({"sets": F.count(F.lit(1)).over(same),
+                               "common": F.min("name").over(same) < F.max("name").over(same)})
+
+
+def unlike_any(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Names of sets that can't be similar to any other, told by a share of all shingles.
+
+    A set may lack few shingles in its partner.  If more of its shingles in that share
+    occur nowhere else, it has no partner.
+    """
+    places = in_several_sets(shingle_places(texts, words, SHARE * (100 - percent) / 100))
+    alone = F.count_distinct(F.when(~F.col("common"), F.col("shingle")))
+    return places.groupBy("name", "size").agg(alone.alias("alone")).filter(
+        F.col("alone") * 100 > F.col("size") * (100 - percent)).select("name")
+
+
 def index(texts: DataFrame, words: int, percent: int) -> DataFrame:
     """``entry``, ``name``, ``size`` and ``shared`` (its shingles that other sets have) of every set."""
-    same = Window.partitionBy("shingle")
-    known = (shingle_places(texts, words)
-             .withColumns({"sets": F.count(F.lit(1)).over(same), "_low": F.min("name").over(same),
-                           "_high": F.max("name").over(same)})
-             .filter("_low < _high")
+    known = (in_several_sets(shingle_places(texts, words)).filter("common")
              .groupBy("name", "size").agg(F.array_sort(F.collect_set(F.struct("sets", "shingle"))).alias("shared"))
              .filter(F.size("shared") * 100 >= F.col("size") * percent))
 
@@ -184,7 +207,10 @@ def similar_sets(texts: DataFrame, words: int = WORDS, percent: int = PERCENT) -
     """
     known = stage_table(named_sets(texts, words), "named-sets")
     firsts = stage_table(known.groupBy("name").agg(F.min("row").alias("row")), "first-rows")
-    members = stage_table(index(texts, words, percent).join(firsts, "name").select(
+    lone = stage_table(unlike_any(texts, words, percent), "lone-sets")
+    rest = stage_table(firsts.join(lone, "name", "left_anti").select("row"), "rows-left")
+    left_texts = texts.join(rest, "row", "left_semi")
+    members = stage_table(index(left_texts, words, percent).join(firsts, "name").select(
         "entry", "row", "size", "shared", F.col("row").alias("component")), "index")
     n_members, links, before, turn = members.count(), None, None, 0
     while True:

@@ -81,9 +81,11 @@ def fold(leaf: str, way: str) -> str:
 
 def _blocks(nodes: DataFrame) -> DataFrame:
     """Nodes ``tree``, ``pos``, ``width``, ``digest`` and others, one row for each block."""
-    others = [c for c in nodes.columns if c not in ("tree", "width")]
-    return stage_table(nodes.groupBy("tree", "width", F.shiftright("pos", BLOCK_LEVELS).alias("block")).agg(
-        F.array_sort(F.collect_list(F.struct("pos", *[c for c in others if c != "pos"]))).alias("nodes")), "tree-blocks")
+    others = [c for c in nodes.columns if c not in ("tree", "width", "pos")]
+    # Dealt by block as well, since a tree may hold most of all rows.
+    dealt = nodes.withColumn("block", F.shiftright("pos", BLOCK_LEVELS)).repartition("tree", "block")
+    return stage_table(dealt.groupBy("tree", "width", "block").agg(
+        F.array_sort(F.collect_list(F.struct("pos", *others))).alias("nodes")), "tree-blocks")
 
 
 def _tops(blocks: DataFrame) -> DataFrame:

@@ -2,43 +2,69 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-REMEMBERED = 300_000
+from commitlake.session import stage_table
+
+MIX = np.uint64(0x9E3779B97F4A7C15)
+BASE = 0x2545F4914F6CDD1B
+PIECE = 1 << 20
+SPACES = re.compile(rb"[\x20\x09-\x0D]")
+IN_WORD = np.array([not SPACES.match(bytes([i])) for i in range(256)])
+# A random value for each byte; capitals have that of their small letters.
+SIGN_VALUES = np.random.default_rng(11).integers(1, 1 << 63, 256, np.uint64)[
+    [i + 32 if 65 <= i <= 90 else i for i in range(256)]]
 PARITY = [f"parity{i}" for i in range(8)]
 
 
 class Shingles:
-    """Sets of word shingles as sorted 64-bit hashes; ASCII capitals are lowered."""
+    """Sets of word shingles as sorted 64-bit hashes; ASCII capitals are lowered.
+
+    A word's hash is a sum of its signs' values times powers of a base.  It comes from
+    running sums over the text, so all words of a text are hashed at once.
+    """
 
     def __init__(self, words: int):
         self.words = words
-        self._known: dict[bytes, int] = {}
+        self._powers = self._inverses = np.zeros(0, np.uint64)
+
+    def _words(self, text: bytes) -> np.ndarray:
+        """The hash of every word in order."""
+        if len(text) > len(self._powers):
+            self._powers = np.cumprod(np.full(len(text), BASE, np.uint64))
+            self._inverses = np.cumprod(np.full(len(text), pow(BASE, -1, 1 << 64), np.uint64))
+        signs = np.frombuffer(text, np.uint8)
+        edges = np.flatnonzero(np.diff(IN_WORD[signs], prepend=False, append=False))
+        starts, ends = edges[::2], edges[1::2]
+        sums = np.append(np.uint64(0), np.cumsum(SIGN_VALUES[signs] * self._powers[:len(signs)]))
+        hashes = (sums[ends] - sums[starts]) * self._inverses[starts] ^ (ends - starts).astype(np.uint64)
+        hashes *= MIX
+        return hashes ^ hashes >> np.uint64(32)
 
     def of(self, text: bytes) -> np.ndarray:
         """A text with fewer words is one shingle; without words the set is empty."""
-        words = text.lower().split()
-        if len(self._known) > REMEMBERED:
-            self._known = {}
-        known = self._known
-        for word in words:
-            if word not in known:
-                known[word] = xxhash.xxh3_64_intdigest(word)
-        hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
-        size = min(self.words, len(words))
+        pieces, at = [], 0
+        while at < len(text):
+            space = SPACES.search(text, at + PIECE)  # long texts go piece by piece
+            end = space.start() if space else len(text)
+            pieces.append(self._words(text[at:end]))
+            at = end
+        hashes = np.concatenate(pieces) if pieces else np.zeros(0, np.uint64)
+        size = min(self.words, len(hashes))
         if not size:
             return hashes
-        total = np.zeros(len(words) - size + 1, np.uint64)
+        total = np.zeros(len(hashes) - size + 1, np.uint64)
         for i in range(size):
-            total = (total ^ hashes[i:len(words) - size + 1 + i]) * np.uint64(0x9E3779B97F4A7C15)
+            total = (total ^ hashes[i:len(hashes) - size + 1 + i]) * MIX
             total ^= total >> np.uint64(29)
-        return np.unique(total)
+        total.sort()
+        return total[np.append(True, total[1:] != total[:-1])]
 
 
 def parity(shingles: np.ndarray) -> np.ndarray:
@@ -57,7 +83,12 @@ def may_match(percent: int) -> Column:
 
 
 def beside(pairs: DataFrame, rows: DataFrame, *columns: str) -> DataFrame:
-    """Pairs ``a``, ``b`` with columns of both rows, suffixed ``_a`` and ``_b``."""
+    """Pairs ``a``, ``b`` with columns of both rows, suffixed ``_a`` and ``_b``.
+
+    Rows that are in no pair are dropped first, so that a few pairs don't move a large table.
+    """
+    paired = stage_table(pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct(), "paired-rows")
+    rows = rows.join(paired, "row", "left_semi")
     for side in "ab":
         pairs = pairs.join(rows.select(F.col("row").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns]),
                            side)

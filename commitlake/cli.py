@@ -4,6 +4,8 @@
     python -m commitlake run committer_totals /data/history --show 20
     python -m commitlake run warehouse_refresh /data/history --output /data/out/refresh
 
+    python -m commitlake load-logs /logs/atlas.txt --path /srv/git/atlas
+
 Jobs that persist tables need ``spark.checkpoint.dir`` (pass
 ``--checkpoint-dir`` for local runs when the session has none).
 """
@@ -42,8 +44,12 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--output", help="write the result here")
     run.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     run.add_argument("--show", type=int, default=0, help="print this many rows")
-    run.add_argument("--master", default=None, help="Spark master for a local run")
-    run.add_argument("--checkpoint-dir", default=None)
+    logs = sub.add_parser("load-logs", help="load `git log --stat` text files onto the newest version of the warehouse")
+    logs.add_argument("files", nargs="+")
+    logs.add_argument("--path", required=True, help="checkout path of the repository that the files are logs of")
+    for command in (run, logs):
+        command.add_argument("--master", default=None, help="Spark master for a local run")
+        command.add_argument("--checkpoint-dir", default=None)
     args = parser.parse_args(argv)
 
     registry = jobs()
@@ -52,7 +58,7 @@ def main(argv: list[str] | None = None) -> int:
             doc = (inspect.getdoc(fn) or "").splitlines()
             print(f"{name:32s} {doc[0] if doc else ''}")
         return 0
-    if args.job not in registry:
+    if args.command == "run" and args.job not in registry:
         parser.error(f"unknown job {args.job!r}; see 'list'")
 
     from pyspark.sql import SparkSession
@@ -61,9 +67,12 @@ def main(argv: list[str] | None = None) -> int:
     if args.master:
         spark = build_session(args.master, checkpoint_dir=args.checkpoint_dir)
     else:
-        spark = SparkSession.builder.appName(f"commitlake-{args.job}").getOrCreate()
+        spark = SparkSession.builder.appName("commitlake").getOrCreate()
         if args.checkpoint_dir and not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
+    if args.command == "load-logs":
+        builds.add_repository_logs(spark, args.path, *args.files).show(truncate=False)
+        return 0
     result = registry[args.job](spark, args.tables)
     if args.output:
         result.write.mode("errorifexists").format(args.format).save(args.output)

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commitlake.operators import ordering
-from commitlake.session import new_work_dir
+from commitlake.session import new_work_dir, stage_table
 
 ROSTER, LOG = 0, 1
 AUTHOR, REVIEWER = 0, 1
@@ -146,12 +146,6 @@ def identity_pairs(uses: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- greedy rounds
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a small per-round table with a reliable checkpoint
-    into the shared checkpoint folder."""
-    return df.checkpoint(eager=True)
-
-
 def accept_greedily(pairs: DataFrame, stored: DataFrame) -> DataFrame:
     """Pairs that create a person, as the sequential first-come walk would.
 
@@ -168,7 +162,7 @@ def accept_greedily(pairs: DataFrame, stored: DataFrame) -> DataFrame:
                       .join(stored_emails, "email", "left_anti"))
     folder = new_work_dir(spark, "accepted-pairs")
     turn = 0
-    while not (remaining := _checkpoint(remaining)).isEmpty():
+    while not (remaining := stage_table(remaining, "open-pairs")).isEmpty():
         by_name = remaining.groupBy("name").agg(F.min("rank").alias("_name_min"))
         by_email = (remaining.filter(matchable(F.col("email")))
                     .groupBy("email").agg(F.min("rank").alias("_email_min")))
@@ -209,7 +203,7 @@ def _max_id(df: DataFrame) -> int:
 
 def resolve(uses: DataFrame, committers: DataFrame, companies: DataFrame) -> Resolution:
     """Run the whole walk: create people and companies, resolve every use."""
-    pairs = _checkpoint(identity_pairs(uses))
+    pairs = stage_table(identity_pairs(uses), "identity-pairs")
     accepted = accept_greedily(pairs, committers)
     first = pairs.select("name", "email", "rank", "first")
     on = [accepted.name == first.name, accepted.email.eqNullSafe(first.email),
@@ -217,10 +211,10 @@ def resolve(uses: DataFrame, committers: DataFrame, companies: DataFrame) -> Res
     created = accepted.join(first, on).select(accepted.name, accepted.email, accepted.rank,
                                               "first")
     created = ordering.sequential_ids(created, ["rank"], _max_id(committers) + 1, "person_id")
-    created = _checkpoint(created.select(
+    created = stage_table(created.select(
         "person_id", "name", "email",
         F.coalesce(F.col("first.company"), F.lit("Other")).alias("company"),
-        F.col("first.source").alias("source"), "rank"))
+        F.col("first.source").alias("source"), "rank"), "created-people")
 
     # Companies: an exact name match reuses the smallest stored id; other
     # names get new ids in the order their first person was created.
@@ -229,13 +223,13 @@ def resolve(uses: DataFrame, committers: DataFrame, companies: DataFrame) -> Res
     with_known = created.join(known.withColumnRenamed("name", "company"), "company", "left")
     missing = (with_known.filter(F.col("company_id").isNull())
                          .groupBy("company").agg(F.min("rank").alias("rank")))
-    new_companies = _checkpoint(ordering.sequential_ids(
-        missing, ["rank"], _max_id(companies) + 1, "new_company_id"))
-    created = _checkpoint(
+    new_companies = stage_table(ordering.sequential_ids(
+        missing, ["rank"], _max_id(companies) + 1, "new_company_id"), "new-companies")
+    created = stage_table(
         with_known.join(new_companies.select("company", "new_company_id"), "company", "left")
                   .select("person_id", "name", "email", "company",
                           F.coalesce("company_id", "new_company_id").alias("company_id"),
-                          "source", "rank"))
+                          "source", "rank"), "created-people")
 
     people = (committers.select("id", "name", "email", "company_id", F.lit(False).alias("is_new"))
               .unionByName(created.select(F.col("person_id").alias("id"), "name", "email",

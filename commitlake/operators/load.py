@@ -62,12 +62,10 @@ def parse_logs(log_lines: DataFrame, compat: bool = False) -> DataFrame:
     return stage_table(parsed.select(*PARSED_KEEP).join(positions, "log_id"), "parsed")
 
 
-def load(log_lines: DataFrame, roster_lines: DataFrame | None, start: Warehouse,
-         compat: bool = False) -> LoadResult:
-    """Load the roster (if any) and all logs onto ``start``."""
+def resolve_people(log_lines: DataFrame, roster_lines: DataFrame | None, start: Warehouse, compat: bool = False
+                   ) -> tuple[DataFrame, DataFrame | None, DataFrame, identity.Resolution]:
+    """The part of a load that finds people: parsed records, roster rows, uses, resolution."""
     parsed = parse_logs(log_lines, compat)
-    good = parsed.filter(F.col("reason").isNull())
-
     rows = None
     uses = identity.log_uses(parsed, identity.canonical_names(
         identity.good_mentions(parsed, keep_empty_email=compat), compat), compat)
@@ -76,8 +74,14 @@ def load(log_lines: DataFrame, roster_lines: DataFrame | None, start: Warehouse,
         uses = identity.roster_uses(roster.good_roster_rows(rows, keep_empty_email=compat)) \
                        .unionByName(uses)
     uses = stage_table(uses, "uses")
+    return parsed, rows, uses, identity.resolve(uses, start.committers, start.companies)
 
-    resolution = identity.resolve(uses, start.committers, start.companies)
+
+def load(log_lines: DataFrame, roster_lines: DataFrame | None, start: Warehouse,
+         compat: bool = False) -> LoadResult:
+    """Load the roster (if any) and all logs onto ``start``."""
+    parsed, rows, uses, resolution = resolve_people(log_lines, roster_lines, start, compat)
+    good = parsed.filter(F.col("reason").isNull())
     repos = stage_table(merge.repository_dim(good, start.repositories), "repositories")
     facts = stage_table(merge.commit_fact(good, repos, resolution.lookup), "facts")
     commits = merge.commit_upsert(start.commits, facts)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from commitlake.session import stage_table
 from commitlake.sources.tables import Warehouse
 
 
@@ -107,3 +108,41 @@ def duplicate_people(committers: DataFrame) -> DataFrame:
     by_email = kind("email", "email", F.col("email").isNotNull() & (F.col("email") != "")
                     & F.col("id").isNotNull())
     return by_name.unionByName(by_email)
+
+
+# ---------------------------------------------------------------- repair
+
+def repair(wh: Warehouse) -> tuple[Warehouse, dict[str, DataFrame]]:
+    """Tables that keep all keys, and the rejected rows of each table with a reason.
+
+    A commit needs a stored repository and a hash; an author or reviewer who is not stored
+    becomes NULL, as does a person's missing company.  Of rows with one key a whole row
+    stays: for commits the one with the latest date, then the largest counts and ids.
+    """
+    repositories = wh.repositories.filter(F.col("id").isNotNull()).select(F.col("id").alias("repo_id")).distinct()
+    people = wh.committers.filter(F.col("id").isNotNull()).select("id").distinct()
+    companies = wh.companies.filter(F.col("id").isNotNull()).select("id").distinct()
+
+    def known(df: DataFrame, column: str, parents: DataFrame) -> DataFrame:
+        found = parents.select(F.col("id").alias(column), F.lit(True).alias("_found"))
+        return df.join(found, column, "left").withColumn(column, F.when(F.col("_found"), F.col(column))).select(
+            *df.columns)
+
+    def first_rows(df: DataFrame, keys: list[str], order: list[str]) -> tuple[DataFrame, DataFrame]:
+        by_value = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in order])
+        ranked = stage_table(df.withColumn("_place", F.row_number().over(by_value)), "ranked-rows")
+        return (ranked.filter("_place = 1").drop("_place"),
+                ranked.filter("_place > 1").drop("_place").withColumn("reason", F.lit("repeated_key")))
+
+    lost = wh.commits.join(repositories, "repo_id", "left_anti").withColumn("reason", F.lit("no_repository"))
+    placed = wh.commits.join(repositories, "repo_id", "left_semi")
+    nameless = placed.filter(F.col("hash").isNull()).withColumn("reason", F.lit("no_hash"))
+    commits = known(known(placed.filter(F.col("hash").isNotNull()), "author_id", people), "reviewer_id", people)
+    commits, repeated = first_rows(commits, ["repo_id", "hash"],
+                                   ["dt", "files", "inserts", "deletes", "author_id", "reviewer_id"])
+    stray = wh.committers.filter(F.col("id").isNull()).withColumn("reason", F.lit("no_id"))
+    committers, copies = first_rows(known(wh.committers.filter(F.col("id").isNotNull()), "company_id", companies),
+                                    ["id"], ["name", "email", "company_id"])
+    rejected = {"commits": lost.unionByName(nameless).unionByName(repeated),
+                "committers": stray.unionByName(copies)}
+    return Warehouse(committers, wh.companies, wh.repositories, commits), rejected

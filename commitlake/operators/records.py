@@ -117,26 +117,29 @@ def chunk_offsets(log_lines: DataFrame, chunk_size: int = ordering.DEFAULT_CHUNK
             .select("log_id", "_chunk", "_before", "_leading"))
 
 
-def telling_lines(log_lines: DataFrame) -> DataFrame:
-    """The lines that hash, date, mentions and change counts can come from.
+def telling_lines(log_lines: DataFrame, also: F.Column | None = None) -> DataFrame:
+    """The lines that hash, date, mentions and change counts can come from, and those
+    that ``also`` holds for.
 
     The tests on the raw line let some others through, which do no harm.
     """
     line = F.col("line")
-    return log_lines.filter(line.startswith("commit ") | line.startswith("Date: ")
-                            | line.contains("Author: ") | line.contains(" changed"))
+    telling = (line.startswith("commit ") | line.startswith("Date: ")
+               | line.contains("Author: ") | line.contains(" changed"))
+    return log_lines.filter(telling if also is None else telling | also)
 
 
 def numbered_lines(log_lines: DataFrame, chunk_size: int = ordering.DEFAULT_CHUNK,
-                   telling_only: bool = False) -> DataFrame:
+                   telling_only: bool = False, also: F.Column | None = None) -> DataFrame:
     """Unique, classified lines with the ``seq`` of the record they belong to.
 
     Lines are clustered by (log_id, chunk) once; within a chunk a running
     count of record starts numbers them, and the small per-chunk offsets
     shift the count to the position within the whole log.  With
-    ``telling_only``, message text and file lines stay out of the shuffle.
+    ``telling_only``, message text and file lines stay out of the shuffle, but for
+    those that ``also`` holds for.
     """
-    base = unique_lines(telling_lines(log_lines) if telling_only else log_lines, chunk_size)
+    base = unique_lines(telling_lines(log_lines, also) if telling_only else log_lines, chunk_size)
     starts = F.col("t").startswith("commit ").cast("int")
     in_chunk = (Window.partitionBy("log_id", "_chunk").orderBy("line_no")
                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -154,14 +157,15 @@ def _raw_text(lines: DataFrame) -> F.Column:
                                     lambda x: x["t"]), "\n")
 
 
-def summarise(lines: DataFrame, with_raw: bool = True) -> DataFrame:
+def summarise(lines: DataFrame, with_raw: bool = True, details: F.Column | None = None) -> DataFrame:
     """Fold numbered lines into one row per record.
 
     Columns: log_id, repo_path, delivered_at, seq, first_line, n_lines,
     [raw,] date_text, date (struct dt/offset_minutes/ok), dates_ok, stats
     (struct files/inserts/deletes), has_summary, mentions (array of structs
     in line order), mentions_ok.  Without ``raw`` only small per-record
-    values cross the shuffle.
+    values cross the shuffle.  ``details`` adds a column of that name: a list of its
+    values on the record's lines, NULLs left out.
     """
     date_order = F.when(F.col("is_date"), F.col("line_no"))
     stats_order = F.when(F.col("stats_hit"), F.col("line_no"))
@@ -182,6 +186,8 @@ def summarise(lines: DataFrame, with_raw: bool = True) -> DataFrame:
     ]
     if with_raw:
         measures.append(_raw_text(lines).alias("raw"))
+    if details is not None:
+        measures.append(F.collect_list(details).alias("details"))
     agg = lines.groupBy("log_id", "seq").agg(*measures)
     return (agg.withColumn("dates_ok", F.coalesce("_dates_ok", F.lit(True)))
                .withColumn("mentions", F.array_sort("_mentions"))
@@ -318,6 +324,20 @@ def good_commits(log_lines: DataFrame, lose_last: bool = False) -> DataFrame:
     return parse_commits(drop_last_record(parsed) if lose_last else parsed)
 
 
+def detailed_commits(log_lines: DataFrame, lines: F.Column, details: F.Column) -> DataFrame:
+    """Good records with ``details`` of the lines that ``lines`` lets through.
+
+    ``lines`` is a test on the raw ``line``; ``details`` is NULL or a value for each line,
+    from ``t`` and ``s``, the line without white space at its end and at both ends.
+    Of several records of one hash in a repository, the last in processing order counts.
+    """
+    parsed = _derive(summarise(numbered_lines(log_lines, telling_only=True, also=lines), with_raw=False,
+                               details=details), False)
+    good = parsed.filter(F.col("reason").isNull())
+    kept = F.max_by(F.struct("author_name", "author_email", "dt", "details"), processing_rank())
+    return good.groupBy("repo_path", "hash").agg(kept.alias("_kept")).select("repo_path", "hash", "_kept.*")
+
+
 def log_quarantine(parsed: DataFrame) -> DataFrame:
     """Bad records with their raw text and one reason each."""
     return (parsed.filter(F.col("reason").isNotNull())

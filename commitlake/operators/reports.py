@@ -275,3 +275,20 @@ def company_retention(wh: Warehouse) -> DataFrame:
                        F.count("_was").alias("retained"))
                   .withColumn("new_authors", F.col("authors") - F.col("retained"))
                   .orderBy("company", "year"))
+
+
+def activity_gaps(wh: Warehouse) -> DataFrame:
+    """The longest stretch of days without a commit in every repository.
+
+    Commits shrink to distinct days first, of which even the busiest repository has few.
+    """
+    days = wh.commits.filter(F.col("dt").isNotNull()).select("repo_id", F.to_date("dt").alias("day")).distinct()
+    before = F.lag("day").over(Window.partitionBy("repo_id").orderBy("day"))
+    gaps = days.withColumn("_from", before).withColumn("_gap", F.date_diff("day", "_from") - 1)
+    longest = F.min_by(F.struct("_gap", "_from", "day"), F.when(F.col("_gap") > 0, F.struct(-F.col("_gap"), "day")))
+    found = gaps.groupBy("repo_id").agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"),
+                                        longest.alias("_longest"))
+    return (wh.repositories.select(F.col("id").alias("repo_id"), "path").join(found, "repo_id", "left")
+            .select("repo_id", "path", "first_day", "last_day",
+                    F.when(F.col("first_day").isNotNull(), F.coalesce("_longest._gap", F.lit(0))).alias("gap_days"),
+                    F.col("_longest._from").alias("gap_from"), F.col("_longest.day").alias("gap_to")))

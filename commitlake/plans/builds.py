@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from commitlake.operators import load, reports
 from commitlake.plans.loading import persist_load
-from commitlake.session import new_work_dir
-from commitlake.sources import exports, tables
+from commitlake.sources import exports, tables, text_files
+from commitlake.sources.warehouse import warehouse_store, write_counts
 
 
 def build(spark: SparkSession, base_dir: str, compat: bool = False) -> tables.Warehouse:
@@ -26,19 +26,53 @@ def build(spark: SparkSession, base_dir: str, compat: bool = False) -> tables.Wa
     result = load.load(tables.read_log_lines(spark, base_dir),
                        tables.read_roster_lines(spark, base_dir),
                        tables.empty_warehouse(spark), compat=compat)
-    store, _, folder = persist_load(spark, result, "compat-build" if compat else "fresh-build")
+    store, _, folder = persist_load(spark, result)
     return store.read(folder)
 
 
 def export_all(spark: SparkSession, wh: tables.Warehouse, epoch: int | None = None) -> str:
     """Export the four reports as CSV and a gzip snapshot; returns the export folder."""
-    root = new_work_dir(spark, "export")
-    for name, (report, order) in reports.exported_reports(wh).items():
-        exports.write_csv(exports.csv_lines(report, order, name), f"{root}/csv/{name}.csv")
+    root = exports.publish_csv(spark, {name: exports.csv_lines(report, order, name)
+                                       for name, (report, order) in reports.exported_reports(wh).items()})
     exports.snapshot(wh, root, int(time.time()) if epoch is None else epoch).collect()
     return root
 
 
+def build_from_files(spark: SparkSession, root: str) -> DataFrame:
+    """A fresh build from the text files in ``root``: logs, and ``roster.csv`` if there is one."""
+    result = load.load(text_files.read_delivered_logs(spark, root), text_files.read_roster(spark, f"{root}/roster.csv"),
+                       tables.empty_warehouse(spark))
+    store, _, folder = persist_load(spark, result)
+    return load.named_commits(store.read(folder))
+
+
+def add_repository_logs(spark: SparkSession, repo_path: str, *files: str) -> DataFrame:
+    """Load log files of one repository onto the newest version of the warehouse."""
+    store = warehouse_store(spark)
+    newest = store.latest()
+    base = newest[1] if newest else None
+    start = store.read(base) if base else tables.empty_warehouse(spark)
+    result = load.load(text_files.read_repository_logs(spark, repo_path, *files), None, start)
+    _, label, folder = persist_load(spark, result, base)
+    return write_counts(store, folder, label)
+
+
+def _publish_people(spark: SparkSession, wh: tables.Warehouse) -> None:
+    lines = exports.csv_lines(reports.committer_totals(wh, ordered=False), reports.committer_totals_order(), "committers")
+    exports.publish_csv(spark, {"committers": lines})
+
+
+def rerun_from_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-person totals of a second build whose roster is the report that the first one exported."""
+    _publish_people(spark, build(spark, base_dir))
+    roster_lines = text_files.read_roster(spark, exports.newest_csv(spark, "committers"))
+    result = load.load(tables.read_log_lines(spark, base_dir), roster_lines, tables.empty_warehouse(spark))
+    store, _, folder = persist_load(spark, result)
+    wh = store.read(folder)
+    _publish_people(spark, wh)
+    return reports.committer_totals(wh)
+
+
 def fresh_warehouse_build(spark: SparkSession, base_dir: str) -> DataFrame:
     """The complete run: build, export the reports, snapshot, return named commits."""
     wh = build(spark, base_dir)

@@ -3,26 +3,27 @@
 from __future__ import annotations
 
 import time
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commitlake.operators import identity, reports, roster
 from commitlake.session import new_work_dir, stage_table
-from commitlake.sources import exports, tables
-from commitlake.sources.warehouse import WarehouseStore, write_counts
+from commitlake.sources import exports, tables, text_files
+from commitlake.sources.warehouse import warehouse_store, write_counts
 
 
 def report_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The four reports as ordered, headerless CSV lines, each written as one file."""
+    """The four reports as ordered, headerless CSV lines, each written as one file.
+
+    The files become the newest export, which readers take in place of the one before.
+    """
     wh = tables.read_stored_warehouse(spark, base_dir)
-    root = new_work_dir(spark, "csv-export")
-    out = None
-    for name, (report, order) in reports.exported_reports(wh).items():
-        lines = stage_table(exports.csv_lines(report, order, name), f"csv-{name}")
-        exports.write_csv(lines, f"{root}/{name}.csv")
-        out = lines if out is None else out.unionByName(lines)
-    return out
+    lines = {name: stage_table(exports.csv_lines(report, order, name), f"csv-{name}")
+             for name, (report, order) in reports.exported_reports(wh).items()}
+    exports.publish_csv(spark, lines)
+    return reduce(DataFrame.unionByName, lines.values())
 
 
 EPOCH_SETTING = "commitlake.snapshot.epoch"
@@ -44,7 +45,7 @@ def snapshot_export(spark: SparkSession, base_dir: str, epoch: int | None = None
 def warehouse_version_write(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stored tables written together as one new complete version."""
     wh = tables.read_stored_warehouse(spark, base_dir)
-    store = WarehouseStore(spark, new_work_dir(spark, "versions"), new=True)
+    store = warehouse_store(spark)
     label, folder = store.write(wh)
     return write_counts(store, folder, label)
 
@@ -56,12 +57,7 @@ def roster_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     lines = exports.csv_lines(report, reports.committer_totals_order(), "committers")
     path = f"{new_work_dir(spark, 'round-trip')}/committers.csv"
     exports.write_csv(lines, path)
-    # One file read in order: offsets increase with the split index.
-    back = (spark.read.option("lineSep", "\n").text(path)
-                 .select(F.monotonically_increasing_id().alias("line_no"),
-                         F.col("value").alias("line")))
-    back = stage_table(back, "round-trip-lines")
-    rows = roster.roster_rows(back)
+    rows = roster.roster_rows(text_files.read_roster(spark, path))
     uses = identity.roster_uses(roster.good_roster_rows(rows))
     empty = tables.empty_warehouse(spark)
     res = identity.resolve(uses, empty.committers, empty.companies)

@@ -8,13 +8,18 @@ tables as a new complete version below the shared checkpoint folder.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from commitlake.operators import identity, load, merge, roster
-from commitlake.session import new_work_dir, stage_table
+from commitlake.operators import identity, load, merge, quality, reports, roster
+from commitlake.session import stage_table
 from commitlake.sources import tables
-from commitlake.sources.warehouse import WarehouseStore
+from commitlake.sources.warehouse import warehouse_store
+
+
+LOG = logging.getLogger(__name__)
 
 
 def role_name() -> F.Column:
@@ -31,25 +36,25 @@ def refresh(spark: SparkSession, base_dir: str, with_roster: bool = True,
     return load.load(log_lines, roster_lines, tables.read_stored_warehouse(spark, base_dir))
 
 
-def write_version(spark: SparkSession, result_wh: tables.Warehouse, purpose: str):
-    """Persist a load's tables as a new version in a fresh store."""
-    store = WarehouseStore(spark, new_work_dir(spark, purpose), new=True)
-    label, folder = store.write(result_wh)
-    return store, label, folder
+def resolved_people(spark: SparkSession, base_dir: str) -> identity.Resolution:
+    """People and companies after a refresh, without loading its commits."""
+    return load.resolve_people(tables.read_log_lines(spark, base_dir), tables.read_roster_lines(spark, base_dir),
+                               tables.read_stored_warehouse(spark, base_dir))[3]
 
 
-def persist_load(spark: SparkSession, result: load.LoadResult, purpose: str):
+def persist_load(spark: SparkSession, result: load.LoadResult, base: str | None = None):
     """Write the quarantined log records and roster rows, then the new version.
 
-    The quarantine tables sit beside the version folder, named after it.
+    ``base`` is the folder of the version that the load started from, if it was one.  The
+    quarantine tables sit beside the version folder, named after it.
     """
-    store = WarehouseStore(spark, new_work_dir(spark, purpose), new=True)
-    label = store.next_label()
+    store = warehouse_store(spark)
+    label = store.claim()
     result.quarantine.write.parquet(f"{store.root}/quarantine/{label}/log_records")
     if result.roster_rows is not None:
         roster.roster_quarantine(result.roster_rows).write.parquet(
             f"{store.root}/quarantine/{label}/roster_rows")
-    _, folder = store.write(result.warehouse, label)
+    _, folder = store.write(result.warehouse, label, base, result.facts)
     return store, label, folder
 
 
@@ -76,14 +81,12 @@ def identity_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def committer_dim(spark: SparkSession, base_dir: str) -> DataFrame:
     """People after a refresh: stored ones plus those the load creates."""
-    result = refresh(spark, base_dir)
-    persist_load(spark, result, "committer-dim")
-    return result.resolution.people
+    return stage_table(resolved_people(spark, base_dir).people, "committers")
 
 
 def committer_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every author and reviewer of the logs resolved to a person id."""
-    lookup = refresh(spark, base_dir).resolution.lookup
+    lookup = resolved_people(spark, base_dir).lookup
     return (lookup.filter(F.col("source") == "log")
                   .select("log_id", F.col("seq").cast("int").alias("seq"),
                           role_name().alias("role"), "name", "email", "person_id",
@@ -92,13 +95,13 @@ def committer_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def company_affiliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """The company of every person a refresh creates."""
-    created = refresh(spark, base_dir).resolution.created
+    created = resolved_people(spark, base_dir).created
     return created.select("person_id", "name", "email", "company", "company_id", "source")
 
 
 def company_dim(spark: SparkSession, base_dir: str) -> DataFrame:
     """Companies after a refresh."""
-    return refresh(spark, base_dir).resolution.companies
+    return resolved_people(spark, base_dir).companies
 
 
 def repository_dim(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -117,7 +120,7 @@ def commit_fact(spark: SparkSession, base_dir: str) -> DataFrame:
 def commit_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored commits merged with the new facts, written as a new version."""
     result = refresh(spark, base_dir)
-    store, _, folder = persist_load(spark, result, "commit-upsert")
+    store, _, folder = persist_load(spark, result)
     return store.read(folder).commits
 
 
@@ -130,13 +133,13 @@ def upsert_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def alias_resolutions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Log identities resolved to a person stored under another name or email."""
-    result = refresh(spark, base_dir)
-    lookup = result.resolution.lookup.filter(
+    resolution = resolved_people(spark, base_dir)
+    lookup = resolution.lookup.filter(
         (F.col("source") == "log") & F.col("matched_by").isin("email", "name"))
     per_use = (lookup.groupBy("name", "email", "person_id")
                      .agg(F.first("matched_by").alias("matched_by"),
                           F.count(F.lit(1)).alias("uses")))
-    people = result.resolution.people.select(F.col("id").alias("person_id"),
+    people = resolution.people.select(F.col("id").alias("person_id"),
                                              F.col("name").alias("p_name"),
                                              F.col("email").alias("p_email"))
     joined = per_use.join(people, "person_id")
@@ -153,11 +156,38 @@ def alias_resolutions(spark: SparkSession, base_dir: str) -> DataFrame:
 def warehouse_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Roster and all delivered logs loaded onto the stored warehouse."""
     result = refresh(spark, base_dir)
-    store, _, folder = persist_load(spark, result, "refresh")
+    store, _, folder = persist_load(spark, result)
     wh = store.read(folder)
     return commits_with_path(wh)
 
 
+def successive_loads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deliveries loaded year by year, each load onto the version that the last one wrote.
+
+    One row for each load with what it read and added.  The first one starts from the
+    stored tables and takes the roster.
+    """
+    log_lines = tables.read_log_lines(spark, base_dir)
+    year = F.year(F.to_utc_timestamp("delivered_at", F.current_timezone()))
+    wh, base, done = tables.read_stored_warehouse(spark, base_dir), None, []
+    for row in log_lines.select(year.alias("year")).distinct().orderBy("year").collect():
+        roster_lines = None if done else tables.read_roster_lines(spark, base_dir)
+        result = load.load(log_lines.filter(year == row.year), roster_lines, wh)
+        counts = result.parsed.agg(F.count_distinct("log_id").alias("logs"),
+                                   F.count(F.when(F.col("reason").isNull(), 1)).alias("records")).first()
+        keys = result.facts.select("repo_id", "hash").distinct()
+        inserted = keys.join(wh.commits, ["repo_id", "hash"], "left_anti").count()
+        added = [df.filter("is_new").count() for df in (
+            result.resolution.people, result.resolution.companies, result.repositories)]
+        store, _, base = persist_load(spark, result, base)
+        wh = store.read(base)
+        done.append((row.year, counts.logs, counts.records, inserted, counts.records - inserted, *added,
+                     wh.commits.count()))
+    return spark.createDataFrame(done, "year int, logs bigint, records bigint, inserted bigint, updated bigint, "
+                                       "new_people bigint, new_companies bigint, new_repositories bigint, "
+                                       "total_commits bigint")
+
+
 def commits_with_path(wh: tables.Warehouse) -> DataFrame:
     """Commits with their repository path, NULL for a dangling repository id."""
     paths = wh.repositories.groupBy(F.col("id").alias("repo_id")).agg(F.min("path").alias("path"))
@@ -166,6 +196,25 @@ def commits_with_path(wh: tables.Warehouse) -> DataFrame:
                       "inserts", "deletes"))
 
 
+def repo_activity_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The longest stretch of days without a commit per repository, after a refresh."""
+    return reports.activity_gaps(refresh(spark, base_dir).warehouse)
+
+
+def warehouse_repair(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored tables with all keys kept, as a new version; its commits.
+
+    Rejected rows go to quarantine tables beside the version.
+    """
+    wh, rejected = quality.repair(tables.read_stored_warehouse(spark, base_dir))
+    store = warehouse_store(spark)
+    label = store.claim()
+    for name, rows in rejected.items():
+        rows.write.parquet(f"{store.root}/quarantine/{label}/{name}")
+    _, folder = store.write(wh, label)
+    return store.read(folder).commits
+
+
 def busiest_path(spark: SparkSession, base_dir: str) -> str | None:
     """The repository path with the most log lines (ties by path)."""
     row = (tables.read_log_lines(spark, base_dir).groupBy("repo_path").count()
@@ -185,7 +234,7 @@ def repo_log_load(spark: SparkSession, base_dir: str, path: str | None = None) -
     if path is None:
         path = spark.conf.get(PATH_SETTING, None) or busiest_path(spark, base_dir)
     result = refresh(spark, base_dir, with_roster=False, path=path)
-    store, _, folder = persist_load(spark, result, "repo-load")
+    store, _, folder = persist_load(spark, result)
     wh = store.read(folder)
     ids = wh.repositories.filter(F.col("path") == F.lit(path)).select(F.col("id").alias("repo_id"))
     return (wh.commits.join(ids.distinct(), "repo_id", "left_semi")
@@ -194,7 +243,10 @@ def repo_log_load(spark: SparkSession, base_dir: str, path: str | None = None) -
 
 
 def ingest_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Records loaded per repository path: inserted, updated and quarantined."""
+    """Records loaded per repository path: inserted, updated and quarantined.
+
+    The number of records in all paths goes to the log.
+    """
     result = refresh(spark, base_dir)
     stored_keys = tables.read_table(spark, base_dir, "commits").select("repo_id", "hash")
     per_path = result.parsed.groupBy("repo_path").agg(
@@ -209,8 +261,10 @@ def ingest_counts(spark: SparkSession, base_dir: str) -> DataFrame:
                            F.coalesce("inserted", F.lit(0)).alias("inserted"),
                            (F.col("records") - F.coalesce("inserted", F.lit(0))).alias("updated"),
                            "quarantined"))
-    total = Observation("ingest_total")
-    return out.observe(total, F.sum("records").alias("records"))
+    total = Observation()
+    counts = stage_table(out.observe(total, F.sum("records").alias("records")), "ingest-counts")
+    LOG.info("loaded %d records", total.get["records"] or 0)
+    return counts
 
 
 # ---------------------------------------------------------------- roster
@@ -245,7 +299,8 @@ def roster_load(spark: SparkSession, base_dir: str) -> DataFrame:
     wh = tables.Warehouse(committers=res.people.drop("is_new"),
                           companies=res.companies.drop("is_new"),
                           repositories=stored.repositories, commits=stored.commits)
-    store, label, _ = write_version(spark, wh, "roster-load")
+    store = warehouse_store(spark)
+    label, _ = store.write(wh)
     roster.roster_quarantine(rows).write.parquet(f"{store.root}/quarantine/{label}/roster_rows")
     return (res.people.join(_company_names(res.companies), "company_id", "left")
                       .select("id", "name", "email", "company", "is_new"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from commitlake.operators import extract, records
+from commitlake.operators import credits, extract, people, records
 from commitlake.session import stage_table
 from commitlake.sources import tables
 
@@ -78,3 +78,18 @@ def repo_velocity_from_logs_compat(spark: SparkSession, base_dir: str) -> DataFr
 def late_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per repository, how long commits wait between authoring and delivery."""
     return extract.delivery_delays(records.good_commits(tables.read_log_lines(spark, base_dir)))
+
+
+def file_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Commits, changed lines and authors of every file that the logs name."""
+    return credits.file_activity(tables.read_log_lines(spark, base_dir))
+
+
+def trailer_credits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Commits that credit people in trailers such as ``Reviewed-by:``."""
+    return credits.trailer_credits(tables.read_log_lines(spark, base_dir))
+
+
+def linked_people_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lifetime totals per real person, with all names and mails that the logs link."""
+    return people.linked_people_totals(records.good_commits(tables.read_log_lines(spark, base_dir)))

@@ -1,23 +1,37 @@
 """Streaming jobs: the delivered ``log_lines`` table replayed as a stream.
 
 Each job drains everything available (``Trigger.AvailableNow``) and then
-returns its maintained result, which equals the matching batch job.
+returns its maintained result, which equals the matching batch job.  Progress is kept
+below the shared checkpoint folder, by table folder: a job that was stopped goes on where
+it stopped, and one that is run again reads only files that are new.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from commitlake.operators import load, reports
 from commitlake.plans.loading import commits_with_path
-from commitlake.session import new_work_dir
+from commitlake.session import shared_folder
 from commitlake.sources import tables
 from commitlake.streaming import ingest
 
 
+MAX_FILES_SETTING = "commitlake.stream.max_files_per_batch"
+
+
+def _root(spark: SparkSession, base_dir: str, job: str) -> str:
+    """Where a job keeps its progress over one table folder, so that a later run goes on there."""
+    name = hashlib.sha256(base_dir.rstrip("/").encode()).hexdigest()[:16]
+    return shared_folder(spark, f"streams/{job}-{name}")
+
+
 def _stream(spark: SparkSession, base_dir: str) -> DataFrame:
     base = base_dir.rstrip("/")
-    return ingest.log_line_stream(spark, f"{base}/log_lines.parque[t]", base_path=base)
+    return ingest.log_line_stream(spark, f"{base}/log_lines.parque[t]", base_path=base,
+                                  max_files_per_trigger=spark.conf.get(MAX_FILES_SETTING, None))
 
 
 def _start(spark: SparkSession, base_dir: str) -> tables.Warehouse:
@@ -30,9 +44,8 @@ def _start(spark: SparkSession, base_dir: str) -> tables.Warehouse:
 
 
 def _ingest(spark: SparkSession, base_dir: str, with_reports: bool = False) -> ingest.StreamIngest:
-    root = new_work_dir(spark, "stream-ingest")
-    job = ingest.StreamIngest(spark, root, _start(spark, base_dir), with_reports=with_reports,
-                              new=True)
+    root = _root(spark, base_dir, "reports" if with_reports else "ingest")
+    job = ingest.StreamIngest(spark, root, lambda: _start(spark, base_dir), with_reports=with_reports)
     ingest.run_until_drained(_stream(spark, base_dir), job.handle, f"{root}/checkpoint")
     return job
 
@@ -52,23 +65,23 @@ def stream_committer_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_repo_velocity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Yearly change totals per repository maintained from the log stream."""
-    root = new_work_dir(spark, "stream-velocity")
-    job = ingest.StreamVelocity(spark, f"{root}/state", new=True)
+    root = _root(spark, base_dir, "velocity")
+    job = ingest.StreamVelocity(spark, f"{root}/state")
     ingest.run_until_drained(_stream(spark, base_dir), job.handle, f"{root}/checkpoint")
     return job.result()
 
 
 def stream_ingest_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running per-repository counts of logs, good and quarantined records."""
-    root = new_work_dir(spark, "stream-counts")
-    job = ingest.StreamCounts(spark, f"{root}/counts", new=True)
+    root = _root(spark, base_dir, "counts")
+    job = ingest.StreamCounts(spark, f"{root}/counts")
     ingest.run_until_drained(_stream(spark, base_dir), job.handle, f"{root}/checkpoint")
     return job.result()
 
 
 def stream_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bad log records set aside as their logs arrive."""
-    root = new_work_dir(spark, "stream-quarantine")
-    job = ingest.StreamQuarantine(spark, f"{root}/quarantine", new=True)
+    root = _root(spark, base_dir, "quarantine")
+    job = ingest.StreamQuarantine(spark, f"{root}/quarantine")
     ingest.run_until_drained(_stream(spark, base_dir), job.handle, f"{root}/checkpoint")
     return job.result()

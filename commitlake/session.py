@@ -62,10 +62,14 @@ def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
     return root
 
 
+def shared_folder(spark: SparkSession, name: str) -> str:
+    """A folder below the shared checkpoint root that every run finds under the same name."""
+    return f"{checkpoint_root(spark).rstrip('/')}/commitlake/{name}"
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder below the shared checkpoint root."""
-    root = checkpoint_root(spark)
-    return f"{root.rstrip('/')}/commitlake/{purpose}-{uuid.uuid4().hex[:12]}"
+    return shared_folder(spark, f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
 def stage_table(df, purpose: str):

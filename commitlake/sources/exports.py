@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commitlake.operators import ordering
+from commitlake.session import shared_folder
 from commitlake.sources.tables import Warehouse
+from commitlake.sources.versions import Versions
+
+ROOT_SETTING = "commitlake.exports.root"
 
 
 def csv_field(col: Column) -> Column:
@@ -35,6 +39,29 @@ def write_csv(lines: DataFrame, path: str) -> None:
           .write.mode("errorifexists").text(path))
 
 
+def export_store(spark: SparkSession) -> Versions:
+    """Where report exports lie: ``commitlake.exports.root``, else a folder below the
+    shared checkpoint folder.  The newest complete one replaces those before it."""
+    return Versions(spark, spark.conf.get(ROOT_SETTING, None) or shared_folder(spark, "exports"))
+
+
+def publish_csv(spark: SparkSession, reports: dict[str, DataFrame]) -> str:
+    """Write lines of reports (see :func:`csv_lines`) as the newest export; returns its folder."""
+    store = export_store(spark)
+    folder = store.new_folder(store.claim())
+    for name, lines in reports.items():
+        write_csv(lines, f"{store.root}/{folder}/{name}.csv")
+    store.publish(folder)
+    return f"{store.root}/{folder}"
+
+
+def newest_csv(spark: SparkSession, name: str) -> str | None:
+    """The file of a report in the newest export, or None before the first one."""
+    store = export_store(spark)
+    found = store.latest()
+    return f"{store.root}/{found[1]}/{name}.csv" if found else None
+
+
 def snapshot(wh: Warehouse, root: str, epoch: int) -> DataFrame:
     """Write every table gzip-compressed under ``root/dump_<epoch>/<table>``.
 

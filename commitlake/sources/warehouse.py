@@ -1,93 +1,93 @@
 """Versioned warehouse storage on Parquet.
 
-Parquet has no multi-table transactions, so each load writes all four
-tables into a new version folder and only then records the version as
-complete in a small ``_complete`` table.  Readers only ever see complete
-versions, a failed load leaves nothing visible, and the version being read
-is never overwritten.  Version names sort in creation order.
+Parquet has no multi-table transactions, so each load writes all four tables as a new
+version that becomes visible when it is complete (see :mod:`commitlake.sources.versions`).
+The version being read is never touched.
+
+Commits lie in buckets by repository and hash.  A version lists the folder of each of its
+buckets, so a load writes only the buckets that its commits fall into and shares the
+others with the version it started from.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commitlake import schemas
+from commitlake.operators import merge
+from commitlake.session import shared_folder
 from commitlake.sources.tables import Warehouse
+from commitlake.sources.versions import Versions
 
-MARKERS = "_complete"
+ROOT_SETTING = "commitlake.warehouse.root"
+BUCKET_LIST = "bucket int, folder string"
 
 
-class WarehouseStore:
-    """A folder of warehouse versions."""
+class WarehouseStore(Versions):
+    """A folder of warehouse versions.
 
-    def __init__(self, spark: SparkSession, root: str, new: bool = False):
-        """``new`` marks a folder this run just named, which holds no versions yet."""
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self._written: list[tuple[str, str]] | None = [] if new else None
+    A repository's commits fall into ``parts`` buckets, so one repository may hold a
+    large share of all commits, and a load of few repositories touches few buckets.
+    Both counts stay fixed for the life of a store.
+    """
 
-    def _markers(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema("label string, folder string").json(
-                f"{self.root}/{MARKERS}")
-        except AnalysisException:
-            return None
+    def __init__(self, spark: SparkSession, root: str, repositories: int = 16, parts: int = 4):
+        super().__init__(spark, root)
+        self.repositories, self.parts = repositories, parts
 
-    def versions(self) -> list[tuple[str, str]]:
-        """Complete versions as (label, folder), oldest first."""
-        if self._written is not None:
-            return sorted(self._written)
-        markers = self._markers()
-        if markers is None:
-            return []
-        return sorted((r.label, r.folder) for r in markers.distinct().collect())
+    def bucket(self) -> Column:
+        return (F.pmod(F.xxhash64("repo_id"), F.lit(self.repositories)) * self.parts
+                + F.pmod(F.xxhash64("hash"), F.lit(self.parts))).cast("int")
 
-    def latest(self) -> tuple[str, str] | None:
-        found = self.versions()
-        return found[-1] if found else None
+    def buckets(self, folder: str) -> dict[int, str]:
+        """The folder of each bucket of a version's commits."""
+        rows = self.spark.read.schema(BUCKET_LIST).json(f"{self.root}/{folder}/buckets").collect()
+        return {row.bucket: row.folder for row in rows}
 
-    def find(self, label: str) -> str | None:
-        for lab, folder in self.versions():
-            if lab == label:
-                return folder
-        return None
+    def _commits(self, buckets: dict[int, str]) -> DataFrame:
+        if not buckets:
+            return self.spark.createDataFrame([], schemas.COMMITS)
+        return self.spark.read.schema(schemas.COMMITS).parquet(
+            *[f"{self.root}/{folder}/commits/bucket={bucket}" for bucket, folder in sorted(buckets.items())])
 
     def read(self, folder: str) -> Warehouse:
         def table(name: str) -> DataFrame:
-            return self.spark.read.schema(schemas.WAREHOUSE_TABLES[name]).parquet(
-                f"{self.root}/{folder}/{name}")
+            return self.spark.read.schema(schemas.WAREHOUSE_TABLES[name]).parquet(f"{self.root}/{folder}/{name}")
         return Warehouse(committers=table("committers"), companies=table("companies"),
-                         repositories=table("repositories"), commits=table("commits"))
-
-    def next_label(self) -> str:
-        found = self.versions()
-        n = int(found[-1][0][1:]) + 1 if found else 1
-        return f"v{n:09d}"
+                         repositories=table("repositories"), commits=self._commits(self.buckets(folder)))
 
-    def write(self, wh: Warehouse, label: str | None = None) -> tuple[str, str]:
+    def write(self, wh: Warehouse, label: str | None = None, base: str | None = None,
+              facts: DataFrame | None = None) -> tuple[str, str]:
         """Write all four tables, then mark the version complete.
 
-        Every attempt writes into a folder of its own, so a retried or
-        concurrent attempt never touches another attempt's files.
+        With ``base``, the folder of the version that the load started from, and ``facts``,
+        its new commits, only the buckets of these commits are written.
         """
-        label = label or self.next_label()
-        folder = f"{label}-{uuid.uuid4().hex[:8]}"
-        for name, df in wh.tables().items():
-            df.select(*[c.split()[0] for c in schemas.WAREHOUSE_TABLES[name].split(", ")]) \
-              .write.mode("errorifexists").parquet(f"{self.root}/{folder}/{name}")
-        self.mark_complete(label, folder)
-        return label, folder
-
-    def mark_complete(self, label: str, folder: str) -> None:
-        """Record ``folder`` as the complete version ``label`` (written last)."""
-        marker = self.spark.createDataFrame([(label, folder)], "label string, folder string")
-        marker.coalesce(1).write.mode("append").json(f"{self.root}/{MARKERS}")
-        if self._written is not None:
-            self._written.append((label, folder))
+        folder = self.new_folder(label or self.claim())
+        for name in ("committers", "companies", "repositories"):
+            columns = [c.split()[0] for c in schemas.WAREHOUSE_TABLES[name].split(", ")]
+            wh.tables()[name].select(*columns).write.parquet(f"{self.root}/{folder}/{name}")
+        kept, commits = {}, wh.commits
+        if base is not None and facts is not None:
+            kept = self.buckets(base)
+            touched = {row.bucket for row in facts.select(self.bucket().alias("bucket")).distinct().collect()}
+            commits = merge.commit_upsert(self._commits({b: kept.pop(b) for b in touched if b in kept}), facts)
+        commits = commits.select(*merge.COMMIT_COLUMNS).withColumn("bucket", self.bucket())
+        commits.repartition("bucket").write.partitionBy("bucket").parquet(f"{self.root}/{folder}/commits")
+        for name in self._names(f"{folder}/commits"):
+            if name.startswith("bucket="):
+                kept[int(name.split("=")[1])] = folder
+        self.spark.createDataFrame(sorted(kept.items()), BUCKET_LIST).coalesce(1).write.json(
+            f"{self.root}/{folder}/buckets")
+        self.publish(folder)
+        return folder.rsplit("-", 1)[0], folder
+
+
+def warehouse_store(spark: SparkSession) -> WarehouseStore:
+    """The store that all loads share: ``commitlake.warehouse.root``, else a folder
+    below the shared checkpoint folder."""
+    return WarehouseStore(spark, spark.conf.get(ROOT_SETTING, None) or shared_folder(spark, "warehouse"))
 
 
 def write_counts(store: WarehouseStore, folder: str, label: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from commitlake import schemas
 from commitlake.operators import extract, load, records, reports
 from commitlake.sources.tables import Warehouse
+from commitlake.sources.versions import Versions
 from commitlake.sources.warehouse import WarehouseStore
 
 BASE_LABEL = "a000000000"
@@ -20,7 +21,7 @@ def batch_label(batch_id: int) -> str:
 
 
 def log_line_stream(spark: SparkSession, path: str, base_path: str | None = None,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
+                    max_files_per_trigger: int | str | None = None) -> DataFrame:
     """Delivered log lines as a stream (a folder, or a glob with ``base_path``)."""
     reader = spark.readStream.schema(schemas.LOG_LINES)
     if base_path:
@@ -46,8 +47,8 @@ class BatchTable:
     nothing, so no row is ever emitted twice.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, new: bool = False):
-        self.store = WarehouseStore(spark, root, new=new)
+    def __init__(self, spark: SparkSession, root: str, schema: str):
+        self.store = Versions(spark, root)
         self.spark = spark
         self.schema = schema
 
@@ -57,12 +58,12 @@ class BatchTable:
     def write(self, df: DataFrame, label: str) -> None:
         if self.done(label):
             return
-        folder = f"{label}-{uuid.uuid4().hex[:8]}"
+        folder = self.store.new_folder(label)
         df.write.mode("errorifexists").parquet(f"{self.store.root}/{folder}")
-        self.store.mark_complete(label, folder)
+        self.store.publish(folder)
 
     def read_all(self) -> DataFrame:
-        folders = [f for _, f in self.store.versions()]
+        folders = [f for _, f in self.store.complete()]
         if not folders:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(
@@ -74,37 +75,38 @@ class BatchTable:
 class StreamIngest:
     """Keeps a versioned warehouse current as logs arrive.
 
-    ``start`` is the warehouse before the stream (stored tables with the
-    roster already loaded); each batch writes a new version labelled by its
+    ``start`` gives the warehouse before the stream (stored tables with the
+    roster already loaded); it is asked for once; each batch writes a new version labelled by its
     batch id, built from the latest version before it.
     """
 
     QUARANTINE = "log_id bigint, seq int, repo_path string, reason string, raw string"
 
-    def __init__(self, spark: SparkSession, root: str, start: Warehouse | None = None,
-                 with_reports: bool = False, new: bool = False):
-        """``new`` marks a root this run just named; an existing root resumes."""
+    def __init__(self, spark: SparkSession, root: str, start: Callable[[], Warehouse] | None = None,
+                 with_reports: bool = False):
+        """A root that holds batches already goes on after them."""
         self.spark = spark
         self.root = root.rstrip("/")
-        self.store = WarehouseStore(spark, f"{self.root}/warehouse", new=new)
-        self.quarantine = BatchTable(spark, f"{self.root}/quarantine", self.QUARANTINE, new=new)
+        self.store = WarehouseStore(spark, f"{self.root}/warehouse")
+        self.quarantine = BatchTable(spark, f"{self.root}/quarantine", self.QUARANTINE)
         self.reports = BatchTable(spark, f"{self.root}/committer_totals",
                                   "companyname string, name string, email string, " +
-                                  schemas.MEASURES, new=new) if with_reports else None
+                                  schemas.MEASURES) if with_reports else None
         if start is not None and self.store.find(BASE_LABEL) is None:
-            self.store.write(start, BASE_LABEL)
+            self.store.write(start(), BASE_LABEL)
 
     def _before(self, label: str) -> str:
-        earlier = [f for lab, f in self.store.versions() if lab < label]
+        earlier = [f for lab, f in self.store.complete() if lab < label]
         return earlier[-1]
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         label = batch_label(batch_id)
         if self.store.find(label) is None:
-            start = self.store.read(self._before(label))
+            before = self._before(label)
+            start = self.store.read(before)
             result = load.load(batch, None, start)
             self.quarantine.write(result.quarantine, label)
-            self.store.write(result.warehouse, label)
+            self.store.write(result.warehouse, label, before, result.facts)
         if self.reports is not None:
             wh = self.store.read(self.store.find(label))
             self.reports.write(reports.committer_totals(wh, ordered=False), label)
@@ -126,13 +128,13 @@ class StreamVelocity:
     STATE = ("repo_path string, hash string, delivered_at timestamp, log_id bigint, seq int, "
              "dt timestamp_ntz, files int, inserts int, deletes int, author_name string")
 
-    def __init__(self, spark: SparkSession, root: str, new: bool = False):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.store = WarehouseStore(spark, root, new=new)
+        self.store = Versions(spark, root)
         self.root = root.rstrip("/")
 
     def _state(self, label: str | None = None) -> DataFrame:
-        versions = [v for v in self.store.versions() if label is None or v[0] < label]
+        versions = [v for v in self.store.complete() if label is None or v[0] < label]
         if not versions:
             return self.spark.createDataFrame([], self.STATE)
         return self.spark.read.schema(self.STATE).parquet(f"{self.root}/{versions[-1][1]}/state")
@@ -146,9 +148,9 @@ class StreamVelocity:
         merged = self._state(label).unionByName(good.select(*cols))
         latest = extract.latest_per_key(merged, ["repo_path", "hash"],
                                         [c for c in cols if c not in ("repo_path", "hash")])
-        folder = f"{label}-{uuid.uuid4().hex[:8]}"
+        folder = self.store.new_folder(label)
         latest.select(*cols).write.mode("errorifexists").parquet(f"{self.root}/{folder}/state")
-        self.store.mark_complete(label, folder)
+        self.store.publish(folder)
 
     def result(self) -> DataFrame:
         return extract.velocity_from_commits(self._state())
@@ -161,8 +163,8 @@ class StreamCounts:
 
     SCHEMA = "log_id bigint, repo_path string, records bigint, quarantined bigint"
 
-    def __init__(self, spark: SparkSession, root: str, new: bool = False):
-        self.table = BatchTable(spark, root, self.SCHEMA, new=new)
+    def __init__(self, spark: SparkSession, root: str):
+        self.table = BatchTable(spark, root, self.SCHEMA)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         label = batch_label(batch_id)
@@ -185,8 +187,8 @@ class StreamCounts:
 class StreamQuarantine:
     """Bad records appended once per batch."""
 
-    def __init__(self, spark: SparkSession, root: str, new: bool = False):
-        self.table = BatchTable(spark, root, StreamIngest.QUARANTINE, new=new)
+    def __init__(self, spark: SparkSession, root: str):
+        self.table = BatchTable(spark, root, StreamIngest.QUARANTINE)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         label = batch_label(batch_id)

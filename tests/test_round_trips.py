@@ -33,7 +33,7 @@ def _warehouse(spark):
 
 def test_version_reads_back_identically(spark):
     wh = _warehouse(spark)
-    store = WarehouseStore(spark, new_work_dir(spark, "test-versions"), new=True)
+    store = WarehouseStore(spark, new_work_dir(spark, "test-versions"))
     label, folder = store.write(wh)
     back = store.read(folder)
     for name, df in wh.tables().items():

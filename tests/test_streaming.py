@@ -42,13 +42,13 @@ def test_batches_and_replays(spark):
     start = tables.Warehouse(res.people.drop("is_new"), res.companies.drop("is_new"),
                              empty.repositories, empty.commits)
     root = new_work_dir(spark, "test-stream")
-    job = ingest.StreamIngest(spark, root, start, new=True)
+    job = ingest.StreamIngest(spark, root, lambda: start)
     batch1 = spark.createDataFrame(first, schemas.LOG_LINES)
     batch2 = spark.createDataFrame(second, schemas.LOG_LINES)
     job.handle(batch1, 0)
     job.handle(batch1, 0)
     # A restarted job finds the versions on disk and replays change nothing.
-    job = ingest.StreamIngest(spark, root, start)
+    job = ingest.StreamIngest(spark, root, lambda: start)
     job.handle(batch1, 0)
     job.handle(batch2, 1)
     job.handle(batch2, 1)

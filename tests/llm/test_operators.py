@@ -141,13 +141,22 @@ def test_mix_takes_a_long_document_if_that_is_closer(spark):
 
 
 def test_shards_keep_their_limit(docs, empty):
-    found = sharding.assign_shards(docs, 2000).collect()
+    found = sharding.with_shards(docs, 2000).select("shard", F.octet_length("text").alias("n_bytes")).collect()
     assert len(found) == len(ROWS)
     sizes = {}
     for r in found:
-        sizes.setdefault(r.shard, []).append(r.n_bytes)
+        sizes.setdefault(r.shard, []).append(r.n_bytes or 0)
     assert all(sum(s) <= 2000 or len([x for x in s if x]) == 1 for s in sizes.values())
-    assert sharding.assign_shards(empty).count() == 0
+    assert sharding.with_shards(empty).count() == 0
+
+
+def test_rows_without_a_key_share_shards(spark):
+    """One text above the limit does not part the 2,000 short ones."""
+    rows = [(None, "x" * 10)] * 2000 + [(None, "y" * 2500)] + [(i, "z" * 20) for i in range(500)]
+    found = sharding.with_shards(spark.createDataFrame(rows, "doc_id bigint, text string"), 2000).groupBy("shard").agg(
+        F.sum(F.length("text")).alias("n"), F.count("*").alias("rows")).collect()
+    assert sum(r.rows for r in found) == len(rows) and 16 <= len(found) < 60
+    assert [r.n for r in found if r.n > 2000] == [2500]
 
 
 def test_shards_hold_whole_rows_in_one_file_each(docs, empty):
@@ -155,7 +164,7 @@ def test_shards_hold_whole_rows_in_one_file_each(docs, empty):
     assert sorted(written.select(docs.columns).collect(), key=str) == sorted(docs.collect(), key=str)
     files = written.select("shard", F.input_file_name().alias("file")).distinct().collect()
     assert len(files) == len({r.shard for r in files}) == len({r.file for r in files}) > 1
-    expected = sharding.assign_shards(docs, 2000).groupBy("shard").count().collect()
+    expected = sharding.with_shards(docs, 2000).groupBy("shard").count().collect()
     assert len(expected) == len(files)
     assert sharding.write_shards(empty).count() == 0
 

@@ -97,18 +97,21 @@ def velocity_from_commits(commits: DataFrame, path_col: str = "repo_path") -> Da
 
 
 def delivery_delays(commits: DataFrame) -> DataFrame:
-    """How long after their author date commits reach the warehouse, per repository.
+    """How long after their author date commits first reach the warehouse, per repository.
 
     Works on parsed commits (one row per good record); ``delay_days`` is the
-    whole days between the commit's UTC time and the log's delivery.
+    whole days between the commit's UTC time and the delivery of the first log
+    that has it with a date.
     """
     # Delivery is an instant; its UTC wall-clock time matches the zoneless UTC dt.
     delivered_utc = F.convert_timezone(F.current_timezone(), F.lit("UTC"),
                                        F.col("delivered_at").cast("timestamp_ntz"))
     delay = F.datediff(delivered_utc, F.col("dt"))
-    dated = commits.filter(F.col("dt").isNotNull()).withColumn("delay_days", delay)
+    first = F.min_by(F.struct("delivered_at", "dt"), processing_rank())
+    dated = (commits.filter(F.col("dt").isNotNull()).groupBy("repo_path", "hash").agg(first.alias("_first"))
+                    .select("repo_path", "_first.*").withColumn("delay_days", delay))
     return (dated.groupBy("repo_path")
-                 .agg(F.count(F.lit(1)).alias("records"),
+                 .agg(F.count(F.lit(1)).alias("commits"),
                       F.percentile("delay_days", 0.5).alias("median_delay_days"),
                       F.max("delay_days").alias("max_delay_days"),
                       F.count(F.when(F.col("delay_days") > 365, 1)).alias("older_than_a_year"),

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from commitlake.operators.people import linked_names
+from commitlake.session import stage_table
 from commitlake.sources.tables import Warehouse
 
 
@@ -39,7 +41,7 @@ def _totals_order() -> list[Column]:
             F.col("total_files").desc_nulls_first()]
 
 
-def _people_with_company(wh: Warehouse) -> DataFrame:
+def people_with_company(wh: Warehouse) -> DataFrame:
     """Committers joined to their company; people without a valid one drop out."""
     companies = wh.companies.select(F.col("id").alias("company_id"),
                                     F.col("name").alias("companyname"))
@@ -55,7 +57,7 @@ def committer_totals_order() -> list[Column]:
 def committer_totals(wh: Warehouse, ordered: bool = True) -> DataFrame:
     """Lifetime totals per company name, person name and email."""
     partial = _partial(wh.commits, ["author_id"])
-    out = (partial.join(_people_with_company(wh), "author_id")
+    out = (partial.join(people_with_company(wh), "author_id")
                   .groupBy("companyname", "name", "email").agg(*_measures()))
     return out.orderBy(*committer_totals_order()) if ordered else out
 
@@ -72,7 +74,7 @@ def company_commits(wh: Warehouse, approximate: bool = False, ordered: bool = Tr
     """Totals and distinct authors per repository path and company name."""
     partial = _partial(wh.commits, ["repo_id", "author_id"])
     joined = (partial.join(_repositories(wh), "repo_id")
-                     .join(_people_with_company(wh), "author_id"))
+                     .join(people_with_company(wh), "author_id"))
     if approximate:
         authors = F.approx_count_distinct("author_id", 0.01).cast("double").alias("committers_est")
     else:
@@ -103,7 +105,7 @@ def committer_velocity(wh: Warehouse, ordered: bool = True) -> DataFrame:
     """Yearly totals per repository and person; the company only filters."""
     partial = _partial(wh.commits, ["repo_id", "author_id", F.year("dt").alias("year")])
     out = (partial.join(_repositories(wh), "repo_id")
-                  .join(_people_with_company(wh), "author_id")
+                  .join(people_with_company(wh), "author_id")
                   .groupBy("year", F.col("path").alias("repo"), "name", "email")
                   .agg(*_measures()))
     return out.orderBy(*committer_velocity_order()) if ordered else out
@@ -142,7 +144,7 @@ def report_reconciliation(wh: Warehouse) -> DataFrame:
     in_repo = partial.join(_repositories(wh), "repo_id")
     everything = in_repo.groupBy("path").agg(F.sum("n").cast("bigint").alias("all_rows"),
                                              F.sum("ins").alias("all_inserts"))
-    attributed = (in_repo.join(_people_with_company(wh).select("author_id"), "author_id")
+    attributed = (in_repo.join(people_with_company(wh).select("author_id"), "author_id")
                          .groupBy("path")
                          .agg(F.sum("n").cast("bigint").alias("attributed_rows"),
                               F.sum("ins").alias("attributed_inserts")))
@@ -171,7 +173,7 @@ def company_velocity(wh: Warehouse) -> DataFrame:
     partial = _partial(wh.commits.join(wh.repositories.select(F.col("id").alias("repo_id"))
                                        .distinct(), "repo_id", "left_semi"),
                        ["author_id", F.year("dt").alias("year")])
-    return (partial.join(_people_with_company(wh), "author_id")
+    return (partial.join(people_with_company(wh), "author_id")
                    .groupBy("year", F.col("companyname").alias("company"))
                    .agg(F.count_distinct("author_id").alias("committers"), *_measures())
                    .orderBy(F.col("year").desc_nulls_first(), *_totals_order(),
@@ -262,21 +264,49 @@ def reviewer_pairs(wh: Warehouse) -> DataFrame:
 
 def company_retention(wh: Warehouse) -> DataFrame:
     """Per company and year: authors active, those also active for the company the
-    year before, and new ones.  Undated commits do not count toward any year."""
+    year before, and those active for it for the first time.  Undated commits do not
+    count toward any year."""
     active = (wh.commits.filter(F.col("author_id").isNotNull() & F.col("dt").isNotNull())
                 .select("author_id", F.year("dt").alias("year")).distinct()
-                .join(_people_with_company(wh).select("author_id", "companyname"), "author_id")
+                .join(people_with_company(wh).select("author_id", "companyname"), "author_id")
                 .select(F.col("companyname").alias("company"), "year", "author_id").distinct())
     before = active.select("company", (F.col("year") + 1).alias("year"), "author_id",
                            F.lit(1).alias("_was"))
-    return (active.join(before, ["company", "year", "author_id"], "left")
+    first_year = F.min("year").over(Window.partitionBy("company", "author_id"))
+    return (active.withColumn("_first", first_year).join(before, ["company", "year", "author_id"], "left")
                   .groupBy("company", "year")
                   .agg(F.count(F.lit(1)).alias("authors"),
-                       F.count("_was").alias("retained"))
-                  .withColumn("new_authors", F.col("authors") - F.col("retained"))
+                       F.count("_was").alias("retained"),
+                       F.count_if(F.col("year") == F.col("_first")).alias("new_authors"))
                   .orderBy("company", "year"))
 
 
+def fork_families(wh: Warehouse) -> DataFrame:
+    """Repositories that share commits, directly or through others, and what each one adds.
+
+    A hash counts at the smallest repository that holds it.  So the hashes of a family add
+    up, and each repository has a few links to others, however many commits they share.
+    """
+    paths = wh.repositories.groupBy(F.col("id").alias("repo_id")).agg(F.min("path").alias("path"))
+    held = wh.commits.join(paths, "repo_id", "left_semi").groupBy("repo_id", "hash").agg(F.max("dt").alias("dt"))
+    holders = Window.partitionBy("hash")
+    shared = F.col("_last") > F.col("_first")
+    held = held.withColumns({"_first": F.min("repo_id").over(holders), "_last": F.max("repo_id").over(holders)})
+    links = stage_table(held.groupBy("repo_id", "_first").agg(
+        F.count(F.lit(1)).alias("commits"), F.count_if(shared).alias("shared"),
+        F.max(F.when(shared, F.col("dt"))).alias("forked_at")), "repository-links")
+    families = linked_names(links.filter("shared > 0").select(
+        F.col("repo_id").alias("name"), F.col("_first").alias("email"))).toDF("repo_id", "family")
+    per_repo = links.groupBy("repo_id").agg(
+        F.sum("commits").alias("commits"), F.sum("shared").alias("shared"), F.max("forked_at").alias("forked_at"),
+        F.sum(F.when(F.col("repo_id") == F.col("_first"), F.col("commits")).otherwise(0)).alias("_counted_here"))
+    members = stage_table(per_repo.join(families, "repo_id"), "family-members")
+    totals = members.groupBy("family").agg(F.count(F.lit(1)).alias("members"),
+                                           F.sum("_counted_here").alias("family_commits"))
+    return members.join(totals, "family").join(paths, "repo_id").select(
+        "repo_id", "path", "family", "members", "family_commits", "commits", "shared", "forked_at")
+
+
 def activity_gaps(wh: Warehouse) -> DataFrame:
     """The longest stretch of days without a commit in every repository.
 

@@ -9,14 +9,18 @@ tables as a new complete version below the shared checkpoint folder.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from commitlake.operators import identity, load, merge, quality, reports, roster
+from commitlake import schemas
+from commitlake.operators import identity, load, merge, quality, reports, roster, totals
 from commitlake.session import stage_table
 from commitlake.sources import tables
-from commitlake.sources.warehouse import warehouse_store
+from commitlake.sources.warehouse import WarehouseStore, warehouse_store
 
 
 LOG = logging.getLogger(__name__)
@@ -161,33 +165,80 @@ def warehouse_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     return commits_with_path(wh)
 
 
-def successive_loads(spark: SparkSession, base_dir: str) -> DataFrame:
+@dataclass(frozen=True)
+class YearlyLoad:
+    year: int
+    result: load.LoadResult
+    store: WarehouseStore
+    start: tables.Warehouse
+    base: str | None             # the version that the load started from; the first one has none
+    folder: str                  # the version that it wrote
+
+
+def yearly_loads(spark: SparkSession, base_dir: str) -> Iterator[YearlyLoad]:
     """Deliveries loaded year by year, each load onto the version that the last one wrote.
 
-    One row for each load with what it read and added.  The first one starts from the
-    stored tables and takes the roster.
+    The first load starts from the stored tables and takes the roster.
     """
     log_lines = tables.read_log_lines(spark, base_dir)
     year = F.year(F.to_utc_timestamp("delivered_at", F.current_timezone()))
-    wh, base, done = tables.read_stored_warehouse(spark, base_dir), None, []
+    start, base, roster_lines = tables.read_stored_warehouse(spark, base_dir), None, tables.read_roster_lines(spark, base_dir)
     for row in log_lines.select(year.alias("year")).distinct().orderBy("year").collect():
-        roster_lines = None if done else tables.read_roster_lines(spark, base_dir)
-        result = load.load(log_lines.filter(year == row.year), roster_lines, wh)
+        result = load.load(log_lines.filter(year == row.year), roster_lines, start)
+        store, _, folder = persist_load(spark, result, base)
+        yield YearlyLoad(row.year, result, store, start, base, folder)
+        start, base, roster_lines = store.read(folder), folder, None
+
+
+def successive_loads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each of the yearly loads read and added, one row for each."""
+    done = []
+    for one in yearly_loads(spark, base_dir):
+        result = one.result
         counts = result.parsed.agg(F.count_distinct("log_id").alias("logs"),
                                    F.count(F.when(F.col("reason").isNull(), 1)).alias("records")).first()
         keys = result.facts.select("repo_id", "hash").distinct()
-        inserted = keys.join(wh.commits, ["repo_id", "hash"], "left_anti").count()
+        inserted = keys.join(one.start.commits, ["repo_id", "hash"], "left_anti").count()
         added = [df.filter("is_new").count() for df in (
             result.resolution.people, result.resolution.companies, result.repositories)]
-        store, _, base = persist_load(spark, result, base)
-        wh = store.read(base)
-        done.append((row.year, counts.logs, counts.records, inserted, counts.records - inserted, *added,
-                     wh.commits.count()))
+        done.append((one.year, counts.logs, counts.records, inserted, counts.records - inserted, *added,
+                     one.store.read(one.folder).commits.count()))
     return spark.createDataFrame(done, "year int, logs bigint, records bigint, inserted bigint, updated bigint, "
                                        "new_people bigint, new_companies bigint, new_repositories bigint, "
                                        "total_commits bigint")
 
 
+def committer_totals_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows of the per-person report that each yearly load adds, changes or removes.
+
+    Applied in order to a copy of the report, they keep it current.  The report is not
+    made anew from all commits: each load updates stored sums by what it changed.
+    """
+    sums = before = None
+    changes = []
+    for one in yearly_loads(spark, base_dir):
+        after = one.store.read(one.folder)
+        if sums is None:
+            before = stage_table(totals.committer_totals(totals.author_sums(one.start.commits), one.start), "person-totals")
+            sums = totals.author_sums(after.commits)
+        else:
+            sums = totals.after_changes(sums, *one.store.changed_commits(one.base, one.folder))
+        sums = stage_table(sums, "author-sums")
+        report = stage_table(totals.committer_totals(sums, after), "person-totals")
+        changes.append(stage_table(totals.report_changes(before, report).select(
+            F.lit(one.year).alias("year"), "*"), "report-changes"))
+        before = report
+    if not changes:
+        return spark.createDataFrame([], "year int, companyname string, name string, email string, change string, "
+                                         + schemas.MEASURES)
+    return reduce(DataFrame.unionByName, changes)
+
+
+def fork_families(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Repositories that share history, after a refresh."""
+    return reports.fork_families(refresh(spark, base_dir).warehouse)
+
+
 def commits_with_path(wh: tables.Warehouse) -> DataFrame:
     """Commits with their repository path, NULL for a dangling repository id."""
     paths = wh.repositories.groupBy(F.col("id").alias("repo_id")).agg(F.min("path").alias("path"))

@@ -187,7 +187,7 @@ REPO_VELOCITY_FROM_LOGS_COMPAT_SQL = _with(_VELOCITY.format(
     extra="AND seq < (SELECT max(seq) FROM rec r2 WHERE r2.log_id = parsed.log_id)"))
 
 LATE_DELIVERIES_SQL = _with("""
-SELECT repo_path, CAST(count(*) AS BIGINT) AS records,
+SELECT repo_path, CAST(count(*) AS BIGINT) AS commits,
        quantile_cont(delay_days, 0.5) AS median_delay_days,
        max(delay_days) AS max_delay_days,
        CAST(count(*) FILTER (WHERE delay_days > 365) AS BIGINT) AS older_than_a_year,
@@ -195,7 +195,8 @@ SELECT repo_path, CAST(count(*) AS BIGINT) AS records,
 FROM (SELECT repo_path,
              CAST(date_diff('day', CAST(dt AS DATE), CAST(CAST(delivered_at AS TIMESTAMP) AS DATE))
                   AS INTEGER) AS delay_days
-      FROM parsed WHERE reason IS NULL AND dt IS NOT NULL)
+      FROM parsed WHERE reason IS NULL AND dt IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY repo_path, hash ORDER BY delivered_at, log_id, seq) = 1)
 GROUP BY repo_path
 ORDER BY max_delay_days DESC, repo_path""")
 

@@ -57,6 +57,12 @@ class WarehouseStore(Versions):
         return Warehouse(committers=table("committers"), companies=table("companies"),
                          repositories=table("repositories"), commits=self._commits(self.buckets(folder)))
 
+    def changed_commits(self, before: str, after: str) -> tuple[DataFrame, DataFrame]:
+        """Commits of two versions in those buckets that the later one does not share with the earlier."""
+        old, new = self.buckets(before), self.buckets(after)
+        changed = {b for b in old.keys() | new.keys() if old.get(b) != new.get(b)}
+        return tuple(self._commits({b: folder for b, folder in buckets.items() if b in changed}) for buckets in (old, new))
+
     def write(self, wh: Warehouse, label: str | None = None, base: str | None = None,
               facts: DataFrame | None = None) -> tuple[str, str]:
         """Write all four tables, then mark the version complete.

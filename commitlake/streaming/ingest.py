@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commitlake import schemas
-from commitlake.operators import extract, load, records, reports
+from commitlake.operators import extract, load, records, totals
 from commitlake.sources.tables import Warehouse
 from commitlake.sources.versions import Versions
 from commitlake.sources.warehouse import WarehouseStore
@@ -62,6 +62,9 @@ class BatchTable:
         df.write.mode("errorifexists").parquet(f"{self.store.root}/{folder}")
         self.store.publish(folder)
 
+    def read(self, label: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{self.store.root}/{self.store.find(label)}")
+
     def read_all(self) -> DataFrame:
         folders = [f for _, f in self.store.complete()]
         if not folders:
@@ -77,7 +80,8 @@ class StreamIngest:
 
     ``start`` gives the warehouse before the stream (stored tables with the
     roster already loaded); it is asked for once; each batch writes a new version labelled by its
-    batch id, built from the latest version before it.
+    batch id, built from the latest version before it.  With reports, each batch also
+    brings the per-person report up to date by the commits that it changed.
     """
 
     QUARANTINE = "log_id bigint, seq int, repo_path string, reason string, raw string"
@@ -92,6 +96,8 @@ class StreamIngest:
         self.reports = BatchTable(spark, f"{self.root}/committer_totals",
                                   "companyname string, name string, email string, " +
                                   schemas.MEASURES) if with_reports else None
+        self.sums = BatchTable(spark, f"{self.root}/author_sums", "author_id bigint, " + ", ".join(
+            f"{c} bigint" for c in totals.SUMS))
         if start is not None and self.store.find(BASE_LABEL) is None:
             self.store.write(start(), BASE_LABEL)
 
@@ -107,9 +113,12 @@ class StreamIngest:
             result = load.load(batch, None, start)
             self.quarantine.write(result.quarantine, label)
             self.store.write(result.warehouse, label, before, result.facts)
-        if self.reports is not None:
-            wh = self.store.read(self.store.find(label))
-            self.reports.write(reports.committer_totals(wh, ordered=False), label)
+        if self.reports is not None and not self.reports.done(label):
+            before, folder = self._before(label), self.store.find(label)
+            last = before.rsplit("-", 1)[0]
+            sums = self.sums.read(last) if self.sums.done(last) else totals.author_sums(self.store.read(before).commits)
+            self.sums.write(totals.after_changes(sums, *self.store.changed_commits(before, folder)), label)
+            self.reports.write(totals.committer_totals(self.sums.read(label), self.store.read(folder)), label)
 
     def latest(self) -> Warehouse:
         return self.store.read(self.store.latest()[1])

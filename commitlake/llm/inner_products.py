@@ -21,7 +21,11 @@ from commitlake.llm import tables
 from commitlake.session import stage_table
 
 TOP = 5
-PACK, QUERIES = 2048, 128
+# Vectors sent together, and queries compared with them at once.
+PACK, QUERY_PACK = 2048, 128
+# Queries for which one copy of all vectors is sent.  There are more copies only where
+# tasks would otherwise be idle.
+QUERIES = 4096
 # The rotation is fitted on at most so many vectors; it affects speed, never results.
 SAMPLE = 5000
 FIRST_AXES = 0.25
@@ -93,18 +97,22 @@ def largest_products(vectors: DataFrame, is_query: str, top: int = TOP) -> DataF
 
     ``vectors`` has ``vec_id`` and ``vector``, whole numbers of one dimension whose products
     stay below 2**53.  Queries are the rows that the condition ``is_query`` selects; a row is
-    no result of its own.  Ties go to the smaller id.  Queries are dealt into packs, and
-    each pack meets all vectors once, in packs too.
+    no result of its own.  Ties go to the smaller id.  A vector shorter than others counts
+    as if zeros followed, an empty one as zeros.  Queries are dealt into parts, and each
+    part meets all vectors once.
     """
     spark = vectors.sparkSession
     rows = stage_table(vectors.withColumn("row", F.monotonically_increasing_id()).withColumn(
         "length", F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))), "vectors")
+    width = max(1, rows.agg(F.max(F.size("vector"))).first()[0] or 0)
+    rows = rows.withColumn("vector", F.concat("vector", F.array_repeat(F.lit(0.0), F.lit(width) - F.size("vector"))))
     sample = np.array([r[0] for r in rows.orderBy(F.xxhash64("row")).limit(SAMPLE).select("vector").collect()])
     if not len(sample):
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score bigint")
     axes = spark.sparkContext.broadcast(np.linalg.svd(sample, full_matrices=True)[2].T if len(sample) < 2
                                         else np.linalg.eigh(sample.T @ sample)[1][:, ::-1])
-    parts = max(1, -(-rows.filter(is_query).count() // QUERIES))
+    n_queries = rows.filter(is_query).count()
+    parts = max(1, -(-n_queries // QUERIES), min(spark.sparkContext.defaultParallelism, -(-n_queries // QUERY_PACK)))
 
     def pack(queries: bool, size: int):
         def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,7 +132,7 @@ def largest_products(vectors: DataFrame, is_query: str, top: int = TOP) -> DataF
         return convert
 
     queries = rows.filter(is_query).withColumn("part", F.pmod(F.xxhash64("row"), F.lit(parts))).repartition(
-        "part").sortWithinPartitions("part").mapInArrow(pack(True, PACK), PACKED)
+        "part").sortWithinPartitions("part").mapInArrow(pack(True, QUERY_PACK), PACKED)
     candidates = rows.withColumn("part", F.lit(0).cast("bigint")).repartitionByRange(
         F.desc("length")).sortWithinPartitions(F.desc("length")).mapInArrow(pack(False, PACK), PACKED)
     dealt = candidates.withColumn("part", F.explode(

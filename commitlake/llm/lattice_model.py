@@ -201,10 +201,15 @@ def score_documents(docs: DataFrame, is_training: str, vocabulary: str, text: st
     Rows that the condition ``is_training`` selects train the model.  Tokens are the words
     and one end.  ``base_score`` is the log10 probability under word counts with one added;
     ``score`` is that under the lattice.  A missing text is an empty one and has its end only.
+    Columns of ``docs`` with these names are replaced; the text itself is not returned.
     """
     spark = docs.sparkSession
-    rows = docs.withColumn("_text", tables.whole_text(text).cast("binary")).withColumn(
-        "_trains", F.coalesce(F.expr(is_training), F.lit(False)))
+    added = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    kept = [c for c in docs.columns if c != text and c.lower() not in added]
+    # The other columns travel as one, so that their names can't clash with those used here.
+    rows = docs.select(F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in kept]).alias("_others"),
+                       tables.whole_text(text).cast("binary").alias("_text"),
+                       F.coalesce(F.expr(is_training), F.lit(False)).alias("_trains"))
     counts = stage_table(count_words(rows), "word-counts")
     training = counts.filter("n > 0")
     ends = rows.filter("_trains").count()
@@ -215,7 +220,6 @@ def score_documents(docs: DataFrame, is_training: str, vocabulary: str, text: st
     shared = spark.sparkContext.broadcast([
         (bytes(r.word), r.n, r.score) for r in scored.orderBy(F.desc("seen"), "word").limit(COMMON).collect()])
     scale = math.log10(total + distinct + 1)
-    kept = [c for c in docs.columns if c != text]
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = {word: i for i, (word, _, _) in enumerate(shared.value)}
@@ -232,20 +236,20 @@ def score_documents(docs: DataFrame, is_training: str, vocabulary: str, text: st
             columns = [*zip(*found, strict=True)] or [()] * 5
             kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary())]
             yield pa.RecordBatch.from_arrays(
-                [*[batch[c] for c in kept], *[pa.array(c, k) for c, k in zip(columns, kinds, strict=True)]],
-                [*kept, "n_tokens", "_common", "_base", "_score", "_rare"])
+                [batch["_others"], *[pa.array(c, k) for c, k in zip(columns, kinds, strict=True)]],
+                ["_others", "n_tokens", "_common", "_base", "_score", "_rare"])
 
-    schema = docs.select(*kept, F.lit(0).cast("bigint").alias("n_tokens"), F.lit(0).cast("bigint").alias("_common"),
+    schema = rows.select("_others", F.lit(0).cast("bigint").alias("n_tokens"), F.lit(0).cast("bigint").alias("_common"),
                          F.lit(0.0).alias("_base"), F.lit(0.0).alias("_score"),
                          F.lit(None).cast("array<binary>").alias("_rare")).schema
-    first = stage_table(rows.select(*kept, "_text").mapInArrow(look_up, schema).withColumn(
+    first = stage_table(rows.select("_others", "_text").mapInArrow(look_up, schema).withColumn(
         "_row", F.monotonically_increasing_id()), "lattice-scores")
     rare = (first.select("_row", F.explode("_rare").alias("word")).join(scored, "word")
                  .groupBy("_row").agg(F.count_if(F.col("n") > 0).alias("_more"), F.sum("score").alias("_more_score"),
                                       F.sum(F.log10(F.col("n") + 1)).alias("_more_base")))
     end_known = int(ends > 0)
     return first.join(rare, "_row", "left").select(
-        *kept, "n_tokens", (F.col("_common") + F.coalesce("_more", F.lit(0)) + end_known).alias("n_known"),
+        *[F.col(f"_others.`{c}`") for c in kept], "n_tokens", (F.col("_common") + F.coalesce("_more", F.lit(0)) + end_known).alias("n_known"),
         F.lit(total).cast("bigint").alias("train_tokens"),
         (F.col("_base") + F.coalesce("_more_base", F.lit(0.0)) + math.log10(ends + 1)
          - F.col("n_tokens") * scale).alias("base_score"),

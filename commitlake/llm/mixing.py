@@ -17,9 +17,11 @@ from commitlake.session import stage_table
 WEIGHTS = (5, 2, 1)
 # Share of all words that the mix holds, and how often a source may repeat.
 TOTAL, REPEATS = 1.5, 2.0
-# Slices of the key's range within a source.  Words are summed by slice first, so
-# that only one slice at a time is sorted, however large the source.
-SLICES = 1 << 14
+# A source's keys are cut into slices of equal width on a logarithmic scale, so many for
+# each factor of e.  Words are summed by slice first, so that only one slice at a time is
+# sorted.  Whatever the weights, a slice has at most 1 / (e * SLICES) of a source's keys,
+# give or take chance.
+SLICES = 1 << 12
 
 
 def n_words(text: str = "text") -> Column:
@@ -64,6 +66,13 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS,
                        limit, F.coalesce(F.col("_level") * F.col("_weight"), limit)).cast("double").alias("target")))
 
 
+def with_slices(docs: DataFrame, seed: int = 0) -> DataFrame:
+    """``docs`` with each document's key and the slice that it falls into."""
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "content"), 11) + 0.5) / float(1 << 53)
+    return (docs.withColumn("_key", -F.log(uniform) / F.col("quality"))
+                .withColumn("_slice", F.floor(F.log("_key") * SLICES)))
+
+
 def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, total: float = TOTAL, repeats: float = REPEATS,
         seed: int = 0) -> DataFrame:
     """How many words of each document the mix takes.
@@ -75,10 +84,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, total: float = TOTA
     the seed, the id and the content alone, so reruns agree; rows that
     repeat share a key and are taken one after the other.
     """
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "content"), 11) + 0.5) / float(1 << 53)
-    # 1 - exp(-key) spreads the keys of a source over 0 to 1.
-    keyed = (docs.withColumn("_key", -F.log(uniform) / F.col("quality"))
-                 .withColumn("_slice", F.floor((1 - F.exp(-F.col("_key"))) * SLICES)))
+    keyed = with_slices(docs, seed)
     slices = keyed.groupBy("source", "_slice").agg(F.sum("size").alias("_slice_size"))
     in_order = Window.partitionBy("source").orderBy("_slice")
     sizes = slices.groupBy("source").agg(F.sum("_slice_size").cast("bigint").alias("source_size"))
@@ -86,7 +92,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, total: float = TOTA
     slices = (slices.withColumn("_before", F.sum("_slice_size").over(in_order) - F.col("_slice_size"))
                     .join(targets, F.col("source").eqNullSafe(F.col("_source")))
                     .select(F.col("_source"), F.col("_slice").alias("_its_slice"), "_before", "source_size", "target"))
-    # At most SLICES rows for each source, which are few.
+    # A source has no more slices than about 30 * SLICES, and sources are few.
     placed = keyed.join(slices, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_slice") == F.col("_its_slice")))
     in_slice = Window.partitionBy("source", "_slice").orderBy("_key", "doc_id", "content")
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)

@@ -1,15 +1,18 @@
 """A quality classifier on random-indexing word vectors.
 
-Every term has a fixed sparse random index vector.  Its word vector adds the mean of
-its neighbours' index vectors over the training texts.  A document is the mean of the
-vectors of its terms, which a network with one hidden layer turns into a score.  The
-score's temperature is fitted on training rows that the network has not seen.
+Every term has a fixed sparse random index vector.  Its learned vector adds the mean of
+its neighbours' index vectors over the training texts.  Terms are the frequent words and
+the forms of words: a frequent word counts with its own vector and that of its form, a
+rare one with its form's.  A document is the mean of its words, which a network with one
+hidden layer turns into a score.  The score's temperature is fitted on training rows that
+the network has not seen.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -24,8 +27,8 @@ from commitlake.session import stage_table
 DIM, SIGNS, HIDDEN, EPOCHS = 48, 6, 24, 400
 # The classifier is fitted on at most so many labelled rows, chosen by a hash of their id.
 TRAINING_ROWS = 8000
-# Most frequent terms with a learned vector; others have their index vector.
-TERMS = 20_000
+# Most frequent words with a vector of their own, and how often they occur at least.
+TERMS, FREQUENT = 20_000, 5
 REMEMBERED = 200_000
 # Longer words count as several, so that text without spaces is seen whole.
 LONGEST = 60
@@ -34,8 +37,15 @@ AGAIN, EDGE = "<again>", "<edge>"
 RUNS = re.compile(r"([^\W\d_])[^\W\d_]+|(\d)\d+|([^\w\s])\3{3,}")
 
 
-def term(word: str) -> str:
-    """Short words stand for themselves, longer ones for their form: capitals, digits and signs."""
+def words_of(text: str) -> list[str]:
+    words = text.split()
+    if max(map(len, words), default=0) > LONGEST:
+        return [word[at:at + LONGEST] for word in words for at in range(0, len(word), LONGEST)]
+    return words
+
+
+def form(word: str) -> str:
+    """Capitals, digits and signs of a word; a short word is its own form."""
     if len(word) <= 4:
         return word
     letters = "".join(c for c in word if c.isalpha())
@@ -52,32 +62,36 @@ def index_vector(name: str) -> np.ndarray:
 
 @dataclass
 class WordVectors:
-    """Vectors of terms; those without a learned one get their index vector when first seen."""
+    """Vectors of words; forms without a learned vector get their index vector when first seen."""
 
     learned: dict[str, np.ndarray]
     rows: dict[str, int] = field(default_factory=dict)
     words: dict[str, int] = field(default_factory=dict)
     matrix: np.ndarray = field(default_factory=lambda: np.zeros((1024, DIM), np.float32))
 
-    def row(self, name: str) -> int:
+    def vector(self, name: str) -> np.ndarray:
+        return self.learned[name] if name in self.learned else index_vector(name)
+
+    def row(self, word: str) -> int:
+        """The row of a frequent word, or of the form that a rare one shares with others."""
+        shape = word if word == AGAIN else form(word)
+        name = word if word in self.learned else shape
         if name not in self.rows:
             if len(self.rows) == len(self.matrix):
                 self.matrix = np.concatenate([self.matrix, np.zeros_like(self.matrix)])
-            self.matrix[len(self.rows)] = self.learned[name] if name in self.learned else index_vector(name)
+            self.matrix[len(self.rows)] = self.vector(shape) + (self.learned[name] if name != shape else 0)
             self.rows[name] = len(self.rows)
         return self.rows[name]
 
     def places(self, text: str) -> np.ndarray:
-        """Rows of the terms of a text; a word that repeats the one before is a term of its own."""
-        words = text.split()
-        if max(map(len, words), default=0) > LONGEST:
-            words = [word[at:at + LONGEST] for word in words for at in range(0, len(word), LONGEST)]
+        """Rows of the words of a text; a word that repeats the one before is a term of its own."""
+        words = words_of(text)
         if len(self.words) > REMEMBERED:
             self.words, self.rows = {}, {}
         again, known = self.row(AGAIN), self.words
         for word in set(words):
             if word not in known:
-                known[word] = self.row(term(word))
+                known[word] = self.row(word)
         found = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
         found[1:][np.fromiter(map(str.__eq__, words[1:], words), bool, max(0, len(words) - 1))] = again
         return found
@@ -154,8 +168,16 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Classi
     sample = stage_table(docs.select("doc_id", tables.whole_text("text").alias("text"))
                          .join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]), "quality-sample")
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = Counter(w for text in batch["text"].to_pylist() for w in words_of(text))
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.string()), pa.array(found.values(), pa.int64())], ["word", "n"])
+
+    frequent = [r.word for r in sample.select("text").mapInArrow(count, "word string, n bigint").groupBy("word").agg(
+        F.sum("n").alias("n")).filter(F.col("n") >= FREQUENT).orderBy(F.desc("n"), "word").limit(TERMS).collect()]
+
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        plain = WordVectors({})
+        plain = WordVectors({word: index_vector(word) for word in frequent})
         edge = index_vector(EDGE)[None]
         sums: dict[str, np.ndarray] = {}
         for batch in batches:

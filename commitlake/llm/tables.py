@@ -23,6 +23,14 @@ def whole_text(column: str) -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, made longer if ``docs`` has a column of that name."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def held_out(folds: int, fold: int) -> Column:
     """Whether a document belongs to the test fold of its id."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))

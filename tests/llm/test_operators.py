@@ -140,6 +140,15 @@ def test_mix_takes_a_long_document_if_that_is_closer(spark):
     assert len(totals) == 12 and all(abs(r.taken - r.target) <= 500 for r in totals)
 
 
+@pytest.mark.parametrize("quality", [1.0, 0.1])
+def test_no_slice_holds_much_of_a_source(spark, quality):
+    """Keys of any weight spread over slices, so that no task sorts a source whole."""
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("s").alias("source"), F.lit(3).alias("size"),
+                                      F.lit(quality).alias("quality"), F.col("id").alias("content"))
+    largest = mixing.with_slices(docs).groupBy("source", "_slice").count().agg(F.max("count")).first()[0]
+    assert largest < 20
+
+
 def test_shards_keep_their_limit(docs, empty):
     found = sharding.with_shards(docs, 2000).select("shard", F.octet_length("text").alias("n_bytes")).collect()
     assert len(found) == len(ROWS)
@@ -186,6 +195,14 @@ def test_largest_products(spark):
     assert inner_products.largest_products(inner_products.whole_numbers(frame.limit(0)), "true").count() == 0
 
 
+def test_short_vectors_count_as_if_zeros_followed(spark):
+    rows = [(0, [0.5, 0.5]), (50, []), (1, [1.0]), (2, [0.25, 0.25, 9.0]), (3, [-1.0, 0.0])]
+    found = inner_products.largest_products(inner_products.whole_numbers(
+        spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")), "vec_id % 50 = 0").collect()
+    assert sorted((r.query_id, r.vec_id, r.score) for r in found) == [
+        (0, 1, 128 * 256), (0, 2, 2 * 128 * 64), (0, 3, -128 * 256), (0, 50, 0), *[(50, i, 0) for i in range(4)]]
+
+
 def test_lattice_sums_all_segmentations():
     pieces = {b" ": 0.1, b"a": 0.2, b"b": 0.1, b"ab": 0.2, b" a": 0.3, b" ab": 0.1}
     expected = 0.1 * (0.2 * 0.1 + 0.2) + 0.3 * 0.1 + 0.1
@@ -200,6 +217,15 @@ def test_likelihood_of_odd_rows(docs, empty):
     assert lattice_model.score_documents(empty, "true", encoding.vocabulary_file()).count() == 0
 
 
+def test_likelihood_with_clashing_names(docs):
+    plain = lattice_model.score_documents(docs, "true", encoding.vocabulary_file())
+    more = docs.withColumns({c: F.lit("own") for c in ("n_tokens", "Score", "_row", "_score", "_text", "a.b")})
+    found = lattice_model.score_documents(more, "true", encoding.vocabulary_file())
+    assert sorted(found.columns) == sorted([*plain.columns, "_row", "_score", "_text", "a.b"])
+    assert sorted(found.select(plain.columns).collect(), key=str) == sorted(plain.collect(), key=str)
+    assert {r["_score"] for r in found.collect()} == {"own"}
+
+
 def test_likelihood_uses_every_training_word(docs, monkeypatch):
     """However few words are looked up without a join."""
     found = []
@@ -243,6 +269,20 @@ def test_classifier_on_unseen_rows(spark, docs):
     assert quality.score(docs, quality.fit(frame, labels.limit(0))).first().score == 0.5
 
 
+def test_frequent_words_have_vectors_of_their_own(spark):
+    """Texts that differ only in plain long words can be told apart."""
+    random.seed(3)
+    kinds = ["wonderful science explains nature".split(), "terrible garbage annoys people".split()]
+    rows = [(i, " ".join(random.choice([*kinds[i % 2], "the", "of"]) for _ in range(40))) for i in range(400)]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string")
+    model = quality.fit(frame, frame.filter("doc_id < 300").selectExpr("doc_id", "int(doc_id % 2) quality"))
+    found = quality.score(frame.filter("doc_id >= 300"), model).collect()
+    assert all((r.score >= 0.5) == (r.doc_id % 2 == 1) for r in found)
+    words = quality.WordVectors(model.vectors)
+    assert not np.allclose(words.document("wonderful"), words.document("terrible"))
+    assert np.allclose(words.document("unheardof"), words.document("neverseen"))
+
+
 def test_classifier_sees_all_of_a_long_word():
     words = quality.WordVectors({})
     pieces = ["abc1" * 15, "漢字?!" * 15, "X-9" * 20, "end"]

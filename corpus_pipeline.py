@@ -13,8 +13,9 @@ from commitlake.session import stage_table
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    scored = quality.score(docs, quality.training_model(spark, base_dir, docs), out="_score")
-    return scored.filter(scored["_score"] >= quality.THRESHOLD).select(*docs.columns)
+    score = tables.free_name(docs, "_score")
+    scored = quality.score(docs, quality.training_model(spark, base_dir, docs), out=score)
+    return scored.filter(scored[score] >= quality.THRESHOLD).select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -209,8 +209,9 @@ def similar_sets(texts: DataFrame, words: int = WORDS, percent: int = PERCENT) -
     firsts = stage_table(known.groupBy("name").agg(F.min("row").alias("row")), "first-rows")
     lone = stage_table(unlike_any(texts, words, percent), "lone-sets")
     rest = stage_table(firsts.join(lone, "name", "left_anti").select("row"), "rows-left")
-    left_texts = texts.join(rest, "row", "left_semi")
-    members = stage_table(index(left_texts, words, percent).join(firsts, "name").select(
+    # Only these sets can have partners.  Their texts move here, once.
+    texts = stage_table(texts.select("row", "text").join(rest, "row", "left_semi"), "texts-left")
+    members = stage_table(index(texts, words, percent).join(firsts, "name").select(
         "entry", "row", "size", "shared", F.col("row").alias("component")), "index")
     n_members, links, before, turn = members.count(), None, None, 0
     while True:

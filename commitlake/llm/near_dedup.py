@@ -80,7 +80,7 @@ def sketches(numbered: DataFrame, words: int) -> DataFrame:
         + ", ".join(f"{p} bigint" for p in PARITY))
 
 
-def linked(pairs: DataFrame, known: DataFrame, numbered: DataFrame, words: int, percent: int) -> DataFrame:
+def linked(pairs: DataFrame, known: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of the candidate pairs ``a``, ``b`` that are similar."""
 
     def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,7 +92,7 @@ def linked(pairs: DataFrame, known: DataFrame, numbered: DataFrame, words: int,
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(near))
 
     candidates = beside(pairs, known, "sketch", "n_shingles").mapInArrow(close, "a bigint, b bigint")
-    return similar(stage_table(candidates, "candidates"), numbered, words, percent)
+    return similar(stage_table(candidates, "candidates"), texts, words, percent)
 
 
 def near_copies(numbered: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -118,6 +118,10 @@ def near_copies(numbered: DataFrame, words: int = WORDS, percent: int = PERCENT)
     members = stage_table(places.join(shared, ["band", "key"]).select(
         "band", "key", "row", "n_shingles", F.sum("_n").over(Window.partitionBy("row")).alias("company"),
         F.col("row").alias("component")), "members")
+    # Only rows that share a bucket are ever compared.  Their texts move here, once.
+    met = stage_table(members.select("row").distinct(), "rows-in-company")
+    marks = stage_table(known.select("row", "n_shingles", "sketch", *PARITY).join(met, "row", "left_semi"), "marks")
+    texts = stage_table(numbered.select("row", "text").join(met, "row", "left_semi"), "texts-in-company")
 
     n_members = members.count()
     links = None
@@ -138,8 +142,8 @@ def near_copies(numbered: DataFrame, words: int = WORDS, percent: int = PERCENT)
         if last:
             # The parities of two sets rule out nearly all pairs just below the threshold.
             crowded = buckets.filter("_open > 0").select("band", "key")
-            marks = known.select("row", *PARITY)
-            theirs = stage_table(theirs.join(crowded, ["band", "key"], "left_semi").join(marks, "row"), "open-members")
+            theirs = stage_table(theirs.join(crowded, ["band", "key"], "left_semi").join(
+                marks.select("row", *PARITY), "row"), "open-members")
             ours = theirs.select("band", "key", F.col("row").alias("a"), F.col("component").alias("_of_a"),
                                  *[F.col(c).alias(f"_{c}") for c in ("size", *PARITY)])
         else:
@@ -154,7 +158,7 @@ def near_copies(numbered: DataFrame, words: int = WORDS, percent: int = PERCENT)
             pairs = pairs.groupBy("row").agg(F.array(F.min("_rank"), F.max("_rank")).alias("_hubs")).select(
                 "row", F.explode("_hubs.row").alias("a"))
         pairs = pairs.select(F.least("a", "row").alias("a"), F.greatest("a", "row").alias("b")).distinct()
-        found = stage_table(linked(pairs, known, numbered, words, percent), "near-links")
+        found = stage_table(linked(pairs, marks, texts, words, percent), "near-links")
         links = found if links is None else links.union(found)
         if last:
             break

@@ -31,6 +31,7 @@ class LoadResult:
     facts: DataFrame             # commit facts in processing order
     commits: DataFrame           # merged commits
     warehouse: Warehouse         # the four tables after the load
+    compat: bool = False         # each log's last record was lost
 
     @property
     def good(self) -> DataFrame:
@@ -39,15 +40,10 @@ class LoadResult:
     @property
     def quarantine(self) -> DataFrame:
         """Bad records with their raw text, fetched for those records only."""
-        bad = self.parsed.filter(F.col("reason").isNotNull())
-        text = records.record_text(self.log_lines, bad.select(
-            "log_id", "seq", "first_line_no", "last_line_no"))
-        return (bad.join(text, ["log_id", "seq"], "left")
-                   .select("log_id", "seq", "repo_path", "reason", "raw"))
+        return records.quarantine(self.log_lines, self.parsed, last_lost=self.compat)
 
 
-PARSED_KEEP = ["log_id", "seq", "repo_path", "delivered_at", "first_line", "n_lines",
-               "first_line_no", "last_line_no",
+PARSED_KEEP = ["log_id", "seq", "repo_path", "delivered_at", "first_line_no",
                "hash", "valid", "dt", "files", "inserts", "deletes", "has_summary", "mentions",
                "author_name", "author_email", "reviewer_name", "reviewer_email", "reason"]
 
@@ -55,7 +51,7 @@ PARSED_KEEP = ["log_id", "seq", "repo_path", "delivered_at", "first_line", "n_li
 def parse_logs(log_lines: DataFrame, compat: bool = False) -> DataFrame:
     """Every record parsed and staged as Parquet, with its log's position in
     processing order; compat loses each log's last record."""
-    parsed = records.parsed_records(log_lines, keep_empty_email=compat, with_raw=False)
+    parsed = records.telling_records(log_lines, keep_empty_email=compat)
     if compat:
         parsed = records.drop_last_record(parsed)
     positions = identity.log_positions(log_lines)
@@ -92,7 +88,7 @@ def load(log_lines: DataFrame, roster_lines: DataFrame | None, start: Warehouse,
         commits=commits,
     )
     return LoadResult(log_lines=log_lines, parsed=parsed, roster_rows=rows, uses=uses, resolution=resolution,
-                      repositories=repos, facts=facts, commits=commits, warehouse=wh)
+                      repositories=repos, facts=facts, commits=commits, warehouse=wh, compat=compat)
 
 
 def roster_only(roster_lines: DataFrame, start: Warehouse, compat: bool = False):

@@ -117,29 +117,49 @@ def chunk_offsets(log_lines: DataFrame, chunk_size: int = ordering.DEFAULT_CHUNK
             .select("log_id", "_chunk", "_before", "_leading"))
 
 
-def telling_lines(log_lines: DataFrame, also: F.Column | None = None) -> DataFrame:
-    """The lines that hash, date, mentions and change counts can come from, and those
-    that ``also`` holds for.
+def is_telling() -> F.Column:
+    """Whether hash, date, mentions or change counts can come from a line.
 
     The tests on the raw line let some others through, which do no harm.
     """
     line = F.col("line")
-    telling = (line.startswith("commit ") | line.startswith("Date: ")
-               | line.contains("Author: ") | line.contains(" changed"))
-    return log_lines.filter(telling if also is None else telling | also)
+    return (line.startswith("commit ") | line.startswith("Date: ")
+            | line.contains("Author: ") | line.contains(" changed"))
+
+
+def telling_lines(log_lines: DataFrame, also: F.Column | None = None) -> DataFrame:
+    """The telling lines, and those that ``also`` holds for."""
+    return log_lines.filter(is_telling() if also is None else is_telling() | also)
+
+
+def silent_beginnings(log_lines: DataFrame) -> DataFrame:
+    """An empty line in place of each log's first line, unless that is a telling one.
+
+    It stands for text before the first commit, which is a record without telling lines.
+    """
+    first_telling = F.min(F.when(is_telling(), F.col("line_no")))
+    return (log_lines.groupBy("log_id", "repo_path", "delivered_at")
+                     .agg(F.min("line_no").alias("line_no"), first_telling.alias("_telling"))
+                     .filter(F.col("_telling").isNull() | (F.col("_telling") > F.col("line_no")))
+                     .withColumn("line", F.lit("")).drop("_telling"))
 
 
 def numbered_lines(log_lines: DataFrame, chunk_size: int = ordering.DEFAULT_CHUNK,
-                   telling_only: bool = False, also: F.Column | None = None) -> DataFrame:
+                   telling_only: bool = False, also: F.Column | None = None,
+                   beginnings: bool = False) -> DataFrame:
     """Unique, classified lines with the ``seq`` of the record they belong to.
 
     Lines are clustered by (log_id, chunk) once; within a chunk a running
     count of record starts numbers them, and the small per-chunk offsets
     shift the count to the position within the whole log.  With
     ``telling_only``, message text and file lines stay out of the shuffle, but for
-    those that ``also`` holds for.
+    those that ``also`` holds for.  With ``beginnings``, text before a log's first commit
+    still has a line.
     """
-    base = unique_lines(telling_lines(log_lines, also) if telling_only else log_lines, chunk_size)
+    lines = telling_lines(log_lines, also) if telling_only else log_lines
+    if beginnings:
+        lines = lines.unionByName(silent_beginnings(log_lines), allowMissingColumns=True)
+    base = unique_lines(lines, chunk_size)
     starts = F.col("t").startswith("commit ").cast("int")
     in_chunk = (Window.partitionBy("log_id", "_chunk").orderBy("line_no")
                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -305,6 +325,15 @@ def parsed_records(log_lines: DataFrame, keep_empty_email: bool = False,
     return _derive(recs, keep_empty_email)
 
 
+def telling_records(log_lines: DataFrame, keep_empty_email: bool = False) -> DataFrame:
+    """As :func:`parsed_records`, from telling lines alone.
+
+    What only the other lines know is left out: text, first line, number of lines and end.
+    """
+    lines = numbered_lines(log_lines, telling_only=True, beginnings=True)
+    return _derive(summarise(lines, with_raw=False), keep_empty_email).drop("first_line", "n_lines", "last_line_no")
+
+
 PARSED_COLUMNS = ["log_id", "seq", "repo_path", "delivered_at", "hash", "author_name",
                   "author_email", "reviewer_name", "reviewer_email", "dt", "files",
                   "inserts", "deletes"]
@@ -344,6 +373,24 @@ def log_quarantine(parsed: DataFrame) -> DataFrame:
                   .select("log_id", "seq", "repo_path", "reason", "raw"))
 
 
+def quarantine(log_lines: DataFrame, parsed: DataFrame, last_lost: bool = False) -> DataFrame:
+    """Bad records of :func:`telling_records`, a stored table, with their text.
+
+    A record ends before the next one starts.  ``last_lost`` says that ``parsed`` lacks
+    each log's last record.
+    """
+    bad = parsed.filter(F.col("reason").isNotNull()).select(
+        "log_id", "seq", "repo_path", "reason", "first_line_no")
+    following = parsed.select("log_id", (F.col("seq") - 1).alias("seq"), (F.col("first_line_no") - 1).alias("_until"))
+    is_start = text.rstrip(F.col("line")).startswith("commit ")
+    end = F.max(F.when(is_start, F.col("line_no"))) - 1 if last_lost else F.max("line_no")
+    spans = (bad.join(following, ["log_id", "seq"], "left")
+                .join(log_lines.groupBy("log_id").agg(end.alias("_end")), "log_id")
+                .select("log_id", "seq", "first_line_no", F.coalesce("_until", "_end").alias("last_line_no")))
+    return (bad.join(record_text(log_lines, spans), ["log_id", "seq"], "left")
+               .select("log_id", "seq", "repo_path", "reason", "raw"))
+
+
 def drop_last_record(parsed: DataFrame) -> DataFrame:
     """Drops each log's highest-seq record, as the replaced single-machine loader lost it.
 

@@ -9,43 +9,43 @@ from commitlake.session import stage_table
 from commitlake.sources import tables
 
 
-def _parsed(spark: SparkSession, base_dir: str, keep_empty_email: bool = False) -> DataFrame:
-    return records.parsed_records(tables.read_log_lines(spark, base_dir), keep_empty_email)
+def _telling(spark: SparkSession, base_dir: str) -> DataFrame:
+    return records.telling_records(tables.read_log_lines(spark, base_dir))
 
 
 def log_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every delivered log cut into commit records, with raw text."""
-    return records.log_records(_parsed(spark, base_dir))
+    return records.log_records(records.records(tables.read_log_lines(spark, base_dir)))
 
 
 def commit_hash(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each record's hash, its validity, and whether refs decorated it."""
-    return extract.commit_hash(_parsed(spark, base_dir))
+    return extract.commit_hash(_telling(spark, base_dir))
 
 
 def commit_timestamp(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each record's author date as a zoneless UTC timestamp and its offset."""
-    return extract.commit_timestamp(_parsed(spark, base_dir))
+    return extract.commit_timestamp(_telling(spark, base_dir))
 
 
 def author_mentions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every ``Author:`` line of every record, in line order."""
-    return extract.author_mentions(_parsed(spark, base_dir))
+    return extract.author_mentions(_telling(spark, base_dir))
 
 
 def split_identity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every ``Author:`` mention split into name and mail."""
-    return extract.split_mentions(_parsed(spark, base_dir))
+    return extract.split_mentions(_telling(spark, base_dir))
 
 
 def author_reviewer(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each record's author (last mention) and reviewer (first of several)."""
-    return extract.author_reviewer(_parsed(spark, base_dir))
+    return extract.author_reviewer(_telling(spark, base_dir))
 
 
 def change_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Files, insertions and deletions from each record's last summary line."""
-    return extract.change_stats(_parsed(spark, base_dir))
+    return extract.change_stats(_telling(spark, base_dir))
 
 
 def parse_commits(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -55,7 +55,8 @@ def parse_commits(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def log_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records the loader cannot take, with raw text and a reason, written to a table."""
-    return stage_table(records.log_quarantine(_parsed(spark, base_dir)), "log-quarantine")
+    parsed = stage_table(_telling(spark, base_dir).select("log_id", "seq", "repo_path", "reason", "first_line_no"), "parsed")
+    return stage_table(records.quarantine(tables.read_log_lines(spark, base_dir), parsed), "log-quarantine")
 
 
 def log_file_audit(spark: SparkSession, base_dir: str) -> DataFrame:

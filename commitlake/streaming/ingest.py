@@ -152,7 +152,7 @@ class StreamVelocity:
         label = batch_label(batch_id)
         if self.store.find(label) is not None:
             return
-        good = records.parse_commits(records.parsed_records(batch, with_raw=False))
+        good = records.good_commits(batch)
         cols = [c.split()[0] for c in self.STATE.split(", ")]
         merged = self._state(label).unionByName(good.select(*cols))
         latest = extract.latest_per_key(merged, ["repo_path", "hash"],
@@ -179,7 +179,7 @@ class StreamCounts:
         label = batch_label(batch_id)
         if self.table.done(label):
             return
-        parsed = records.parsed_records(batch, with_raw=False)
+        parsed = records.telling_records(batch)
         per_log = parsed.groupBy("log_id").agg(
             F.first("repo_path").alias("repo_path"),
             F.count(F.when(F.col("reason").isNull(), 1)).alias("records"),

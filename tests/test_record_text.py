@@ -1,5 +1,7 @@
 """Text of selected records, read back from the raw lines."""
 
+from pyspark.sql import functions as F
+
 from commitlake.operators import records
 
 
@@ -13,3 +15,23 @@ def test_text_of_every_record_over_chunk_borders(spark):
     for size in (2, 3, 100):
         found = records.record_text(frame, spans, chunk_size=size).collect()
         assert sorted(tuple(r) for r in found) == [(1, 0, "junk"), (1, 1, "commit x\n  a"), (1, 2, "commit y\n\nb\nc")]
+
+
+def test_records_from_telling_lines_equal_those_from_all(spark):
+    # Made-up logs: text before the first commit with and without telling lines, a log of such text alone, bad hashes.
+    good = "commit " + "a" * 40
+    logs = {1: ["junk", "more", good, "Author: A <a@b>", "", "text"], 2: ["Date:   never", "junk", "commit x", "y", good],
+            3: ["only", "text"], 4: [good, "Date:   bad", "tail", " "], 5: ["commit ", "z", "commit x"]}
+    lines = spark.createDataFrame(
+        [(log, "r", i + 3, line) for log, text in logs.items() for i, line in enumerate(text)] * 2,
+        "log_id bigint, repo_path string, line_no int, line string").withColumn("delivered_at", F.current_date().cast("timestamp"))
+    full, lean = records.parsed_records(lines), records.telling_records(lines)
+    for lost in (False, True):
+        if lost:
+            full, lean = records.drop_last_record(full), records.drop_last_record(lean)
+        found = [sorted(map(str, df.select("log_id", "seq", "reason", "hash", "author_name", "first_line_no").collect()))
+                       for df in (full, lean)]
+        assert found[0] == found[1]
+        texts = [sorted(map(str, df.collect())) for df in (
+            records.log_quarantine(full), records.quarantine(lines, lean, last_lost=lost))]
+        assert texts[0] == texts[1] and texts[0]

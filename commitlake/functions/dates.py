@@ -28,43 +28,31 @@ def date_fields(text: Column) -> Column:
     return F.when(text.rlike(GIT_DATE_SHAPE), F.split(text, "\\s+"))
 
 
-def parse_fields(parts: Column) -> Column:
-    """A struct ``(dt timestamp_ntz, offset_minutes int, ok boolean)`` from
-    the fields of :func:`date_fields`.
+def local_time(parts: Column) -> Column:
+    """The date's zoneless local time from the fields of :func:`date_fields`.
 
-    ``ok`` is false for a NULL input, an unknown weekday or month, an
-    impossible calendar date or time, or an offset of 24 hours or more;
-    ``dt`` and ``offset_minutes`` are then NULL.
+    NULL for an unknown weekday or month, an impossible calendar date or time, or an
+    offset of 24 hours or more.
     """
-    weekday = F.lower(parts[0])
-    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.lower(parts[1])).cast("int")
-    day = parts[2].cast("int")
-    clock = parts[3]
-    hour = F.substring(clock, 1, 2).cast("int")
-    minute = F.substring(clock, 4, 2).cast("int")
-    second = F.substring(clock, 7, 2).cast("int")
-    year = parts[4].cast("int")
-    zone = parts[5]
-    sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    off_hours = F.substring(zone, 2, 2).cast("int")
-    off_minutes = F.substring(zone, 4, 2).cast("int")
+    # Each name takes four characters of the list, so its place tells the month.
+    month = (F.instr(F.lit(f",{','.join(MONTHS)},"), F.concat(F.lit(","), F.lower(parts[1]), F.lit(","))) + 3) / 4
+    known = (F.lower(parts[0]).isin(WEEKDAYS) & (month >= 1)
+             & (F.substring(parts[5], 2, 2) <= "23") & (F.substring(parts[5], 4, 2) <= "59"))
+    text = F.concat(parts[4], F.lit("-"), month.cast("int").cast("string"), F.lit("-"), parts[2], F.lit(" "), parts[3])
+    return F.when(known, text.try_cast("timestamp_ntz"))
+
+
+def parse_fields(parts: Column, local: Column | None = None) -> Column:
+    """A struct ``(dt timestamp_ntz, offset_minutes int, ok boolean)`` from the fields
+    of :func:`date_fields` and their :func:`local_time`.
 
-    local = F.try_make_timestamp_ntz(
-        years=year, months=month, days=day, hours=hour, mins=minute,
-        secs=second.cast("decimal(16,6)"))
-    offset = sign * (off_hours * 60 + off_minutes)
-    ok = (
-        parts.isNotNull()
-        & weekday.isin(WEEKDAYS)
-        & (month > 0)
-        & (hour <= 23) & (minute <= 59) & (second <= 59)
-        & (off_hours <= 23) & (off_minutes <= 59)
-        & local.isNotNull()
-    )
-    ok = F.coalesce(ok, F.lit(False))
-    dt = F.timestamp_add("MINUTE", -offset, local)
-    return F.struct(
-        F.when(ok, dt).alias("dt"),
-        F.when(ok, offset).cast("int").alias("offset_minutes"),
-        ok.alias("ok"),
-    )
+    ``ok`` is false without a local time; ``dt`` and ``offset_minutes`` are then NULL.
+    The local time is best a column of its own: written out three times here, the
+    expression grows beyond what the JVM compiles.
+    """
+    local = local_time(parts) if local is None else local
+    zone = parts[5]
+    minutes = F.substring(zone, 2, 2).cast("int") * 60 + F.substring(zone, 4, 2).cast("int")
+    offset = F.when(local.isNotNull(), F.when(zone.startswith("-"), -minutes).otherwise(minutes))
+    return F.struct(F.timestamp_add("MINUTE", -offset, local).alias("dt"), offset.alias("offset_minutes"),
+                    local.isNotNull().alias("ok"))

@@ -6,7 +6,8 @@ U+00A0, U+1680, U+2000..U+200A, U+2028, U+2029, U+202F, U+205F and U+3000.
 The byte-order mark U+FEFF is not white space.
 
 Trimming uses Spark's character-set trims, which are plain scans rather
-than regular expressions.
+than regular expressions.  They take a text apart into characters, so they
+only see texts that begin or end with white space.
 """
 
 from __future__ import annotations
@@ -22,14 +23,19 @@ WHITESPACE_CHARS = (
 )
 
 
+def _is_space(char: Column) -> Column:
+    return F.contains(F.lit(WHITESPACE_CHARS), char)
+
+
 def rstrip(col: Column) -> Column:
     """Remove trailing white space."""
-    return F.rtrim(col, F.lit(WHITESPACE_CHARS))
+    return F.when(_is_space(F.substring(col, -1, 1)), F.rtrim(col, F.lit(WHITESPACE_CHARS))).otherwise(col)
 
 
 def lstrip(col: Column) -> Column:
     """Remove leading white space."""
-    return F.ltrim(col, F.lit(WHITESPACE_CHARS))
+    rest = F.ltrim(col)  # most of it is plain spaces
+    return F.when(_is_space(F.substring(rest, 1, 1)), F.ltrim(rest, F.lit(WHITESPACE_CHARS))).otherwise(rest)
 
 
 def strip(col: Column) -> Column:

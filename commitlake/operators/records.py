@@ -33,22 +33,30 @@ def processing_rank(prefix: str = "") -> F.Column:
     return F.struct(*[F.col(prefix + c).alias(c) for c in ORDER_COLUMNS])
 
 
+def dated_lines(lines: DataFrame) -> DataFrame:
+    """Adds ``t``, the line without trailing white space, and the date of ``Date: `` lines."""
+    df = lines.withColumn("t", text.rstrip(F.col("line"))).withColumn("is_date", F.col("t").startswith("Date: "))
+    date_text = text.lstrip(F.substring(F.col("t"), 6, 1 << 30))
+    return (df.withColumn("date_text", F.when(F.col("is_date"), date_text))
+              .withColumn("date_parts", F.when(F.col("is_date"), dates.date_fields(F.col("date_text"))))
+              .withColumn("date_local", dates.local_time(F.col("date_parts")))
+              .withColumn("date", F.when(F.col("is_date"), dates.parse_fields(F.col("date_parts"), F.col("date_local"))))
+              .drop("date_parts", "date_local"))
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Per-line flags and extractions used to build records.
+    """Per-line flags and extractions used to build records, for :func:`dated_lines`.
 
-    ``t`` is the line without trailing white space and ``s`` the line
-    stripped on both sides.  A mention is an ``Author: `` line (after
+    ``s`` is the line stripped on both sides.  A mention is an ``Author: `` line (after
     stripping) that is neither a ``commit `` nor a ``Date: `` line; summary
     candidates are all other lines.  Intermediate values are materialised
     as columns so each line is trimmed and matched only once.
     """
-    df = lines.withColumn("t", text.rstrip(F.col("line")))
-    df = df.withColumn("s", text.lstrip(F.col("t")))
+    df = lines.withColumn("s", text.lstrip(F.col("t")))
     is_start = F.col("t").startswith("commit ")
-    is_date = F.col("t").startswith("Date: ")
+    is_date = F.col("is_date")
     author_like = F.col("s").startswith("Author: ")
     df = (df.withColumn("is_start", is_start)
-            .withColumn("is_date", is_date)
             .withColumn("is_mention", ~is_start & ~is_date & author_like)
             .withColumn("is_candidate", ~is_start & ~is_date & ~author_like))
     df = df.withColumn("mention_text",
@@ -58,12 +66,6 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     df = df.withColumn("mention", F.when(F.col("is_mention"), F.struct(
         F.col("line_no").alias("pos_line"), F.col("mention_text").alias("text"),
         F.col("who").alias("who"))))
-    date_text = text.lstrip(F.substring(F.col("t"), 6, 1 << 30))
-    df = (df.withColumn("date_text", F.when(F.col("is_date"), date_text))
-            .withColumn("date_parts", F.when(F.col("is_date"),
-                                             dates.date_fields(F.col("date_text"))))
-            .withColumn("date", F.when(F.col("is_date"),
-                                       dates.parse_fields(F.col("date_parts")))))
     # The cheap substring test skips the regular expression on most lines.
     hit = (F.col("is_candidate") & F.col("t").contains(" changed")
            & stats.has_summary(F.col("t")))
@@ -163,12 +165,13 @@ def numbered_lines(log_lines: DataFrame, chunk_size: int = ordering.DEFAULT_CHUN
     starts = F.col("t").startswith("commit ").cast("int")
     in_chunk = (Window.partitionBy("log_id", "_chunk").orderBy("line_no")
                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = (base.withColumn("t", text.rstrip(F.col("line")))
-                 .withColumn("_local", F.sum(starts).over(in_chunk)))
+    # Dates are read ahead of the count and the rest after it: in one go, the generated
+    # code is longer than what the JVM compiles.
+    local = dated_lines(base).withColumn("_local", F.sum(starts).over(in_chunk))
     seq = F.col("_local") + F.col("_before") + F.col("_leading")
     numbered = (local.join(chunk_offsets(log_lines, chunk_size), ["log_id", "_chunk"])
                      .withColumn("seq", seq.cast("int"))
-                     .drop("_local", "_before", "_leading", "t"))
+                     .drop("_local", "_before", "_leading"))
     return classify_lines(numbered)
 
 

@@ -211,10 +211,10 @@ def resolve(uses: DataFrame, committers: DataFrame, companies: DataFrame) -> Res
     created = accepted.join(first, on).select(accepted.name, accepted.email, accepted.rank,
                                               "first")
     created = ordering.sequential_ids(created, ["rank"], _max_id(committers) + 1, "person_id")
-    created = stage_table(created.select(
+    created = created.select(
         "person_id", "name", "email",
         F.coalesce(F.col("first.company"), F.lit("Other")).alias("company"),
-        F.col("first.source").alias("source"), "rank"), "created-people")
+        F.col("first.source").alias("source"), "rank")
 
     # Companies: an exact name match reuses the smallest stored id; other
     # names get new ids in the order their first person was created.
@@ -223,8 +223,7 @@ def resolve(uses: DataFrame, committers: DataFrame, companies: DataFrame) -> Res
     with_known = created.join(known.withColumnRenamed("name", "company"), "company", "left")
     missing = (with_known.filter(F.col("company_id").isNull())
                          .groupBy("company").agg(F.min("rank").alias("rank")))
-    new_companies = stage_table(ordering.sequential_ids(
-        missing, ["rank"], _max_id(companies) + 1, "new_company_id"), "new-companies")
+    new_companies = ordering.sequential_ids(missing, ["rank"], _max_id(companies) + 1, "new_company_id")
     created = stage_table(
         with_known.join(new_companies.select("company", "new_company_id"), "company", "left")
                   .select("person_id", "name", "email", "company",

@@ -22,7 +22,6 @@ from commitlake.sources.tables import Warehouse
 
 @dataclass(frozen=True)
 class LoadResult:
-    log_lines: DataFrame         # the raw lines loaded
     parsed: DataFrame            # every record with its quarantine reason
     roster_rows: DataFrame | None
     uses: DataFrame              # roster and log uses in use order
@@ -31,16 +30,19 @@ class LoadResult:
     facts: DataFrame             # commit facts in processing order
     commits: DataFrame           # merged commits
     warehouse: Warehouse         # the four tables after the load
-    compat: bool = False         # each log's last record was lost
+    quarantine: DataFrame        # bad records with their raw text, fetched for those records only
 
     @property
     def good(self) -> DataFrame:
         return self.parsed.filter(F.col("reason").isNull())
 
-    @property
-    def quarantine(self) -> DataFrame:
-        """Bad records with their raw text, fetched for those records only."""
-        return records.quarantine(self.log_lines, self.parsed, last_lost=self.compat)
+
+@dataclass(frozen=True)
+class ReadLogs:
+    """Logs read once, for several loads; each takes all or some of them."""
+
+    parsed: DataFrame            # records as :func:`parse_all` gives them
+    quarantine: DataFrame        # the bad ones with their text
 
 
 PARSED_KEEP = ["log_id", "seq", "repo_path", "delivered_at", "first_line_no",
@@ -48,20 +50,38 @@ PARSED_KEEP = ["log_id", "seq", "repo_path", "delivered_at", "first_line_no",
                "author_name", "author_email", "reviewer_name", "reviewer_email", "reason"]
 
 
-def parse_logs(log_lines: DataFrame, compat: bool = False) -> DataFrame:
+def parse_all(log_lines: DataFrame) -> DataFrame:
     """Every record parsed and staged as Parquet, with its log's position in
-    processing order; compat loses each log's last record."""
-    parsed = records.telling_records(log_lines, keep_empty_email=compat)
-    if compat:
-        parsed = records.drop_last_record(parsed)
+    processing order.  Empty mails stay ``''``."""
+    parsed = records.telling_records(log_lines, keep_empty_email=True)
     positions = identity.log_positions(log_lines)
     return stage_table(parsed.select(*PARSED_KEEP).join(positions, "log_id"), "parsed")
 
 
-def resolve_people(log_lines: DataFrame, roster_lines: DataFrame | None, start: Warehouse, compat: bool = False
+def as_loaded(parsed: DataFrame, compat: bool) -> DataFrame:
+    """Records of :func:`parse_all` as a load takes them: an empty mail is none;
+    compat keeps it and loses each log's last record."""
+    if compat:
+        return records.drop_last_record(parsed)
+    return parsed.withColumns({mail: F.when(F.col(mail) != "", F.col(mail)) for mail in ("author_email", "reviewer_email")})
+
+
+def parse_logs(log_lines: DataFrame, compat: bool = False) -> DataFrame:
+    """Every record of the logs as a load takes it."""
+    return as_loaded(parse_all(log_lines), compat)
+
+
+def read_logs(log_lines: DataFrame) -> ReadLogs:
+    """Parse and quarantine the records of logs that several loads take."""
+    parsed = parse_all(log_lines)
+    return ReadLogs(parsed, stage_table(records.quarantine(log_lines, parsed), "quarantine"))
+
+
+def resolve_people(log_lines: DataFrame, roster_lines: DataFrame | None, start: Warehouse, compat: bool = False,
+                   logs: ReadLogs | None = None
                    ) -> tuple[DataFrame, DataFrame | None, DataFrame, identity.Resolution]:
     """The part of a load that finds people: parsed records, roster rows, uses, resolution."""
-    parsed = parse_logs(log_lines, compat)
+    parsed = parse_logs(log_lines, compat) if logs is None else as_loaded(logs.parsed, compat)
     rows = None
     uses = identity.log_uses(parsed, identity.canonical_names(
         identity.good_mentions(parsed, keep_empty_email=compat), compat), compat)
@@ -73,12 +93,20 @@ def resolve_people(log_lines: DataFrame, roster_lines: DataFrame | None, start:
     return parsed, rows, uses, identity.resolve(uses, start.committers, start.companies)
 
 
-def load(log_lines: DataFrame, roster_lines: DataFrame | None, start: Warehouse,
-         compat: bool = False) -> LoadResult:
-    """Load the roster (if any) and all logs onto ``start``."""
-    parsed, rows, uses, resolution = resolve_people(log_lines, roster_lines, start, compat)
+def load(log_lines: DataFrame | None, roster_lines: DataFrame | None, start: Warehouse,
+         compat: bool = False, logs: ReadLogs | None = None) -> LoadResult:
+    """Load the roster (if any) and all logs onto ``start``.
+
+    ``logs`` holds them if they have been read before; ``log_lines`` isn't used then.
+    """
+    parsed, rows, uses, resolution = resolve_people(log_lines, roster_lines, start, compat, logs)
+    if logs is None:
+        quarantine = records.quarantine(log_lines, parsed, last_lost=compat)
+    else:
+        quarantine = logs.quarantine.join(parsed.filter(F.col("reason").isNotNull()).select("log_id", "seq"),
+                                          ["log_id", "seq"], "left_semi").select(logs.quarantine.columns)
     good = parsed.filter(F.col("reason").isNull())
-    repos = stage_table(merge.repository_dim(good, start.repositories), "repositories")
+    repos = merge.repository_dim(good, start.repositories)
     facts = stage_table(merge.commit_fact(good, repos, resolution.lookup), "facts")
     commits = merge.commit_upsert(start.commits, facts)
     wh = Warehouse(
@@ -87,8 +115,8 @@ def load(log_lines: DataFrame, roster_lines: DataFrame | None, start: Warehouse,
         repositories=repos.drop("is_new"),
         commits=commits,
     )
-    return LoadResult(log_lines=log_lines, parsed=parsed, roster_rows=rows, uses=uses, resolution=resolution,
-                      repositories=repos, facts=facts, commits=commits, warehouse=wh, compat=compat)
+    return LoadResult(parsed=parsed, roster_rows=rows, uses=uses, resolution=resolution,
+                      repositories=repos, facts=facts, commits=commits, warehouse=wh, quarantine=quarantine)
 
 
 def roster_only(roster_lines: DataFrame, start: Warehouse, compat: bool = False):

@@ -21,11 +21,14 @@ from commitlake.sources import exports, tables, text_files
 from commitlake.sources.warehouse import warehouse_store, write_counts
 
 
-def build(spark: SparkSession, base_dir: str, compat: bool = False) -> tables.Warehouse:
-    """Load roster and logs into an empty warehouse; return the written version."""
+def build(spark: SparkSession, base_dir: str, compat: bool = False, logs: load.ReadLogs | None = None) -> tables.Warehouse:
+    """Load roster and logs into an empty warehouse; return the written version.
+
+    ``logs`` holds the logs if they have been read before.
+    """
     result = load.load(tables.read_log_lines(spark, base_dir),
                        tables.read_roster_lines(spark, base_dir),
-                       tables.empty_warehouse(spark), compat=compat)
+                       tables.empty_warehouse(spark), compat=compat, logs=logs)
     store, _, folder = persist_load(spark, result)
     return store.read(folder)
 
@@ -118,9 +121,10 @@ def compat_repo_velocity(spark: SparkSession, base_dir: str) -> DataFrame:
 def compat_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     """Commits whose result differs between the default and compat builds."""
     cols = ["author_name", "author_email", "dt", "files", "inserts", "deletes"]
-    default = load.named_commits(build(spark, base_dir)).select(
+    logs = load.read_logs(tables.read_log_lines(spark, base_dir))
+    default = load.named_commits(build(spark, base_dir, logs=logs)).select(
         "repo_path", "hash", *[F.col(c).alias("d_" + c) for c in cols], F.lit(True).alias("d"))
-    compat = load.named_commits(build(spark, base_dir, compat=True)).select(
+    compat = load.named_commits(build(spark, base_dir, compat=True, logs=logs)).select(
         F.col("repo_path").alias("c_path"), F.col("hash").alias("c_hash"),
         *[F.col(c).alias("c_" + c) for c in cols], F.lit(True).alias("c"))
     on = [default.repo_path.eqNullSafe(compat.c_path), default.hash.eqNullSafe(compat.c_hash)]

@@ -11,12 +11,14 @@ others with the version it started from.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commitlake import schemas
 from commitlake.operators import merge
-from commitlake.session import shared_folder
+from commitlake.session import run_together, shared_folder
 from commitlake.sources.tables import Warehouse
 from commitlake.sources.versions import Versions
 
@@ -71,16 +73,20 @@ class WarehouseStore(Versions):
         its new commits, only the buckets of these commits are written.
         """
         folder = self.new_folder(label or self.claim())
-        for name in ("committers", "companies", "repositories"):
+
+        def write_table(name: str) -> None:
             columns = [c.split()[0] for c in schemas.WAREHOUSE_TABLES[name].split(", ")]
             wh.tables()[name].select(*columns).write.parquet(f"{self.root}/{folder}/{name}")
+
         kept, commits = {}, wh.commits
         if base is not None and facts is not None:
             kept = self.buckets(base)
             touched = {row.bucket for row in facts.select(self.bucket().alias("bucket")).distinct().collect()}
             commits = merge.commit_upsert(self._commits({b: kept.pop(b) for b in touched if b in kept}), facts)
         commits = commits.select(*merge.COMMIT_COLUMNS).withColumn("bucket", self.bucket())
-        commits.repartition("bucket").write.partitionBy("bucket").parquet(f"{self.root}/{folder}/commits")
+        run_together(
+            lambda: commits.repartition("bucket").write.partitionBy("bucket").parquet(f"{self.root}/{folder}/commits"),
+            *[partial(write_table, name) for name in ("committers", "companies", "repositories")])
         for name in self._names(f"{folder}/commits"):
             if name.startswith("bucket="):
                 kept[int(name.split("=")[1])] = folder

@@ -67,9 +67,10 @@ def _publish_people(spark: SparkSession, wh: tables.Warehouse) -> None:
 
 def rerun_from_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-person totals of a second build whose roster is the report that the first one exported."""
-    _publish_people(spark, build(spark, base_dir))
+    logs = load.read_logs(tables.read_log_lines(spark, base_dir))
+    _publish_people(spark, build(spark, base_dir, logs=logs))
     roster_lines = text_files.read_roster(spark, exports.newest_csv(spark, "committers"))
-    result = load.load(tables.read_log_lines(spark, base_dir), roster_lines, tables.empty_warehouse(spark))
+    result = load.load(None, roster_lines, tables.empty_warehouse(spark), logs=logs)
     store, _, folder = persist_load(spark, result)
     wh = store.read(folder)
     _publish_people(spark, wh)

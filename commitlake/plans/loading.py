@@ -10,15 +10,16 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from commitlake import schemas
 from commitlake.operators import identity, load, merge, quality, reports, roster, totals
-from commitlake.session import stage_table
+from commitlake.session import run_together, stage_table
 from commitlake.sources import tables
 from commitlake.sources.warehouse import WarehouseStore, warehouse_store
 
@@ -54,10 +55,10 @@ def persist_load(spark: SparkSession, result: load.LoadResult, base: str | None
     """
     store = warehouse_store(spark)
     label = store.claim()
-    result.quarantine.write.parquet(f"{store.root}/quarantine/{label}/log_records")
+    rejected = {"log_records": result.quarantine}
     if result.roster_rows is not None:
-        roster.roster_quarantine(result.roster_rows).write.parquet(
-            f"{store.root}/quarantine/{label}/roster_rows")
+        rejected["roster_rows"] = roster.roster_quarantine(result.roster_rows)
+    run_together(*[partial(rows.write.parquet, f"{store.root}/quarantine/{label}/{name}") for name, rows in rejected.items()])
     _, folder = store.write(result.warehouse, label, base, result.facts)
     return store, label, folder
 
@@ -178,13 +179,17 @@ class YearlyLoad:
 def yearly_loads(spark: SparkSession, base_dir: str) -> Iterator[YearlyLoad]:
     """Deliveries loaded year by year, each load onto the version that the last one wrote.
 
-    The first load starts from the stored tables and takes the roster.
+    The first load starts from the stored tables and takes the roster.  All logs are read
+    once, ahead of the loads; each then takes the records of its year.
     """
     log_lines = tables.read_log_lines(spark, base_dir)
     year = F.year(F.to_utc_timestamp("delivered_at", F.current_timezone()))
     start, base, roster_lines = tables.read_stored_warehouse(spark, base_dir), None, tables.read_roster_lines(spark, base_dir)
+    logs = load.read_logs(log_lines)
+    parsed = stage_table(logs.parsed.withColumn("year", year), "yearly-records", by="year")
     for row in log_lines.select(year.alias("year")).distinct().orderBy("year").collect():
-        result = load.load(log_lines.filter(year == row.year), roster_lines, start)
+        of_year = load.ReadLogs(parsed.filter(F.col("year") == row.year), logs.quarantine)
+        result = load.load(None, roster_lines, start, logs=of_year)
         store, _, folder = persist_load(spark, result, base)
         yield YearlyLoad(row.year, result, store, start, base, folder)
         start, base, roster_lines = store.read(folder), folder, None
@@ -192,20 +197,23 @@ def yearly_loads(spark: SparkSession, base_dir: str) -> Iterator[YearlyLoad]:
 
 def successive_loads(spark: SparkSession, base_dir: str) -> DataFrame:
     """What each of the yearly loads read and added, one row for each."""
-    done = []
-    for one in yearly_loads(spark, base_dir):
+    def measures(one: YearlyLoad) -> tuple:
         result = one.result
         counts = result.parsed.agg(F.count_distinct("log_id").alias("logs"),
-                                   F.count(F.when(F.col("reason").isNull(), 1)).alias("records")).first()
+                                   F.count(F.when(F.col("reason").isNull(), 1)).alias("records"))
         keys = result.facts.select("repo_id", "hash").distinct()
-        inserted = keys.join(one.start.commits, ["repo_id", "hash"], "left_anti").count()
-        added = [df.filter("is_new").count() for df in (
-            result.resolution.people, result.resolution.companies, result.repositories)]
-        done.append((one.year, counts.logs, counts.records, inserted, counts.records - inserted, *added,
-                     one.store.read(one.folder).commits.count()))
-    return spark.createDataFrame(done, "year int, logs bigint, records bigint, inserted bigint, updated bigint, "
-                                       "new_people bigint, new_companies bigint, new_repositories bigint, "
-                                       "total_commits bigint")
+        inserted = keys.join(one.start.commits, ["repo_id", "hash"], "left_anti")
+        added = [df.filter("is_new") for df in (result.resolution.people, result.resolution.companies, result.repositories)]
+        (logs, records), new, *rest = run_together(
+            counts.first, *[df.count for df in (inserted, *added, one.store.read(one.folder).commits)])
+        return one.year, logs, records, new, records - new, *rest
+
+    # What a load did is counted while the next one runs.
+    with ThreadPoolExecutor(1) as pool:
+        done = [pool.submit(measures, one) for one in yearly_loads(spark, base_dir)]
+    return spark.createDataFrame([counts.result() for counts in done],
+                                 "year int, logs bigint, records bigint, inserted bigint, updated bigint, new_people bigint, "
+                                 "new_companies bigint, new_repositories bigint, total_commits bigint")
 
 
 def committer_totals_feed(spark: SparkSession, base_dir: str) -> DataFrame:

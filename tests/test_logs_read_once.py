@@ -3,11 +3,11 @@
 import pytest
 
 from commitlake.operators import records
-from commitlake.plans import builds
+from commitlake.plans import builds, loading
 from tests.conftest import data_dir
 
 
-@pytest.mark.parametrize("job", [builds.compat_diff])
+@pytest.mark.parametrize("job", [loading.successive_loads, builds.rerun_from_export, builds.compat_diff])
 def test_logs_are_parsed_once(spark, monkeypatch, job):
     parse, calls = records.telling_records, []
     monkeypatch.setattr(records, "telling_records", lambda *args, **more: calls.append(1) or parse(*args, **more))

@@ -201,9 +201,13 @@ def _max_id(df: DataFrame) -> int:
     return int(value) if value is not None else 0
 
 
-def resolve(uses: DataFrame, committers: DataFrame, companies: DataFrame) -> Resolution:
-    """Run the whole walk: create people and companies, resolve every use."""
-    pairs = stage_table(identity_pairs(uses), "identity-pairs")
+def resolve(uses: DataFrame, committers: DataFrame, companies: DataFrame, pairs: DataFrame | None = None) -> Resolution:
+    """Run the whole walk: create people and companies, resolve every use.
+
+    ``pairs`` are the stored :func:`identity_pairs` of the uses, if they are known already.
+    """
+    if pairs is None:
+        pairs = stage_table(identity_pairs(uses), "identity-pairs")
     accepted = accept_greedily(pairs, committers)
     first = pairs.select("name", "email", "rank", "first")
     on = [accepted.name == first.name, accepted.email.eqNullSafe(first.email),

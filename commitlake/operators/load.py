@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commitlake.operators import identity, merge, records, roster
-from commitlake.session import stage_table
+from commitlake.session import run_together, stage_table
 from commitlake.sources.tables import Warehouse
 
 
@@ -45,6 +45,16 @@ class ReadLogs:
     quarantine: DataFrame        # the bad ones with their text
 
 
+@dataclass(frozen=True)
+class FoundUses:
+    """Whom the roster and the logs name: all that a load knows before it looks at its warehouse."""
+
+    parsed: DataFrame            # records as a load takes them
+    roster_rows: DataFrame | None
+    uses: DataFrame              # roster and log uses in use order
+    pairs: DataFrame             # their distinct names and mails
+
+
 PARSED_KEEP = ["log_id", "seq", "repo_path", "delivered_at", "first_line_no",
                "hash", "valid", "dt", "files", "inserts", "deletes", "has_summary", "mentions",
                "author_name", "author_email", "reviewer_name", "reviewer_email", "reason"]
@@ -77,10 +87,9 @@ def read_logs(log_lines: DataFrame) -> ReadLogs:
     return ReadLogs(parsed, stage_table(records.quarantine(log_lines, parsed), "quarantine"))
 
 
-def resolve_people(log_lines: DataFrame, roster_lines: DataFrame | None, start: Warehouse, compat: bool = False,
-                   logs: ReadLogs | None = None
-                   ) -> tuple[DataFrame, DataFrame | None, DataFrame, identity.Resolution]:
-    """The part of a load that finds people: parsed records, roster rows, uses, resolution."""
+def find_uses(log_lines: DataFrame | None, roster_lines: DataFrame | None, compat: bool = False,
+              logs: ReadLogs | None = None) -> FoundUses:
+    """The part of a load that doesn't depend on the warehouse it starts from."""
     parsed = parse_logs(log_lines, compat) if logs is None else as_loaded(logs.parsed, compat)
     rows = None
     uses = identity.log_uses(parsed, identity.canonical_names(
@@ -90,23 +99,33 @@ def resolve_people(log_lines: DataFrame, roster_lines: DataFrame | None, start:
         uses = identity.roster_uses(roster.good_roster_rows(rows, keep_empty_email=compat)) \
                        .unionByName(uses)
     uses = stage_table(uses, "uses")
-    return parsed, rows, uses, identity.resolve(uses, start.committers, start.companies)
+    return FoundUses(parsed, rows, uses, stage_table(identity.identity_pairs(uses), "identity-pairs"))
+
+
+def resolve_people(log_lines: DataFrame, roster_lines: DataFrame | None, start: Warehouse) -> identity.Resolution:
+    """The part of a load that finds people."""
+    found = find_uses(log_lines, roster_lines)
+    return identity.resolve(found.uses, start.committers, start.companies, found.pairs)
 
 
 def load(log_lines: DataFrame | None, roster_lines: DataFrame | None, start: Warehouse,
-         compat: bool = False, logs: ReadLogs | None = None) -> LoadResult:
+         compat: bool = False, logs: ReadLogs | None = None, found: FoundUses | None = None) -> LoadResult:
     """Load the roster (if any) and all logs onto ``start``.
 
     ``logs`` holds them if they have been read before; ``log_lines`` isn't used then.
+    ``found`` is what :func:`find_uses` made of the same roster and logs, if it has run before.
     """
-    parsed, rows, uses, resolution = resolve_people(log_lines, roster_lines, start, compat, logs)
+    found = found or find_uses(log_lines, roster_lines, compat, logs)
+    parsed = found.parsed
     if logs is None:
         quarantine = records.quarantine(log_lines, parsed, last_lost=compat)
     else:
         quarantine = logs.quarantine.join(parsed.filter(F.col("reason").isNotNull()).select("log_id", "seq"),
                                           ["log_id", "seq"], "left_semi").select(logs.quarantine.columns)
     good = parsed.filter(F.col("reason").isNull())
-    repos = merge.repository_dim(good, start.repositories)
+    resolution, repos = run_together(
+        lambda: identity.resolve(found.uses, start.committers, start.companies, found.pairs),
+        lambda: merge.repository_dim(good, start.repositories))
     facts = stage_table(merge.commit_fact(good, repos, resolution.lookup), "facts")
     commits = merge.commit_upsert(start.commits, facts)
     wh = Warehouse(
@@ -115,7 +134,7 @@ def load(log_lines: DataFrame | None, roster_lines: DataFrame | None, start: War
         repositories=repos.drop("is_new"),
         commits=commits,
     )
-    return LoadResult(parsed=parsed, roster_rows=rows, uses=uses, resolution=resolution,
+    return LoadResult(parsed=parsed, roster_rows=found.roster_rows, uses=found.uses, resolution=resolution,
                       repositories=repos, facts=facts, commits=commits, warehouse=wh, quarantine=quarantine)
 
 

@@ -44,7 +44,7 @@ def refresh(spark: SparkSession, base_dir: str, with_roster: bool = True,
 def resolved_people(spark: SparkSession, base_dir: str) -> identity.Resolution:
     """People and companies after a refresh, without loading its commits."""
     return load.resolve_people(tables.read_log_lines(spark, base_dir), tables.read_roster_lines(spark, base_dir),
-                               tables.read_stored_warehouse(spark, base_dir))[3]
+                               tables.read_stored_warehouse(spark, base_dir))
 
 
 def persist_load(spark: SparkSession, result: load.LoadResult, base: str | None = None):
@@ -58,8 +58,8 @@ def persist_load(spark: SparkSession, result: load.LoadResult, base: str | None
     rejected = {"log_records": result.quarantine}
     if result.roster_rows is not None:
         rejected["roster_rows"] = roster.roster_quarantine(result.roster_rows)
-    run_together(*[partial(rows.write.parquet, f"{store.root}/quarantine/{label}/{name}") for name, rows in rejected.items()])
-    _, folder = store.write(result.warehouse, label, base, result.facts)
+    _, folder = store.write(result.warehouse, label, base, result.facts, [
+        partial(rows.write.parquet, f"{store.root}/quarantine/{label}/{name}") for name, rows in rejected.items()])
     return store, label, folder
 
 
@@ -174,25 +174,35 @@ class YearlyLoad:
     start: tables.Warehouse
     base: str | None             # the version that the load started from; the first one has none
     folder: str                  # the version that it wrote
+    after: tables.Warehouse
 
 
 def yearly_loads(spark: SparkSession, base_dir: str) -> Iterator[YearlyLoad]:
     """Deliveries loaded year by year, each load onto the version that the last one wrote.
 
     The first load starts from the stored tables and takes the roster.  All logs are read
-    once, ahead of the loads; each then takes the records of its year.
+    once, ahead of the loads; each then takes the records of its year.  Whom they name is
+    found ahead, too, while earlier loads run.
     """
     log_lines = tables.read_log_lines(spark, base_dir)
     year = F.year(F.to_utc_timestamp("delivered_at", F.current_timezone()))
-    start, base, roster_lines = tables.read_stored_warehouse(spark, base_dir), None, tables.read_roster_lines(spark, base_dir)
+    start, base = tables.read_stored_warehouse(spark, base_dir), None
     logs = load.read_logs(log_lines)
     parsed = stage_table(logs.parsed.withColumn("year", year), "yearly-records", by="year")
-    for row in log_lines.select(year.alias("year")).distinct().orderBy("year").collect():
-        of_year = load.ReadLogs(parsed.filter(F.col("year") == row.year), logs.quarantine)
-        result = load.load(None, roster_lines, start, logs=of_year)
-        store, _, folder = persist_load(spark, result, base)
-        yield YearlyLoad(row.year, result, store, start, base, folder)
-        start, base, roster_lines = store.read(folder), folder, None
+    years = [row.year for row in log_lines.select(year.alias("year")).distinct().orderBy("year").collect()]
+
+    def found(one: int) -> tuple[load.ReadLogs, load.FoundUses]:
+        of_year = load.ReadLogs(parsed.filter(F.col("year") == one), logs.quarantine)
+        roster_lines = tables.read_roster_lines(spark, base_dir) if one == years[0] else None
+        return of_year, load.find_uses(None, roster_lines, logs=of_year)
+
+    with ThreadPoolExecutor(1) as pool:
+        for one, (of_year, uses) in zip(years, pool.map(found, years)):
+            result = load.load(None, None, start, logs=of_year, found=uses)
+            store, _, folder = persist_load(spark, result, base)
+            after = store.read(folder)
+            yield YearlyLoad(one, result, store, start, base, folder, after)
+            start, base = after, folder
 
 
 def successive_loads(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -205,7 +215,7 @@ def successive_loads(spark: SparkSession, base_dir: str) -> DataFrame:
         inserted = keys.join(one.start.commits, ["repo_id", "hash"], "left_anti")
         added = [df.filter("is_new") for df in (result.resolution.people, result.resolution.companies, result.repositories)]
         (logs, records), new, *rest = run_together(
-            counts.first, *[df.count for df in (inserted, *added, one.store.read(one.folder).commits)])
+            counts.first, *[df.count for df in (inserted, *added, one.after.commits)])
         return one.year, logs, records, new, records - new, *rest
 
     # What a load did is counted while the next one runs.
@@ -223,9 +233,10 @@ def committer_totals_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     made anew from all commits: each load updates stored sums by what it changed.
     """
     sums = before = None
-    changes = []
-    for one in yearly_loads(spark, base_dir):
-        after = one.store.read(one.folder)
+
+    def changes(one: YearlyLoad) -> DataFrame:
+        nonlocal sums, before
+        after = one.after
         if sums is None:
             before = stage_table(totals.committer_totals(totals.author_sums(one.start.commits), one.start), "person-totals")
             sums = totals.author_sums(after.commits)
@@ -233,13 +244,17 @@ def committer_totals_feed(spark: SparkSession, base_dir: str) -> DataFrame:
             sums = totals.after_changes(sums, *one.store.changed_commits(one.base, one.folder))
         sums = stage_table(sums, "author-sums")
         report = stage_table(totals.committer_totals(sums, after), "person-totals")
-        changes.append(stage_table(totals.report_changes(before, report).select(
-            F.lit(one.year).alias("year"), "*"), "report-changes"))
+        changed = stage_table(totals.report_changes(before, report).select(F.lit(one.year).alias("year"), "*"), "report-changes")
         before = report
-    if not changes:
+        return changed
+
+    # The report follows a load while the next one runs.
+    with ThreadPoolExecutor(1) as pool:
+        done = [pool.submit(changes, one) for one in yearly_loads(spark, base_dir)]
+    if not done:
         return spark.createDataFrame([], "year int, companyname string, name string, email string, change string, "
                                          + schemas.MEASURES)
-    return reduce(DataFrame.unionByName, changes)
+    return reduce(DataFrame.unionByName, [changed.result() for changed in done])
 
 
 def fork_families(spark: SparkSession, base_dir: str) -> DataFrame:

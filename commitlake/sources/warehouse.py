@@ -11,6 +11,8 @@ others with the version it started from.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,6 +39,7 @@ class WarehouseStore(Versions):
     def __init__(self, spark: SparkSession, root: str, repositories: int = 16, parts: int = 4):
         super().__init__(spark, root)
         self.repositories, self.parts = repositories, parts
+        self._listed: dict[str, dict[int, str]] = {}  # versions never change, so a list is read once
 
     def bucket(self) -> Column:
         return (F.pmod(F.xxhash64("repo_id"), F.lit(self.repositories)) * self.parts
@@ -44,8 +47,10 @@ class WarehouseStore(Versions):
 
     def buckets(self, folder: str) -> dict[int, str]:
         """The folder of each bucket of a version's commits."""
-        rows = self.spark.read.schema(BUCKET_LIST).json(f"{self.root}/{folder}/buckets").collect()
-        return {row.bucket: row.folder for row in rows}
+        if folder not in self._listed:
+            rows = self.spark.read.schema(BUCKET_LIST).json(f"{self.root}/{folder}/buckets").collect()
+            self._listed[folder] = {row.bucket: row.folder for row in rows}
+        return dict(self._listed[folder])
 
     def _commits(self, buckets: dict[int, str]) -> DataFrame:
         if not buckets:
@@ -66,9 +71,11 @@ class WarehouseStore(Versions):
         return tuple(self._commits({b: folder for b, folder in buckets.items() if b in changed}) for buckets in (old, new))
 
     def write(self, wh: Warehouse, label: str | None = None, base: str | None = None,
-              facts: DataFrame | None = None) -> tuple[str, str]:
+              facts: DataFrame | None = None, beside: list[Callable] | None = None) -> tuple[str, str]:
         """Write all four tables, then mark the version complete.
 
+        ``beside`` holds jobs that belong to the version; it isn't complete before they are.
+
         With ``base``, the folder of the version that the load started from, and ``facts``,
         its new commits, only the buckets of these commits are written.
         """
@@ -86,12 +93,13 @@ class WarehouseStore(Versions):
         commits = commits.select(*merge.COMMIT_COLUMNS).withColumn("bucket", self.bucket())
         run_together(
             lambda: commits.repartition("bucket").write.partitionBy("bucket").parquet(f"{self.root}/{folder}/commits"),
-            *[partial(write_table, name) for name in ("committers", "companies", "repositories")])
+            *[partial(write_table, name) for name in ("committers", "companies", "repositories")], *beside or [])
         for name in self._names(f"{folder}/commits"):
             if name.startswith("bucket="):
                 kept[int(name.split("=")[1])] = folder
-        self.spark.createDataFrame(sorted(kept.items()), BUCKET_LIST).coalesce(1).write.json(
-            f"{self.root}/{folder}/buckets")
+        listed = "\n".join(json.dumps({"bucket": bucket, "folder": held}) for bucket, held in sorted(kept.items()))
+        self.spark.range(0, 1, 1, 1).select(F.lit(listed)).write.text(f"{self.root}/{folder}/buckets")
+        self._listed[folder] = kept
         self.publish(folder)
         return folder.rsplit("-", 1)[0], folder
 

@@ -1,9 +1,10 @@
 """The per-person report kept by differences, and families of repositories, on made-up histories."""
 
 import datetime as dt
+import threading
 
 from commitlake import schemas
-from commitlake.operators import reports, totals
+from commitlake.operators import load, reports, totals
 from commitlake.plans import loading
 from commitlake.sources.tables import Warehouse
 from tests import golden
@@ -37,7 +38,7 @@ def test_sums_follow_replaced_commits(spark):
     assert totals.report_changes(second, second).isEmpty()
 
 
-def test_feed_keeps_a_copy_current(spark, tmp_path):
+def write_deliveries(spark, folder):
     """Three yearly deliveries; the second hands one commit to another author, the third repeats it."""
     other = golden.LOG.replace("Ada Stone <ada@acme.test>\nDate:   Fri Nov", "Eve Moss <eve@acme.test>\nDate:   Fri Nov")
     lines = [row for i, text in enumerate([golden.LOG, other, other])
@@ -46,7 +47,31 @@ def test_feed_keeps_a_copy_current(spark, tmp_path):
     frames = {"log_lines": log_lines, "roster_lines": roster_lines}
     frames |= {name: spark.createDataFrame(values, schemas.INPUT_TABLES[name]) for name, values in STORED.items()}
     for name, df in frames.items():
-        df.write.parquet(f"{tmp_path}/{name}.parquet")
+        df.write.parquet(f"{folder}/{name}.parquet")
+    return frames
+
+
+def test_report_follows_a_load_while_the_next_one_runs(spark, tmp_path, monkeypatch):
+    write_deliveries(spark, tmp_path)
+    start, compare, started, second = load.load, totals.report_changes, [], threading.Event()
+
+    def counted(*args, **more):
+        started.append(1)
+        if len(started) == 2:
+            second.set()
+        return start(*args, **more)
+
+    def after_second(*args):
+        assert second.wait(60)
+        return compare(*args)
+
+    monkeypatch.setattr(load, "load", counted)
+    monkeypatch.setattr(totals, "report_changes", after_second)
+    assert not loading.committer_totals_feed(spark, str(tmp_path)).isEmpty() and len(started) == 3
+
+
+def test_feed_keeps_a_copy_current(spark, tmp_path):
+    frames = write_deliveries(spark, tmp_path)
     copy = {tuple(r)[:3]: tuple(r)[3:] for r in reports.committer_totals(Warehouse(**{n: frames[n] for n in STORED})).collect()}
     feed = loading.committer_totals_feed(spark, str(tmp_path)).collect()
     assert {r.year for r in feed} == {2021, 2022}

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from commitlake.functions import dates, identity, stats, text
 from commitlake.operators import ordering
+from commitlake.session import stage_table
 
 # Processing order of records: logs by delivery time, then path, then id;
 # records by position within their log.
@@ -233,12 +234,13 @@ def record_text(log_lines: DataFrame, spans: DataFrame,
     that begins at or before it, so lines and spans are never paired.
     """
     chunk = F.floor(F.col("line_no") / F.lit(chunk_size))
-    starts = spans.withColumn("_chunk", F.explode(F.sequence(
+    # Stored, so that the planner knows how few chunks there are and need not move the other lines.
+    starts = stage_table(spans.withColumn("_chunk", F.explode(F.sequence(
         F.floor(F.col("first_line_no") / F.lit(chunk_size)),
         F.floor(F.col("last_line_no") / F.lit(chunk_size))))).select(
             "log_id", "_chunk",
             F.greatest(F.col("first_line_no"), F.col("_chunk") * chunk_size).alias("line_no"),
-            F.struct("seq", "last_line_no").alias("_span"))
+            F.struct("seq", "last_line_no").alias("_span")), "record-spans")
     lines = (log_lines.filter(F.col("log_id").isNotNull() & F.col("line_no").isNotNull())
                       .select("log_id", "line_no", "line", chunk.alias("_chunk"),
                               F.lit(True).alias("_is_line"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from commitlake.operators import load, reports
 from commitlake.plans.loading import persist_load
+from commitlake.session import stage_table
 from commitlake.sources import exports, tables, text_files
 from commitlake.sources.warehouse import warehouse_store, write_counts
 
@@ -43,7 +44,9 @@ def export_all(spark: SparkSession, wh: tables.Warehouse, epoch: int | None = No
 
 def build_from_files(spark: SparkSession, root: str) -> DataFrame:
     """A fresh build from the text files in ``root``: logs, and ``roster.csv`` if there is one."""
-    result = load.load(text_files.read_delivered_logs(spark, root), text_files.read_roster(spark, f"{root}/roster.csv"),
+    # A load reads the lines several times, which costs less from a table.
+    log_lines = stage_table(text_files.read_delivered_logs(spark, root), "log-lines")
+    result = load.load(log_lines, text_files.read_roster(spark, f"{root}/roster.csv"),
                        tables.empty_warehouse(spark))
     store, _, folder = persist_load(spark, result)
     return load.named_commits(store.read(folder))

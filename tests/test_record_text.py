@@ -17,6 +17,14 @@ def test_text_of_every_record_over_chunk_borders(spark):
         assert sorted(tuple(r) for r in found) == [(1, 0, "junk"), (1, 1, "commit x\n  a"), (1, 2, "commit y\n\nb\nc")]
 
 
+def test_few_wanted_records_leave_other_lines_in_place(spark):
+    # Made-up lines; the planner takes the spans for many, until it sees how few there are.
+    lines = spark.createDataFrame([(1, 1, "commit x"), (1, 2, "a")], "log_id bigint, line_no int, line string")
+    spans = spark.range(10 ** 7).filter("id = 1").selectExpr("id log_id", "1 seq", "1 first_line_no", "2 last_line_no")
+    plan = records.record_text(lines, spans)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_records_from_telling_lines_equal_those_from_all(spark):
     # Made-up logs: text before the first commit with and without telling lines, a log of such text alone, bad hashes.
     good = "commit " + "a" * 40

@@ -53,8 +53,10 @@ def log_positions(log_lines: DataFrame) -> DataFrame:
     One row per log (map-side aggregated from the raw lines), numbered with
     range-partitioned sequential ids.
     """
-    logs = log_lines.groupBy("log_id").agg(F.first("delivered_at").alias("delivered_at"),
-                                        F.first("repo_path").alias("repo_path"))
+    # Grouped by all three first, which needs no sort of the lines as an aggregate of texts does.
+    logs = (log_lines.groupBy("log_id", "delivered_at", "repo_path").agg(F.min("line_no").alias("_line"))
+                     .groupBy("log_id").agg(F.min_by(F.struct("delivered_at", "repo_path"), "_line").alias("_log"))
+                     .select("log_id", "_log.*"))
     return ordering.sequential_ids(logs, ["delivered_at", "repo_path", "log_id"], 1,
                                    "log_pos").select("log_id", "log_pos")
 

@@ -37,6 +37,8 @@ SIZE_STEP = 1.06
 # Shingles of a set for each group of frequent ones.
 GROUP_SHARE = 32
 REMEMBERED = 300_000
+# Smallest entries by which two sets tell where they meet first.
+FIRST_ENTRIES = 8
 
 
 def set_name(shingles: np.ndarray) -> int:
@@ -193,6 +195,24 @@ def may_link(percent: int) -> Column:
         F.least("size", "_size") * 100 >= F.greatest("size", "_size") * percent)
 
 
+def distinct_entries(members: DataFrame) -> DataFrame:
+    """``members`` (``entry``, ``row``, ...) at entries that bring sets together, once for the same sets.
+
+    Similar sets share many entries.  Of entries with equal members, the smallest stays.
+    """
+    names = members.groupBy("entry").agg(F.count(F.lit(1)).alias("_n"), F.bit_xor(F.xxhash64("row")).alias("_rows"))
+    kept = names.filter("_n > 1").groupBy("_n", "_rows").agg(F.min("entry").alias("entry")).select("entry")
+    return tables.wanted_rows(members, stage_table(kept, "distinct-entries"), "entry")
+
+
+def first_meeting() -> Column:
+    """Whether two sets may meet here for the first time; ``first`` has the smallest entries of each.
+
+    If these have any in common, the smallest is where the sets meet first.
+    """
+    return F.coalesce(F.array_min(F.array_intersect("first", "_first")), F.col("entry")) >= F.col("entry")
+
+
 def similar_sets(texts: DataFrame, words: int = WORDS, percent: int = PERCENT) -> tuple[DataFrame, DataFrame]:
     """The set of every row of ``texts`` (``row``, ``text``), and groups of linked sets.
 
@@ -210,9 +230,9 @@ def similar_sets(texts: DataFrame, words: int = WORDS, percent: int = PERCENT) -
     lone = stage_table(unlike_any(texts, words, percent), "lone-sets")
     rest = stage_table(firsts.join(lone, "name", "left_anti").select("row"), "rows-left")
     # Only these sets can have partners.  Their texts move here, once.
-    texts = stage_table(texts.select("row", "text").join(rest, "row", "left_semi"), "texts-left")
-    members = stage_table(index(texts, words, percent).join(firsts, "name").select(
-        "entry", "row", "size", "shared", F.col("row").alias("component")), "index")
+    texts = stage_table(tables.wanted_rows(texts.select("row", "text"), rest), "texts-left")
+    members = stage_table(index(texts, words, percent).join(firsts, "name").select("entry", "row", "size", "shared"), "index")
+    members = stage_table(distinct_entries(members).withColumn("component", F.col("row")), "members")
     n_members, links, before, turn = members.count(), None, None, 0
     while True:
         # Pairs of sets that are at one entry but not in one component.
@@ -224,15 +244,17 @@ def similar_sets(texts: DataFrame, words: int = WORDS, percent: int = PERCENT) -
         members = members.join(open_entries.select("entry"), "entry", "left_semi")
         fits = may_link(percent)
         if last:
-            members = stage_table(members.join(known.select("row", *PARITY), "row"), "open-sets")
-            fits = fits & may_match(percent)
+            # A pair that shares many entries is compared at the first one only.
+            first = members.groupBy("row").agg(F.slice(F.array_sort(F.collect_set("entry")), 1, FIRST_ENTRIES).alias("first"))
+            members = stage_table(members.join(known.select("row", *PARITY).join(first, "row"), "row"), "open-sets")
         partners = members.select("entry", *[F.col(c).alias(f"_{c}") for c in members.columns if c != "entry"])
         if not last:
             order = F.xxhash64("_row", F.lit(turn)) if turn else F.struct(F.col("_shared") / F.col("_size"), "_row")
             partners = partners.groupBy("entry").agg(F.max_by(F.struct(*partners.columns[1:]), order).alias("_hub")
                                                      ).select("entry", "_hub.*")
         pairs = members.join(partners, "entry").filter(fits & (
-            F.col("component") < F.col("_component") if last else F.col("component") != F.col("_component")))
+            (F.col("component") < F.col("_component")) & may_match(percent) & first_meeting() if last
+            else F.col("component") != F.col("_component")))
         pairs = stage_table(pairs.select(F.least("row", "_row").alias("a"), F.greatest("row", "_row").alias("b")).distinct(),
                             "set-pairs")
         found = stage_table(similar(pairs, texts, words, percent), "set-links")

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from commitlake.llm.tables import wanted_rows
 from commitlake.session import stage_table
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -88,7 +89,7 @@ def beside(pairs: DataFrame, rows: DataFrame, *columns: str) -> DataFrame:
     Rows that are in no pair are dropped first, so that a few pairs don't move a large table.
     """
     paired = stage_table(pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct(), "paired-rows")
-    rows = rows.join(paired, "row", "left_semi")
+    rows = wanted_rows(rows, paired)
     for side in "ab":
         pairs = pairs.join(rows.select(F.col("row").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns]),
                            side)

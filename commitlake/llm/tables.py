@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # ASCII white space: everything else belongs to a word.
 SPACE = r"\x20\x09-\x0D"
+# Words of 64 bits that tell tasks which rows are wanted.
+MARK_WORDS = 1 << 20
 
 
 def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -34,3 +36,17 @@ def free_name(docs: DataFrame, name: str) -> str:
 def held_out(folds: int, fold: int) -> Column:
     """Whether a document belongs to the test fold of its id."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
+
+
+def wanted_rows(table: DataFrame, wanted: DataFrame, column: str = "row") -> DataFrame:
+    """Rows of ``table`` whose ``column``, a whole number, is among those of ``wanted``.
+
+    A table of wide rows would have to move for that, wanted or not.  So every task first
+    gets a bit for each wanted value, in a bounded number of words.  That rules out nearly
+    all others where they lie, and only the rest is matched exactly.
+    """
+    word = F.pmod(F.xxhash64(F.shiftrightunsigned(column, 6)), F.lit(MARK_WORDS)).cast("int")
+    bit = F.expr(f"shiftleft(1L, cast(`{column}` & 63 as int))")
+    marks = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_marks"))
+    near = table.withColumn("_word", word).join(F.broadcast(marks), "_word").filter(F.col("_marks").bitwiseAND(bit) != 0)
+    return near.select(*table.columns).join(wanted.select(column), column, "left_semi")

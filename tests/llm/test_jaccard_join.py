@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from commitlake.llm import jaccard_join, near_dedup
+from commitlake.llm import jaccard_join, near_dedup, tables
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -70,3 +70,30 @@ def test_near_copies_are_the_same_groups(spark, scratch, rows):
 def test_no_documents(spark, scratch):
     spark.createDataFrame([], "doc_id bigint, text string").write.parquet(f"{scratch}/documents.parquet")
     assert jaccard_join.joined_documents(spark, scratch).isEmpty()
+
+
+def test_sets_that_share_many_entries_meet_once(spark):
+    entries = {1: range(40), 2: range(40), 3: range(5, 45), 4: [39, 50], 5: [50], 6: [60]}
+    members = spark.createDataFrame([(e, row) for row, own in entries.items() for e in own], "entry bigint, row bigint")
+    kept = jaccard_join.distinct_entries(members)
+    pairs = {(a, b) for a in entries for b in entries if a < b and set(entries[a]) & set(entries[b])}
+    assert {r.entry for r in kept.select("entry").distinct().collect()} == {0, 5, 39, 50}
+    first = {row: sorted(own)[:jaccard_join.FIRST_ENTRIES] for row, own in entries.items()}
+    left = spark.createDataFrame([(e, row, first[row]) for row, own in entries.items() for e in own],
+                                 "entry bigint, row bigint, first array<bigint>")
+    right = left.withColumnsRenamed({"row": "_row", "first": "_first"})
+    met = left.join(right, "entry").filter("row < _row").filter(jaccard_join.first_meeting()).select("row", "_row")
+    found = [tuple(r) for r in met.collect()]
+    assert set(found) == pairs
+    assert found.count((1, 2)) == found.count((1, 3)) == 1
+
+
+def test_wanted_rows(spark):
+    ids = [-70, -1, 0, 1, 63, 64, 1 << 33, (1 << 33) + 5, None]
+    table = spark.createDataFrame([(i, str(i)) for i in ids for _ in range(2)], "row bigint, text string")
+    wanted = spark.createDataFrame([(i,) for i in (-70, 63, 1 << 33, 7, None)], "row bigint")
+    found = tables.wanted_rows(table, wanted)
+    assert found.columns == ["row", "text"]
+    assert sorted(map(tuple, found.collect())) == sorted([(i, str(i)) for i in (-70, 63, 1 << 33)] * 2)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "broadcast" in plan

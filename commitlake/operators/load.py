@@ -60,11 +60,16 @@ PARSED_KEEP = ["log_id", "seq", "repo_path", "delivered_at", "first_line_no",
                "author_name", "author_email", "reviewer_name", "reviewer_email", "reason"]
 
 
-def parse_all(log_lines: DataFrame) -> DataFrame:
+def stored_spans(log_lines: DataFrame) -> DataFrame:
+    return stage_table(records.line_spans(log_lines), "line-spans")
+
+
+def parse_all(log_lines: DataFrame, spans: DataFrame | None = None) -> DataFrame:
     """Every record parsed and staged as Parquet, with its log's position in
     processing order.  Empty mails stay ``''``."""
-    parsed = records.telling_records(log_lines, keep_empty_email=True)
-    positions = identity.log_positions(log_lines)
+    spans = stored_spans(log_lines) if spans is None else spans
+    parsed = records.telling_records(log_lines, keep_empty_email=True, spans=spans)
+    positions = identity.log_positions(spans.withColumnRenamed("first_line_no", "line_no"))
     return stage_table(parsed.select(*PARSED_KEEP).join(positions, "log_id"), "parsed")
 
 
@@ -76,21 +81,22 @@ def as_loaded(parsed: DataFrame, compat: bool) -> DataFrame:
     return parsed.withColumns({mail: F.when(F.col(mail) != "", F.col(mail)) for mail in ("author_email", "reviewer_email")})
 
 
-def parse_logs(log_lines: DataFrame, compat: bool = False) -> DataFrame:
+def parse_logs(log_lines: DataFrame, compat: bool = False, spans: DataFrame | None = None) -> DataFrame:
     """Every record of the logs as a load takes it."""
-    return as_loaded(parse_all(log_lines), compat)
+    return as_loaded(parse_all(log_lines, spans), compat)
 
 
 def read_logs(log_lines: DataFrame) -> ReadLogs:
     """Parse and quarantine the records of logs that several loads take."""
-    parsed = parse_all(log_lines)
-    return ReadLogs(parsed, stage_table(records.quarantine(log_lines, parsed), "quarantine"))
+    spans = stored_spans(log_lines)
+    parsed = parse_all(log_lines, spans)
+    return ReadLogs(parsed, stage_table(records.quarantine(log_lines, parsed, spans=spans), "quarantine"))
 
 
 def find_uses(log_lines: DataFrame | None, roster_lines: DataFrame | None, compat: bool = False,
-              logs: ReadLogs | None = None) -> FoundUses:
+              logs: ReadLogs | None = None, spans: DataFrame | None = None) -> FoundUses:
     """The part of a load that doesn't depend on the warehouse it starts from."""
-    parsed = parse_logs(log_lines, compat) if logs is None else as_loaded(logs.parsed, compat)
+    parsed = parse_logs(log_lines, compat, spans) if logs is None else as_loaded(logs.parsed, compat)
     rows = None
     uses = identity.log_uses(parsed, identity.canonical_names(
         identity.good_mentions(parsed, keep_empty_email=compat), compat), compat)
@@ -115,10 +121,11 @@ def load(log_lines: DataFrame | None, roster_lines: DataFrame | None, start: War
     ``logs`` holds them if they have been read before; ``log_lines`` isn't used then.
     ``found`` is what :func:`find_uses` made of the same roster and logs, if it has run before.
     """
-    found = found or find_uses(log_lines, roster_lines, compat, logs)
+    spans = stored_spans(log_lines) if logs is None else None
+    found = found or find_uses(log_lines, roster_lines, compat, logs, spans)
     parsed = found.parsed
     if logs is None:
-        quarantine = records.quarantine(log_lines, parsed, last_lost=compat)
+        quarantine = records.quarantine(log_lines, parsed, compat, spans)
     else:
         quarantine = logs.quarantine.join(parsed.filter(F.col("reason").isNotNull()).select("log_id", "seq"),
                                           ["log_id", "seq"], "left_semi").select(logs.quarantine.columns)

@@ -89,7 +89,22 @@ def unique_lines(log_lines: DataFrame, chunk_size: int = ordering.DEFAULT_CHUNK)
                    .filter(~F.col("_repeat")).drop("_repeat"))
 
 
-def chunk_offsets(log_lines: DataFrame, chunk_size: int = ordering.DEFAULT_CHUNK) -> DataFrame:
+def line_spans(log_lines: DataFrame, chunk_size: int = ordering.DEFAULT_CHUNK) -> DataFrame:
+    """One row per log and chunk: its first and last line, first telling line and last record start.
+
+    Stored, it answers all that a load asks about whole logs, with one reading of the lines.
+    """
+    line_no = F.col("line_no")
+    is_start = F.col("line").startswith("commit ") & text.rstrip(F.col("line")).startswith("commit ")
+    return log_lines.groupBy(
+        "log_id", "repo_path", "delivered_at", F.floor(line_no / F.lit(chunk_size)).alias("_chunk")).agg(
+            F.min("line_no").alias("first_line_no"), F.max("line_no").alias("last_line_no"),
+            F.min(F.when(is_telling(), line_no)).alias("first_telling"),
+            F.max(F.when(is_start, line_no)).alias("last_start"))
+
+
+def chunk_offsets(log_lines: DataFrame, chunk_size: int = ordering.DEFAULT_CHUNK,
+                  spans: DataFrame | None = None) -> DataFrame:
     """Per (log_id, chunk): record starts before the chunk, and whether the log
     begins with a leading non-commit record.
 
@@ -100,8 +115,11 @@ def chunk_offsets(log_lines: DataFrame, chunk_size: int = ordering.DEFAULT_CHUNK
     """
     chunk = F.floor(F.col("line_no") / F.lit(chunk_size))
     rows = log_lines.filter(F.col("log_id").isNotNull() & F.col("line_no").isNotNull())
-    chunks = rows.groupBy("log_id", chunk.alias("_chunk")).agg(
-        F.min("line_no").alias("_first_line"))
+    if spans is None:
+        chunks = rows.groupBy("log_id", chunk.alias("_chunk")).agg(F.min("line_no").alias("_first_line"))
+    else:
+        chunks = spans.filter(F.col("log_id").isNotNull() & F.col("_chunk").isNotNull()).groupBy("log_id", "_chunk").agg(
+            F.min("first_line_no").alias("_first_line"))
     # The raw prefix test is pushed to the Parquet reader; the trimmed test
     # is the exact rule (a bare "commit   " line starts nothing).
     starts = (rows.filter(F.col("line").startswith("commit "))
@@ -135,33 +153,32 @@ def telling_lines(log_lines: DataFrame, also: F.Column | None = None) -> DataFra
     return log_lines.filter(is_telling() if also is None else is_telling() | also)
 
 
-def silent_beginnings(log_lines: DataFrame) -> DataFrame:
+def silent_beginnings(spans: DataFrame) -> DataFrame:
     """An empty line in place of each log's first line, unless that is a telling one.
 
     It stands for text before the first commit, which is a record without telling lines.
     """
-    first_telling = F.min(F.when(is_telling(), F.col("line_no")))
-    return (log_lines.groupBy("log_id", "repo_path", "delivered_at")
-                     .agg(F.min("line_no").alias("line_no"), first_telling.alias("_telling"))
-                     .filter(F.col("_telling").isNull() | (F.col("_telling") > F.col("line_no")))
-                     .withColumn("line", F.lit("")).drop("_telling"))
+    return (spans.groupBy("log_id", "repo_path", "delivered_at")
+                 .agg(F.min("first_line_no").alias("line_no"), F.min("first_telling").alias("_telling"))
+                 .filter(F.col("_telling").isNull() | (F.col("_telling") > F.col("line_no")))
+                 .withColumn("line", F.lit("")).drop("_telling"))
 
 
 def numbered_lines(log_lines: DataFrame, chunk_size: int = ordering.DEFAULT_CHUNK,
                    telling_only: bool = False, also: F.Column | None = None,
-                   beginnings: bool = False) -> DataFrame:
+                   beginnings: DataFrame | None = None, spans: DataFrame | None = None) -> DataFrame:
     """Unique, classified lines with the ``seq`` of the record they belong to.
 
     Lines are clustered by (log_id, chunk) once; within a chunk a running
     count of record starts numbers them, and the small per-chunk offsets
     shift the count to the position within the whole log.  With
     ``telling_only``, message text and file lines stay out of the shuffle, but for
-    those that ``also`` holds for.  With ``beginnings``, text before a log's first commit
-    still has a line.
+    those that ``also`` holds for.  ``beginnings`` are further lines, which stand for text
+    before a log's first commit.  ``spans`` are the stored :func:`line_spans`, if there are any.
     """
     lines = telling_lines(log_lines, also) if telling_only else log_lines
-    if beginnings:
-        lines = lines.unionByName(silent_beginnings(log_lines), allowMissingColumns=True)
+    if beginnings is not None:
+        lines = lines.unionByName(beginnings, allowMissingColumns=True)
     base = unique_lines(lines, chunk_size)
     starts = F.col("t").startswith("commit ").cast("int")
     in_chunk = (Window.partitionBy("log_id", "_chunk").orderBy("line_no")
@@ -170,7 +187,7 @@ def numbered_lines(log_lines: DataFrame, chunk_size: int = ordering.DEFAULT_CHUN
     # code is longer than what the JVM compiles.
     local = dated_lines(base).withColumn("_local", F.sum(starts).over(in_chunk))
     seq = F.col("_local") + F.col("_before") + F.col("_leading")
-    numbered = (local.join(chunk_offsets(log_lines, chunk_size), ["log_id", "_chunk"])
+    numbered = (local.join(chunk_offsets(log_lines, chunk_size, spans), ["log_id", "_chunk"])
                      .withColumn("seq", seq.cast("int"))
                      .drop("_local", "_before", "_leading"))
     return classify_lines(numbered)
@@ -330,12 +347,13 @@ def parsed_records(log_lines: DataFrame, keep_empty_email: bool = False,
     return _derive(recs, keep_empty_email)
 
 
-def telling_records(log_lines: DataFrame, keep_empty_email: bool = False) -> DataFrame:
+def telling_records(log_lines: DataFrame, keep_empty_email: bool = False, spans: DataFrame | None = None) -> DataFrame:
     """As :func:`parsed_records`, from telling lines alone.
 
     What only the other lines know is left out: text, first line, number of lines and end.
     """
-    lines = numbered_lines(log_lines, telling_only=True, beginnings=True)
+    beginnings = silent_beginnings(line_spans(log_lines) if spans is None else spans)
+    lines = numbered_lines(log_lines, telling_only=True, beginnings=beginnings, spans=spans)
     return _derive(summarise(lines, with_raw=False), keep_empty_email).drop("first_line", "n_lines", "last_line_no")
 
 
@@ -378,21 +396,22 @@ def log_quarantine(parsed: DataFrame) -> DataFrame:
                   .select("log_id", "seq", "repo_path", "reason", "raw"))
 
 
-def quarantine(log_lines: DataFrame, parsed: DataFrame, last_lost: bool = False) -> DataFrame:
+def quarantine(log_lines: DataFrame, parsed: DataFrame, last_lost: bool = False,
+               spans: DataFrame | None = None) -> DataFrame:
     """Bad records of :func:`telling_records`, a stored table, with their text.
 
-    A record ends before the next one starts.  ``last_lost`` says that ``parsed`` lacks
-    each log's last record.
+    A record ends before the next one starts, the last one with its log.  ``last_lost`` says
+    that ``parsed`` lacks each log's last record.  ``spans`` are the stored :func:`line_spans`.
     """
     bad = parsed.filter(F.col("reason").isNotNull()).select(
         "log_id", "seq", "repo_path", "reason", "first_line_no")
     following = parsed.select("log_id", (F.col("seq") - 1).alias("seq"), (F.col("first_line_no") - 1).alias("_until"))
-    is_start = text.rstrip(F.col("line")).startswith("commit ")
-    end = F.max(F.when(is_start, F.col("line_no"))) - 1 if last_lost else F.max("line_no")
-    spans = (bad.join(following, ["log_id", "seq"], "left")
-                .join(log_lines.groupBy("log_id").agg(end.alias("_end")), "log_id")
-                .select("log_id", "seq", "first_line_no", F.coalesce("_until", "_end").alias("last_line_no")))
-    return (bad.join(record_text(log_lines, spans), ["log_id", "seq"], "left")
+    spans = line_spans(log_lines) if spans is None else spans
+    end = F.max("last_start") - 1 if last_lost else F.max("last_line_no")
+    wanted = (bad.join(following, ["log_id", "seq"], "left")
+                 .join(spans.groupBy("log_id").agg(end.alias("_end")), "log_id")
+                 .select("log_id", "seq", "first_line_no", F.coalesce("_until", "_end").alias("last_line_no")))
+    return (bad.join(record_text(log_lines, wanted), ["log_id", "seq"], "left")
                .select("log_id", "seq", "repo_path", "reason", "raw"))
 
 

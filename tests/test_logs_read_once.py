@@ -13,3 +13,10 @@ def test_logs_are_parsed_once(spark, monkeypatch, job):
     monkeypatch.setattr(records, "telling_records", lambda *args, **more: calls.append(1) or parse(*args, **more))
     job(spark, data_dir("sf0.001"))
     assert len(calls) == 1
+
+
+def test_whole_logs_are_summed_up_once(spark, monkeypatch):
+    spans, calls = records.line_spans, []
+    monkeypatch.setattr(records, "line_spans", lambda *args, **more: calls.append(1) or spans(*args, **more))
+    builds.compat_committer_totals(spark, data_dir("sf0.001"))
+    assert len(calls) == 1

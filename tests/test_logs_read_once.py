@@ -15,8 +15,9 @@ def test_logs_are_parsed_once(spark, monkeypatch, job):
     assert len(calls) == 1
 
 
-def test_whole_logs_are_summed_up_once(spark, monkeypatch):
+@pytest.mark.parametrize("job", [builds.compat_committer_totals, loading.fork_families])
+def test_whole_logs_are_summed_up_once(spark, monkeypatch, job):
     spans, calls = records.line_spans, []
     monkeypatch.setattr(records, "line_spans", lambda *args, **more: calls.append(1) or spans(*args, **more))
-    builds.compat_committer_totals(spark, data_dir("sf0.001"))
+    job(spark, data_dir("sf0.001"))
     assert len(calls) == 1

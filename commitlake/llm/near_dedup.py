@@ -120,8 +120,8 @@ def near_copies(numbered: DataFrame, words: int = WORDS, percent: int = PERCENT)
         F.col("row").alias("component")), "members")
     # Only rows that share a bucket are ever compared.  Their texts move here, once.
     met = stage_table(members.select("row").distinct(), "rows-in-company")
-    marks = stage_table(known.select("row", "n_shingles", "sketch", *PARITY).join(met, "row", "left_semi"), "marks")
-    texts = stage_table(numbered.select("row", "text").join(met, "row", "left_semi"), "texts-in-company")
+    marks = stage_table(tables.wanted_rows(known.select("row", "n_shingles", "sketch", *PARITY), met), "marks")
+    texts = stage_table(tables.wanted_rows(numbered.select("row", "text"), met), "texts-in-company")
 
     n_members = members.count()
     links = None

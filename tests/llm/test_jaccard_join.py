@@ -97,3 +97,13 @@ def test_wanted_rows(spark):
     assert sorted(map(tuple, found.collect())) == sorted([(i, str(i)) for i in (-70, 63, 1 << 33)] * 2)
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert "broadcast" in plan
+
+
+def test_near_copies_leave_other_texts_where_they_are(spark, monkeypatch):
+    wanted, fetched = tables.wanted_rows, []
+    monkeypatch.setattr(tables, "wanted_rows", lambda table, *more: fetched.append(table.columns) or wanted(table, *more))
+    same = "one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen"
+    numbered = spark.createDataFrame([(0, same), (1, same + " more"), (2, "quite another text")], "row bigint, text string")
+    found = {r.row: r.component for r in near_dedup.near_copies(numbered, 4).collect()}
+    assert found == {0: 0, 1: 0, 2: 2}
+    assert ["row", "text"] in fetched and any("sketch" in columns for columns in fetched)

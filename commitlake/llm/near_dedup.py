@@ -45,8 +45,8 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
 
 
 def bands(found: np.ndarray) -> np.ndarray:
-    """One hash for the buckets of each band."""
-    keys = np.zeros(BANDS, np.uint64)
+    """One hash for the buckets of each band, different for each band."""
+    keys = np.arange(BANDS, dtype=np.uint64) << np.uint64(32)
     for column in found.reshape(BANDS, WIDTH).T.astype(np.uint64):
         keys = (keys ^ column) * np.uint64(0x9E3779B97F4A7C15)
         keys ^= keys >> np.uint64(31)
@@ -81,17 +81,20 @@ def sketches(numbered: DataFrame, words: int) -> DataFrame:
 
 
 def linked(pairs: DataFrame, known: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those of the candidate pairs ``a``, ``b`` that are similar."""
+    """Those of the candidate pairs ``a``, ``b`` that are similar.
+
+    ``known`` has each row's sketch, and the size and parities of its set.
+    """
 
     def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             left, right = (np.frombuffer(b"".join(batch[f"sketch_{s}"].to_pylist()), "<u2").reshape(-1, BUCKETS)
                            for s in "ab")
-            sizes = [batch[f"n_shingles_{s}"].to_numpy(zero_copy_only=False).astype(float) for s in "ab"]
+            sizes = [batch[f"size_{s}"].to_numpy(zero_copy_only=False).astype(float) for s in "ab"]
             near = similarity((left == right).sum(1), *sizes) >= percent / 100 - SLACK
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(near))
 
-    candidates = beside(pairs, known, "sketch", "n_shingles").mapInArrow(close, "a bigint, b bigint")
+    candidates = beside(pairs, known, "sketch", "size").mapInArrow(close, "a bigint, b bigint")
     return similar(stage_table(candidates, "candidates"), texts, words, percent)
 
 
@@ -111,16 +114,19 @@ def near_copies(numbered: DataFrame, words: int = WORDS, percent: int = PERCENT)
     """
     known = stage_table(sketches(numbered, words), "sketches")
     sets = known.filter("n_shingles > 0")
-    classes = stage_table(sets.groupBy("digest").agg(F.min("row").alias("_first")), "classes")
-    firsts = sets.join(classes.select(F.col("_first").alias("row")), "row", "left_semi")
-    places = firsts.select("row", "n_shingles", F.posexplode("bands").alias("band", "key"))
-    shared = places.groupBy("band", "key").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
-    members = stage_table(places.join(shared, ["band", "key"]).select(
-        "band", "key", "row", "n_shingles", F.sum("_n").over(Window.partitionBy("row")).alias("company"),
+    repeated = sets.groupBy("digest").agg(F.min("row").alias("_first"), F.max("row").alias("_last")).filter("_first < _last")
+    copies = stage_table(sets.select("row", "digest").join(repeated, "digest").filter("row > _first").select(
+        "row", "_first"), "copies")
+    places = tables.other_rows(sets.select("row", "n_shingles", "bands"), copies).select(
+        "row", "n_shingles", F.explode("bands").alias("key"))
+    # Most buckets have one member, which needn't move to be left out.
+    shared = stage_table(places.groupBy("key").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1"), "shared-buckets")
+    members = stage_table(tables.wanted_rows(places, shared, "key").join(shared, "key").select(
+        "key", "row", "n_shingles", F.sum("_n").over(Window.partitionBy("row")).alias("company"),
         F.col("row").alias("component")), "members")
     # Only rows that share a bucket are ever compared.  Their texts move here, once.
     met = stage_table(members.select("row").distinct(), "rows-in-company")
-    marks = stage_table(tables.wanted_rows(known.select("row", "n_shingles", "sketch", *PARITY), met), "marks")
+    marks = stage_table(tables.wanted_rows(known.select("row", F.col("n_shingles").alias("size"), "sketch", *PARITY), met), "marks")
     texts = stage_table(tables.wanted_rows(numbered.select("row", "text"), met), "texts-in-company")
 
     n_members = members.count()
@@ -129,35 +135,39 @@ def near_copies(numbered: DataFrame, words: int = WORDS, percent: int = PERCENT)
     turn = 0
     while True:
         # Pairs of members that are in one bucket but not in one component.
-        parts = members.groupBy("band", "key", "component").agg(F.count(F.lit(1)).cast("double").alias("_n"))
-        buckets = parts.groupBy("band", "key").agg(((F.sum("_n") ** 2 - F.sum(F.col("_n") ** 2)) / 2).alias("_open"))
+        parts = members.groupBy("key", "component").agg(F.count(F.lit(1)).cast("double").alias("_n"))
+        buckets = stage_table(parts.groupBy("key").agg(
+            ((F.sum("_n") ** 2 - F.sum(F.col("_n") ** 2)) / 2).alias("_open")).filter("_open > 0"), "open-buckets")
         left, before = buckets.agg(F.sum("_open")).first()[0] or 0, open_pairs
         if not left:
             break
         open_pairs = left
         last = turn > 0 and (left <= n_members or turn > 1 and left > before * 0.9)
-        ours = members.select("band", "key", F.col("row").alias("a"), F.col("component").alias("_of_a"),
+        ours = members.select("key", F.col("row").alias("a"), F.col("component").alias("_of_a"),
                               F.col("n_shingles").alias("_size"), F.struct("company", "row").alias("_rank"))
         theirs = members.withColumnRenamed("n_shingles", "size")
         if last:
             # The parities of two sets rule out nearly all pairs just below the threshold.
-            crowded = buckets.filter("_open > 0").select("band", "key")
-            theirs = stage_table(theirs.join(crowded, ["band", "key"], "left_semi").join(
-                marks.select("row", *PARITY), "row"), "open-members")
-            ours = theirs.select("band", "key", F.col("row").alias("a"), F.col("component").alias("_of_a"),
+            theirs = stage_table(theirs.drop("size").join(buckets, "key", "left_semi").join(
+                marks.select("row", "size", *PARITY), "row"), "open-members")
+            ours = theirs.select("key", F.col("row").alias("a"), F.col("component").alias("_of_a"),
                                  *[F.col(c).alias(f"_{c}") for c in ("size", *PARITY)])
         else:
             order = F.xxhash64("a", F.lit(turn)) if turn else F.col("_rank")
             hub = F.max_by(F.struct("a", "_of_a", "_size", "_rank"), order).alias("_hub")
-            ours = ours.groupBy("band", "key").agg(hub).select("band", "key", "_hub.*")
+            ours = ours.groupBy("key").agg(hub).select("key", "_hub.*")
         # The sizes alone rule out most pairs of unrelated texts.
-        pairs = ours.join(theirs, ["band", "key"]).filter(
+        pairs = ours.join(theirs, "key").filter(
             ((F.col("_of_a") < F.col("component")) & may_match(percent) if last else F.col("_of_a") != F.col("component"))
             & (F.least("_size", "size") * 100 >= F.greatest("_size", "size") * percent))
         if not turn:  # two of its hubs are enough for a member while all are apart
             pairs = pairs.groupBy("row").agg(F.array(F.min("_rank"), F.max("_rank")).alias("_hubs")).select(
                 "row", F.explode("_hubs.row").alias("a"))
-        pairs = pairs.select(F.least("a", "row").alias("a"), F.greatest("a", "row").alias("b")).distinct()
+        pairs = stage_table(pairs.select(F.least("a", "row").alias("a"), F.greatest("a", "row").alias("b")).distinct(),
+                            "pairs")
+        if not last:  # parities are shorter than sketches, so fewer sketches move
+            pairs = stage_table(beside(pairs, marks, "size", *PARITY).filter(may_match(percent, "{}_a", "{}_b")).select(
+                "a", "b"), "possible-pairs")
         found = stage_table(linked(pairs, marks, texts, words, percent), "near-links")
         links = found if links is None else links.union(found)
         if last:
@@ -167,7 +177,7 @@ def near_copies(numbered: DataFrame, words: int = WORDS, percent: int = PERCENT)
             "component", F.coalesce("component", "row")), "members")
         turn += 1
 
-    found = known.join(classes, "digest", "left").withColumn("_first", F.coalesce("_first", "row"))
+    found = known.select("row", "n_shingles").join(copies, "row", "left").withColumn("_first", F.coalesce("_first", "row"))
     if links is not None:
         found = found.join(components(links).withColumnRenamed("node", "_first"), "_first", "left")
     else:

@@ -77,10 +77,13 @@ def parity(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(bool)).view(np.int64)
 
 
-def may_match(percent: int) -> Column:
-    """Whether the parities of two sets leave room for them to be similar."""
-    different = sum((F.bit_count(F.col(p).bitwiseXOR(F.col(f"_{p}"))) for p in PARITY), F.lit(0))
-    return different * (100 + percent) <= (F.col("size") + F.col("_size")) * (100 - percent)
+def may_match(percent: int, left: str = "{}", right: str = "_{}") -> Column:
+    """Whether the parities of two sets leave room for them to be similar.
+
+    ``left`` and ``right`` are the forms of the names that each set's columns have.
+    """
+    different = sum((F.bit_count(F.col(left.format(p)).bitwiseXOR(F.col(right.format(p)))) for p in PARITY), F.lit(0))
+    return different * (100 + percent) <= (F.col(left.format("size")) + F.col(right.format("size"))) * (100 - percent)
 
 
 def beside(pairs: DataFrame, rows: DataFrame, *columns: str) -> DataFrame:

@@ -38,15 +38,31 @@ def held_out(folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
 
 
+def _marks(wanted: DataFrame, column: str) -> tuple[Column, Column, DataFrame]:
+    """Word and bit of a value, and for each word ``_word`` the bits ``_marks`` of all wanted values."""
+    word = F.pmod(F.xxhash64(F.shiftrightunsigned(column, 6)), F.lit(MARK_WORDS)).cast("int")
+    bit = F.expr(f"shiftleft(1L, cast(`{column}` & 63 as int))")
+    return word, bit, wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_marks"))
+
+
 def wanted_rows(table: DataFrame, wanted: DataFrame, column: str = "row") -> DataFrame:
     """Rows of ``table`` whose ``column``, a whole number, is among those of ``wanted``.
 
     A table of wide rows would have to move for that, wanted or not.  So every task first
     gets a bit for each wanted value, in a bounded number of words.  That rules out nearly
-    all others where they lie, and only the rest is matched exactly.
+    all others where they lie, and only the rest is matched exactly.  That is an inner
+    join, since Spark would match a semi-join first and so move the whole table.
     """
-    word = F.pmod(F.xxhash64(F.shiftrightunsigned(column, 6)), F.lit(MARK_WORDS)).cast("int")
-    bit = F.expr(f"shiftleft(1L, cast(`{column}` & 63 as int))")
-    marks = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_marks"))
+    word, bit, marks = _marks(wanted, column)
     near = table.withColumn("_word", word).join(F.broadcast(marks), "_word").filter(F.col("_marks").bitwiseAND(bit) != 0)
-    return near.select(*table.columns).join(wanted.select(column), column, "left_semi")
+    return near.select(*table.columns).join(wanted.select(column).distinct(), column).select(*table.columns)
+
+
+def other_rows(table: DataFrame, unwanted: DataFrame, column: str = "row") -> DataFrame:
+    """Rows of ``table`` that :func:`wanted_rows` leaves out, found in the same way."""
+    word, bit, marks = _marks(unwanted, column)
+    marked = table.withColumn("_word", word).join(F.broadcast(marks), "_word", "left")
+    near = F.coalesce(F.col("_marks").bitwiseAND(bit) != 0, F.lit(False))
+    found = unwanted.select(column).distinct().withColumn("_found", F.lit(True))
+    unsure = marked.filter(near).select(*table.columns).join(found, column, "left").filter("_found is null")
+    return marked.filter(~near).select(*table.columns).unionByName(unsure.select(*table.columns))

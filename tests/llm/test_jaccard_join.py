@@ -97,6 +97,33 @@ def test_wanted_rows(spark):
     assert sorted(map(tuple, found.collect())) == sorted([(i, str(i)) for i in (-70, 63, 1 << 33)] * 2)
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert "broadcast" in plan
+    # Rows are left out by their marks before the rest is matched.
+    joins = [line for line in plan.splitlines() if "Join " in line]
+    assert ["broadcast" in line for line in joins] == [False, True]
+
+
+def test_other_rows(spark):
+    ids = [-70, -1, 0, 1, 63, 64, 1 << 33, (1 << 33) + 5, None]
+    table = spark.createDataFrame([(i, str(i)) for i in ids for _ in range(2)], "row bigint, text string")
+    unwanted = spark.createDataFrame([(i,) for i in (-70, 63, 1 << 33, 7, None)], "row bigint")
+    found = tables.other_rows(table, unwanted)
+    assert found.columns == ["row", "text"]
+    assert sorted(found.collect(), key=str) == sorted(
+        table.filter("row is null or row not in (-70, 63, 8589934592)").collect(), key=str)
+    assert tables.other_rows(table, unwanted.limit(0)).count() == 18
+
+
+def test_sets_alone_in_their_buckets_do_not_move(spark, monkeypatch):
+    """Buckets are looked for among all sets, but only members of shared ones are fetched."""
+    wanted, fetched = tables.wanted_rows, []
+    monkeypatch.setattr(tables, "wanted_rows", lambda table, *more: fetched.append((table.columns, more)) or wanted(table, *more))
+    same = " ".join(f"word{i}" for i in range(60))
+    texts = [same, same + " more", same, *[" ".join(f"w{i}x{j}" for j in range(30)) for i in range(20)]]
+    numbered = spark.createDataFrame(list(enumerate(texts)), "row bigint, text string")
+    found = {r.row: r.component for r in near_dedup.near_copies(numbered, 4).collect()}
+    assert found == {i: 0 if i < 3 else i for i in range(23)}
+    shared = next(rows for columns, (rows, *_) in fetched if columns == ["row", "n_shingles", "key"])
+    assert 0 < shared.count() <= near_dedup.BANDS and shared.filter("_n <> 2").isEmpty()
 
 
 def test_near_copies_leave_other_texts_where_they_are(spark, monkeypatch):
